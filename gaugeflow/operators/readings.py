@@ -30,7 +30,8 @@ def reading_dedup(rows: DataFrame) -> DataFrame:
 
     Preference: least ``created_at`` (null counts as latest), then smallest
     ``table_name``, ``version``, then smallest value (nulls last); the
-    remaining columns only make the choice deterministic among equal keys.
+    remaining columns (non-null first) only make the choice deterministic
+    among rows that tie on every preference key.
     """
     rest = [c for c in READING_COLUMNS if c not in ("value_id", "created_at", "value")]
     order = F.struct(
@@ -40,7 +41,7 @@ def reading_dedup(rows: DataFrame) -> DataFrame:
         F.col("version").alias("version"),
         F.col("value").isNull().alias("v_null"),
         F.col("value").alias("value"),
-        *[F.col(c).alias(c) for c in rest],
+        *[x for c in rest for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))],
     )
     best = rows.where(F.col("value_id").isNotNull()).groupBy("value_id").agg(F.min(order).alias("b"))
     return best.select(
@@ -137,7 +138,9 @@ def reading_time_text(rows: DataFrame) -> DataFrame:
 READING_DEDUP_SQL = f"""
 WITH {COMMITTED_CTE},
 r AS (SELECT *, row_number() OVER (PARTITION BY value_id ORDER BY created_at ASC NULLS LAST, table_name,
-        version, value ASC NULLS LAST) AS rn FROM committed WHERE value_id IS NOT NULL)
+        version, value ASC NULLS LAST, station_reference NULLS LAST, river_name NULLS LAST, notation NULLS LAST,
+        parameter_name NULLS LAST, qualifier NULLS LAST, value_datatime NULLS LAST, unitname NULLS LAST) AS rn
+      FROM committed WHERE value_id IS NOT NULL)
 SELECT value_id, station_reference, river_name, created_at, notation, parameter_name, qualifier, value,
        value_datatime, unitname
 FROM r WHERE rn = 1

@@ -59,6 +59,28 @@ def duck_rows(con, sql, columns):
     return [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> None:
+    """Cancel rows that differ only by float rounding (summation order differs between engines)."""
+    for row in list(missing):
+        for other in list(extra):
+            while missing[row] > 0 and extra[other] > 0 and _close(row, other):
+                missing[row] -= 1
+                extra[other] -= 1
+        missing += Counter()
+        extra += Counter()
+    for c in (missing, extra):
+        for k in [k for k, n in c.items() if n <= 0]:
+            del c[k]
+
+
 def assert_same_rows(df, base: str, sql: str, columns=None):
     """The Spark DataFrame and the SQL give the same rows, as multisets."""
     columns = columns or df.columns
@@ -66,6 +88,7 @@ def assert_same_rows(df, base: str, sql: str, columns=None):
     want = Counter(duck_rows(duck(base), sql, columns))
     missing = want - got
     extra = got - want
+    _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
