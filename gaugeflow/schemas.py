@@ -65,3 +65,6 @@ COMMIT_LOG_SCHEMA = T.StructType(
 LANDED_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("version", T.LongType())] + READING_SCHEMA.fields
 )
+
+# Source position a landed row may keep: the flat message it was decoded from.
+POSITION_FIELDS = [T.StructField("topic_partition", T.IntegerType()), T.StructField("topic_offset", T.LongType())]
