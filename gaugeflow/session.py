@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,22 +17,32 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    try:
+        return spark.conf.get("spark.checkpoint.dir") or None
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, offline topics and landed tables written by jobs in
     this package live below it, so every executor and a restarted driver see
-    the same files.  Raises when the setting is missing: a machine-local
-    temporary folder would not survive the loss of an executor.
+    the same files.  On a cluster the setting is required: a machine-local
+    temporary folder would not survive the loss of an executor.  A local-mode
+    session without it (a laptop run) gets a fresh temporary folder, recorded
+    in the session so later jobs reuse it.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = _configured_root(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="gaugeflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
