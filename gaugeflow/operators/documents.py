@@ -108,13 +108,14 @@ def flatten_documents(messages: DataFrame, created_at: Column) -> DataFrame:
         F.col("topic_partition").alias("source_partition"),
         F.col("topic_offset").alias("source_offset"),
         J.parse(F.col("value")).alias("_doc"),
+        created_at.alias("created_at"),
     )
     checked = parsed.select(
         "source_partition",
         "source_offset",
         J.get(F.col("_doc"), "items").alias("_items"),
         violation_reason(F.col("_doc")).alias("_reason"),
-        created_at.alias("created_at"),
+        "created_at",
     ).where(F.col("_reason").isNull())
     exploded = checked.select(
         "source_partition",
