@@ -8,7 +8,7 @@ keeps each leaf's JSON type, which the validators need.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -114,3 +114,20 @@ def coerce_double(v: Column) -> Column:
     stays SQL NULL.
     """
     return F.when(v.isNull(), F.lit(None).cast("double")).otherwise(F.coalesce(lenient_double(v), F.lit(0.0)))
+
+
+def as_map(v: Column) -> Column:
+    """A variant object as a map of its members; null for any other value or SQL NULL."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, as a generator rather than a filter.
+
+    A ``where`` on a column computed from parsed JSON is pushed down through
+    the projections that compute it, which inlines the parse and every
+    extraction into the filter and evaluates them twice.  Exploding a zero- or
+    one-element array keeps the same rows while leaving those projections
+    evaluated once.
+    """
+    return df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep")).drop("_keep")

@@ -70,7 +70,7 @@ def timestamp_literal(value: str) -> Column:
 
 # Strict ISO-8601 instant with a required offset and no fraction, the form
 # station documents use for a reading's dateTime.
-STRICT_OFFSET_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})$"
+STRICT_OFFSET_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})$"
 
 
 def parse_strict_offset_instant(text: Column | str) -> Column:
@@ -79,51 +79,37 @@ def parse_strict_offset_instant(text: Column | str) -> Column:
     Fields must be two digits (four for the year) and form a real date and
     time; the offset is subtracted to give the UTC instant.  Any other text,
     including a missing offset, a fraction or a two-digit offset, gives null.
+    One regular expression checks the form; the parse checks the calendar.
     """
     t = _col(text)
-    local = F.regexp_extract(t, STRICT_OFFSET_PATTERN, 1)
-    zone = F.regexp_extract(t, STRICT_OFFSET_PATTERN, 2)
-    offset = F.when(zone == "Z", F.lit("+00:00")).otherwise(
-        F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, -2, 2))
-    )
-    parsed = F.try_to_timestamp(F.concat(local, offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    parsed = F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[XXX][XX]"))
     return F.when(t.rlike(STRICT_OFFSET_PATTERN), parsed)
 
 
 # Relaxed reading timestamp as written by the flat topic's producers: date,
 # ``T`` or a space, time, an optional fraction of up to six digits and an
 # optional ``Z`` or ``+HH:MM`` offset; no offset means UTC.
-RELAXED_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+RELAXED_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 
 
 def parse_relaxed_instant(text: Column | str) -> Column:
     """Parse a reading timestamp in the relaxed flat-message form, else null."""
     t = _col(text)
-    day = F.regexp_extract(t, RELAXED_PATTERN, 1)
-    clock = F.regexp_extract(t, RELAXED_PATTERN, 2)
-    frac = F.regexp_extract(t, RELAXED_PATTERN, 3)
-    zone = F.regexp_extract(t, RELAXED_PATTERN, 4)
-    digits = F.rpad(F.when(frac == "", F.lit("0")).otherwise(F.substring(frac, 2, 6)), 6, "0")
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    normal = F.concat(day, F.lit("T"), clock, F.lit("."), digits, offset)
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
+    parsed = F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS]XXX"))
     return F.when(t.rlike(RELAXED_PATTERN), parsed)
 
 
 # Send time of a labelled generator message: date, a space, time and an
 # optional fraction of one to six digits, in UTC.
-PLAIN_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.\d{1,6})?$"
+PLAIN_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parse_plain_utc(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.f…]`` (one to six fraction digits) as UTC, else null."""
     t = _col(text)
-    base = F.regexp_extract(t, PLAIN_PATTERN, 1)
-    frac = F.regexp_extract(t, PLAIN_PATTERN, 2)
-    digits = F.rpad(F.when(frac == "", F.lit("0")).otherwise(F.substring(frac, 2, 6)), 6, "0")
-    parsed = F.try_to_timestamp(
-        F.concat(base, F.lit("."), digits, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
-    )
+    parsed = F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
     return F.when(t.rlike(PLAIN_PATTERN), parsed)
 
 

@@ -31,69 +31,140 @@ MEASURE_TEXT = ["notation", "parameterName", "qualifier", "unitName"]
 REASONS = ["bad_json", "no_items", "bad_shape", "missing_key", "bad_type", "bad_datetime"]
 
 
-def _any(arr: Column, pred) -> Column:
-    return F.coalesce(F.exists(arr, pred), F.lit(False))
+OBJECT_TEXT = r"^\s*\{"
 
 
-def _missing(obj: Column, keys: list[str]) -> Column:
-    out = F.lit(False)
+def _map(v: Column) -> Column:
+    """A variant object as a map of its members; null for any other value."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def _text_or_null(v: Column) -> Column:
+    return F.schema_of_variant(v).isin("STRING", "VOID")
+
+
+def _number_or_null(v: Column) -> Column:
+    s = F.schema_of_variant(v)
+    return s.isin("VOID", "DOUBLE", "FLOAT", *J.INTEGER_TYPES) | s.startswith("DECIMAL")
+
+
+def _has_all(m: Column, keys: list[str]) -> Column:
+    out = F.lit(True)
     for k in keys:
-        out = out | J.get(obj, k).isNull()
+        out = out & F.map_contains_key(m, k)
     return out
 
 
-def _reading(m: Column) -> Column:
-    return J.get(m, "latestReading")
+def _measure_checks(s: Column) -> Column:
+    """Per-measure flags and typed fields from ``struct(m: map, lr: map)``."""
+    m, lr = s["m"], s["lr"]
+    dt_value = lr["dateTime"]
+    dt_text = F.when(F.schema_of_variant(dt_value) == "STRING", F.try_variant_get(dt_value, "$", "string"))
+    text_ok = _text_or_null(lr["@id"]) & _number_or_null(lr["value"])
+    for k in MEASURE_TEXT:
+        text_ok = text_ok & _text_or_null(m[k])
+    return F.struct(
+        (m.isNull() | (F.map_contains_key(m, "latestReading") & lr.isNull())).alias("bad_shape"),
+        (~_has_all(m, MEASURE_KEYS) | (lr.isNotNull() & ~_has_all(lr, READING_KEYS))).alias("missing_key"),
+        (~text_ok).alias("bad_type"),
+        (m.isNotNull() & lr.isNotNull() & F.map_contains_key(lr, "dateTime")).alias("has_date_time"),
+        dt_text.alias("date_time_text"),
+        parse_strict_offset_instant(dt_text).alias("value_datatime"),
+        *[F.try_variant_get(m[k], "$", "string").alias(c) for k, c in MEASURE_FIELDS],
+        F.try_variant_get(lr["@id"], "$", "string").alias("value_id"),
+        F.try_variant_get(lr["value"], "$", "double").alias("value"),
+    )
+
+
+MEASURE_FIELDS = [
+    ("notation", "notation"),
+    ("parameterName", "parameter_name"),
+    ("qualifier", "qualifier"),
+    ("unitName", "unitname"),
+]
 
 
-def violation_reason(doc: Column) -> Column:
-    """The first reason a parsed raw message (a variant) cannot be flattened, or null when valid."""
-    items = J.get(doc, "items")
-    measures_v = J.get(items, "measures")
-    measures = J.as_array(measures_v)
+def checked_documents(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each raw message with its violation ``reason`` (null when valid) and per-measure details.
 
-    bad_json = ~J.is_object(doc)
-    no_items = ~J.is_object(items)
-    bad_shape = (
-        (measures_v.isNotNull() & measures.isNull())
-        | _any(measures, lambda m: ~J.is_object(m))
-        | _any(measures, lambda m: _reading(m).isNotNull() & ~J.is_object(_reading(m)))
+    The document is parsed once; ``items`` and each measure and reading are
+    turned into maps once, in separate projections, and every check reads
+    those maps.  ``measures`` holds one struct per element with its flags and
+    typed fields, which flattening explodes directly.  ``keep`` names input
+    columns carried through unchanged.
+    """
+    key = ["topic_partition", "topic_offset", *(keep or [])]
+    doc = messages.select(
+        *key,
+        J.parse(F.col("value")).alias("_doc"),
+        F.coalesce(F.col("value").rlike(OBJECT_TEXT), F.lit(False)).alias("_obj_text"),
     )
-    missing_key = (
-        _missing(items, ITEMS_KEYS)
-        | _any(measures, lambda m: _missing(m, MEASURE_KEYS))
-        | _any(measures, lambda m: _missing(_reading(m), READING_KEYS))
+    items = doc.select(
+        *key,
+        (F.col("_doc").isNotNull() & F.col("_obj_text")).alias("_is_object"),
+        _map(J.get(F.col("_doc"), "items")).alias("_items"),
     )
-
-    def bad_measure_type(m: Column) -> Column:
-        out = ~J.is_text_or_null(J.get(_reading(m), "@id")) | ~J.is_number_or_null(J.get(_reading(m), "value"))
-        for k in MEASURE_TEXT:
-            out = out | ~J.is_text_or_null(J.get(m, k))
-        return out
-
-    bad_type = F.lit(False)
-    for k in ITEMS_TEXT:
-        bad_type = bad_type | ~J.is_text_or_null(J.get(items, k))
-    bad_type = bad_type | _any(measures, bad_measure_type)
-
-    bad_datetime = _any(
-        measures,
-        lambda m: parse_strict_offset_instant(J.get(_reading(m), "dateTime", as_type="string")).isNull()
-        | (J.json_type(J.get(_reading(m), "dateTime")) != "string"),
+    shaped = items.select(
+        *key,
+        "_is_object",
+        "_items",
+        F.transform(
+            F.try_variant_get(F.col("_items")["measures"], "$", "array<variant>"), lambda m: _map(m)
+        ).alias("_ms"),
+    )
+    paired = shaped.select(
+        *key,
+        "_is_object",
+        "_items",
+        F.transform("_ms", lambda m: F.struct(m.alias("m"), _map(m["latestReading"]).alias("lr"))).alias("_pairs"),
+    )
+    per_measure = paired.select(
+        *key,
+        "_is_object",
+        "_items",
+        F.transform("_pairs", _measure_checks).alias("measures"),
+    )
+    it = F.col("_items")
+    ms = F.col("measures")
+    # One pass over the measures gathers every per-measure flag.
+    flags = F.aggregate(
+        ms,
+        F.struct(*[F.lit(False).alias(n) for n in ("bad_shape", "missing_key", "bad_type", "bad_datetime")]),
+        lambda acc, e: F.struct(
+            (acc["bad_shape"] | e["bad_shape"]).alias("bad_shape"),
+            (acc["missing_key"] | e["missing_key"]).alias("missing_key"),
+            (acc["bad_type"] | e["bad_type"]).alias("bad_type"),
+            (acc["bad_datetime"] | e["value_datatime"].isNull()).alias("bad_datetime"),
+        ),
     )
-    checks = [bad_json, no_items, bad_shape, missing_key, bad_type, bad_datetime]
+    flagged = per_measure.select(*key, "_is_object", "_items", "measures", flags.alias("_f"))
+    f = F.col("_f")
+    measures_present = F.map_contains_key(it, "measures")
+    checks = [
+        ~F.col("_is_object"),
+        it.isNull(),
+        (measures_present & ms.isNull()) | F.coalesce(f["bad_shape"], F.lit(False)),
+        ~_has_all(it, ITEMS_KEYS) | F.coalesce(f["missing_key"], F.lit(False)),
+        ~(_text_or_null(it["stationReference"]) & _text_or_null(it["riverName"]))
+        | F.coalesce(f["bad_type"], F.lit(False)),
+        F.coalesce(f["bad_datetime"], F.lit(False)),
+    ]
     reason = F.lit(None).cast("string")
     for name, check in reversed(list(zip(REASONS, checks))):
         reason = F.when(check, F.lit(name)).otherwise(reason)
-    return reason
+    return flagged.select(
+        *key,
+        reason.alias("reason"),
+        F.try_variant_get(it["stationReference"], "$", "string").alias("station_reference"),
+        F.try_variant_get(it["riverName"], "$", "string").alias("river_name"),
+        "measures",
+    )
 
 
 def raw_document_violations(messages: DataFrame) -> DataFrame:
     """Every raw message that cannot be flattened, with the first reason that applies."""
-    parsed = messages.select("topic_partition", "topic_offset", J.parse(F.col("value")).alias("_doc"))
-    return parsed.select(
-        "topic_partition", "topic_offset", violation_reason(F.col("_doc")).alias("reason")
-    ).where(F.col("reason").isNotNull())
+    checked = checked_documents(messages).select("topic_partition", "topic_offset", "reason")
+    return J.keep_rows(checked, F.col("reason").isNotNull())
 
 
 def flatten_documents(messages: DataFrame, created_at: Column) -> DataFrame:
@@ -104,65 +175,47 @@ def flatten_documents(messages: DataFrame, created_at: Column) -> DataFrame:
     reproduce a run).  Invalid documents give no rows; route them with
     ``raw_document_violations``.
     """
-    parsed = messages.select(
+    stamped = messages.select("topic_partition", "topic_offset", "value", created_at.alias("created_at"))
+    checked = checked_documents(stamped, keep=["created_at"])
+    exploded = checked.select(
         F.col("topic_partition").alias("source_partition"),
         F.col("topic_offset").alias("source_offset"),
-        J.parse(F.col("value")).alias("_doc"),
-        created_at.alias("created_at"),
-    )
-    checked = parsed.select(
-        "source_partition",
-        "source_offset",
-        J.get(F.col("_doc"), "items").alias("_items"),
-        violation_reason(F.col("_doc")).alias("_reason"),
-        "created_at",
-    ).where(F.col("_reason").isNull())
-    exploded = checked.select(
-        "source_partition",
-        "source_offset",
-        "_items",
+        "station_reference",
+        "river_name",
         "created_at",
-        F.posexplode(J.as_array(J.get(F.col("_items"), "measures"))).alias("measure_index", "_m"),
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("measures"))).alias("measure_index", "_e"),
     )
-    m = F.col("_m")
-    lr = J.get(m, "latestReading")
+    e = F.col("_e")
     return exploded.select(
         "source_partition",
         "source_offset",
         F.col("measure_index").cast("int"),
-        J.get(F.col("_items"), "stationReference", as_type="string").alias("station_reference"),
-        J.get(F.col("_items"), "riverName", as_type="string").alias("river_name"),
+        "station_reference",
+        "river_name",
         "created_at",
-        J.get(m, "notation", as_type="string").alias("notation"),
-        J.get(m, "parameterName", as_type="string").alias("parameter_name"),
-        J.get(m, "qualifier", as_type="string").alias("qualifier"),
-        J.get(lr, "@id", as_type="string").alias("value_id"),
-        J.get(lr, "value", as_type="double").alias("value"),
-        parse_strict_offset_instant(J.get(lr, "dateTime", as_type="string")).alias("value_datatime"),
-        J.get(m, "unitName", as_type="string").alias("unitname"),
+        e["notation"].alias("notation"),
+        e["parameter_name"].alias("parameter_name"),
+        e["qualifier"].alias("qualifier"),
+        e["value_id"].alias("value_id"),
+        e["value"].alias("value"),
+        e["value_datatime"].alias("value_datatime"),
+        e["unitname"].alias("unitname"),
     )
 
 
 def reading_time_parse(messages: DataFrame) -> DataFrame:
     """Every measure's ``dateTime`` text and its strict UTC parse (null when non-conforming)."""
-    doc = J.parse(F.col("value"))
-    items = J.get(doc, "items")
-    shaped = messages.select(
-        "topic_partition", "topic_offset", J.as_array(J.get(items, "measures")).alias("_ms")
-    ).where(J.is_object(doc) & J.is_object(items) & F.col("_ms").isNotNull())
-    exploded = shaped.select(
-        "topic_partition", "topic_offset", F.posexplode("_ms").alias("measure_index", "_m")
-    )
-    lr = J.get(F.col("_m"), "latestReading")
-    dt = J.get(lr, "dateTime")
-    text = F.when(J.json_type(dt) == "string", J.get(lr, "dateTime", as_type="string"))
-    return exploded.where(J.is_object(F.col("_m")) & J.is_object(lr) & dt.isNotNull()).select(
+    checked = checked_documents(messages)
+    exploded = checked.select("topic_partition", "topic_offset", F.posexplode("measures").alias("measure_index", "_e"))
+    rows = exploded.select(
         "topic_partition",
         "topic_offset",
         F.col("measure_index").cast("int"),
-        text.alias("date_time_text"),
-        parse_strict_offset_instant(text).alias("value_datatime"),
+        F.col("_e.date_time_text").alias("date_time_text"),
+        F.col("_e.value_datatime").alias("value_datatime"),
+        F.col("_e.has_date_time").alias("_has"),
     )
+    return J.keep_rows(rows, F.col("_has")).drop("_has")
 
 
 def documents_from_readings(rows: DataFrame) -> DataFrame:

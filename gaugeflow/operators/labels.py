@@ -18,20 +18,21 @@ TOPIC_KEY = ["topic_partition", "topic_offset"]
 
 def test_message_parse(messages: DataFrame) -> DataFrame:
     """Typed rows: integer random value, UTC send time and the status label as sent."""
-    parsed = messages.select(*TOPIC_KEY, J.parse(F.col("value")).alias("_v")).where(J.is_object(F.col("_v")))
-    v = F.col("_v")
-    rv = J.get(v, "test_data", "random_value")
-    sent = J.get(v, "timestamp")
-    status = J.get(v, "value_status")
+    members = messages.select(*TOPIC_KEY, J.as_map(J.parse(F.col("value"))).alias("_m"))
+    parsed = J.keep_rows(members, F.col("_m").isNotNull())
+    m = F.col("_m")
+    rv = J.get(m["test_data"], "random_value")
+    sent = m["timestamp"]
+    status = m["value_status"]
     return parsed.select(
         *TOPIC_KEY,
-        F.when(J.json_type(rv) == "integer", J.get(v, "test_data", "random_value", as_type="int")).alias(
+        F.when(J.json_type(rv) == "integer", J.get(m["test_data"], "random_value", as_type="int")).alias(
             "random_value"
         ),
-        parse_plain_utc(F.when(J.json_type(sent) == "string", J.get(v, "timestamp", as_type="string"))).alias(
+        parse_plain_utc(F.when(J.json_type(sent) == "string", F.try_variant_get(sent, "$", "string"))).alias(
             "sent_at"
         ),
-        F.when(J.json_type(status) == "string", J.get(v, "value_status", as_type="string")).alias("value_status"),
+        F.when(J.json_type(status) == "string", F.try_variant_get(status, "$", "string")).alias("value_status"),
     )
 
 

@@ -18,19 +18,24 @@ from gaugeflow.schemas import READING_COLUMNS, TIMESTAMP_COLUMNS
 TOPIC_KEY = ["topic_partition", "topic_offset"]
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.select(*TOPIC_KEY, J.parse(F.col("value")).alias("_v")).where(J.is_object(F.col("_v")))
+def _members(messages: DataFrame) -> DataFrame:
+    """Each message's top-level members as a map (null when it is not a JSON object), parsed once."""
+    return messages.select(*TOPIC_KEY, J.as_map(J.parse(F.col("value"))).alias("_m"))
 
 
-def decode_reading(v: Column) -> list[Column]:
-    """The ten reading columns from a parsed flat message (a variant object)."""
+def _objects(messages: DataFrame) -> DataFrame:
+    return J.keep_rows(_members(messages), F.col("_m").isNotNull())
+
+
+def decode_reading(members: Column) -> list[Column]:
+    """The ten reading columns from a flat message's members (a map of variants)."""
     out = []
     for name in READING_COLUMNS:
-        field = J.get(v, name)
+        field = members[name]
         if name == "value":
             out.append(J.lenient_double(field).alias(name))
         elif name in TIMESTAMP_COLUMNS:
-            text = F.when(J.json_type(field) == "string", J.get(v, name, as_type="string"))
+            text = F.when(J.json_type(field) == "string", F.try_variant_get(field, "$", "string"))
             out.append(parse_relaxed_instant(text).alias(name))
         else:
             out.append(J.lenient_text(field).alias(name))
@@ -39,8 +44,7 @@ def decode_reading(v: Column) -> list[Column]:
 
 def decode_flat_messages(messages: DataFrame) -> DataFrame:
     """Typed readings keyed by topic position, one per message that is a JSON object."""
-    parsed = _parsed(messages)
-    return parsed.select(*TOPIC_KEY, *decode_reading(F.col("_v")))
+    return _objects(messages).select(*TOPIC_KEY, *decode_reading(F.col("_m")))
 
 
 def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
@@ -50,10 +54,10 @@ def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
     null becomes the text ``null``, arrays and objects the empty string) and
     ``f7`` the way ``asDouble`` does (non-numbers become 0.0).
     """
-    parsed = _parsed(messages)
+    parsed = _objects(messages)
     cols = []
     for i, name in enumerate(READING_COLUMNS):
-        field = J.get(F.col("_v"), name)
+        field = F.col("_m")[name]
         coerced = J.coerce_double(field) if name == "value" else J.coerce_text(field)
         cols.append(coerced.alias(f"f{i}"))
     return parsed.select(*TOPIC_KEY, *cols)
@@ -65,8 +69,8 @@ STRICT_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 
 def flat_message_violations(messages: DataFrame) -> DataFrame:
     """Flat messages that are malformed or off the reading record, with the first failure and field."""
-    parsed = messages.select(*TOPIC_KEY, J.parse(F.col("value")).alias("_v"))
-    v = F.col("_v")
+    parsed = _members(messages)
+    m = F.col("_m")
 
     def first_field(pred) -> Column:
         out = F.lit(None).cast("string")
@@ -74,28 +78,24 @@ def flat_message_violations(messages: DataFrame) -> DataFrame:
             out = F.when(pred(name), F.lit(name)).otherwise(out)
         return out
 
-    missing = first_field(lambda k: J.get(v, k).isNull())
-    bad_text = first_field(lambda k: F.lit(k != "value") & ~J.is_text_or_null(J.get(v, k)))
+    missing = first_field(lambda k: ~F.map_contains_key(m, k))
+    bad_text = first_field(lambda k: F.lit(k != "value") & ~J.is_text_or_null(m[k]))
 
     def bad_time_of(k: str) -> Column:
         if k not in TIMESTAMP_COLUMNS:
             return F.lit(False)
-        field = J.get(v, k)
-        return (J.json_type(field) == "string") & ~J.get(v, k, as_type="string").rlike(STRICT_MESSAGE_TIME)
+        return (J.json_type(m[k]) == "string") & ~F.try_variant_get(m[k], "$", "string").rlike(STRICT_MESSAGE_TIME)
 
     bad_time = first_field(bad_time_of)
     reason = (
-        F.when(~J.is_object(v), F.struct(F.lit("bad_json").alias("r"), F.lit(None).cast("string").alias("f")))
+        F.when(m.isNull(), F.struct(F.lit("bad_json").alias("r"), F.lit(None).cast("string").alias("f")))
         .when(missing.isNotNull(), F.struct(F.lit("missing_key").alias("r"), missing.alias("f")))
-        .when(~J.is_number_or_null(J.get(v, "value")), F.struct(F.lit("bad_value").alias("r"), F.lit("value").alias("f")))
+        .when(~J.is_number_or_null(m["value"]), F.struct(F.lit("bad_value").alias("r"), F.lit("value").alias("f")))
         .when(bad_text.isNotNull(), F.struct(F.lit("bad_text").alias("r"), bad_text.alias("f")))
         .when(bad_time.isNotNull(), F.struct(F.lit("bad_time").alias("r"), bad_time.alias("f")))
     )
-    return (
-        parsed.select(*TOPIC_KEY, reason.alias("_x"))
-        .where(F.col("_x").isNotNull())
-        .select(*TOPIC_KEY, F.col("_x.r").alias("reason"), F.col("_x.f").alias("field"))
-    )
+    found = J.keep_rows(parsed.select(*TOPIC_KEY, reason.alias("_x")), F.col("_x").isNotNull())
+    return found.select(*TOPIC_KEY, F.col("_x.r").alias("reason"), F.col("_x.f").alias("field"))
 
 
 # Flat messages write timestamps as UTC text with six fraction digits and a Z.
