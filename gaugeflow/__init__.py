@@ -7,4 +7,11 @@ DataFrame transformation, so the same code runs as a batch job or inside a
 Structured Streaming query.
 """
 
-__all__ = ["schemas", "session"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions shipped to executors (the few pandas UDFs, the HTTP
+# fetcher, the session state function) are pickled with their code, so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ from gaugeflow.operators.snapshot import committed
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.session import new_work_dir, use_utc
 from gaugeflow.sources import tables
+from gaugeflow.sources.http import poll_and_publish
 from gaugeflow.streaming.jobs import drain_pipeline
 from gaugeflow.streaming.maintenance import TablePointer, compact, export_by_day, read_compacted, read_export, visible
 from gaugeflow.streaming.tables import VersionedTable
@@ -84,3 +85,12 @@ def reading_dedup_merge(spark: SparkSession, base: str) -> DataFrame:
     """First delivery of every reading id after inserting every committed batch in commit order."""
     use_utc(spark)
     return merge.dedup_state(tables.landed_readings(spark, base), tables.commit_log(spark, base))
+
+
+def station_poll_publish(spark: SparkSession, base: str, timeout: float = 10.0) -> DataFrame:
+    """One poll cycle over the station registry: every attempt, with JSON bodies published to the raw topic."""
+    use_utc(spark)
+    cfg = IngestConfig.under(new_work_dir(spark, "station_poll_publish"))
+    registry = tables.stations(spark, base)
+    tasks = max(1, spark.sparkContext.defaultParallelism)
+    return poll_and_publish(spark, registry, cfg, tasks, timeout)
