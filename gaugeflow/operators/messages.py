@@ -69,8 +69,17 @@ STRICT_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 
 def flat_message_violations(messages: DataFrame) -> DataFrame:
     """Flat messages that are malformed or off the reading record, with the first failure and field."""
-    parsed = _members(messages)
+    members = _members(messages)
     m = F.col("_m")
+    typed = members.select(
+        *TOPIC_KEY,
+        m.isNull().alias("_bad_json"),
+        *[J.json_type(m[k]).alias(f"_t_{k}") for k in READING_COLUMNS],
+        *[F.try_variant_get(m[k], "$", "string").alias(f"_s_{k}") for k in TIMESTAMP_COLUMNS],
+    )
+
+    def t(k: str) -> Column:
+        return F.col(f"_t_{k}")
 
     def first_field(pred) -> Column:
         out = F.lit(None).cast("string")
@@ -78,23 +87,24 @@ def flat_message_violations(messages: DataFrame) -> DataFrame:
             out = F.when(pred(name), F.lit(name)).otherwise(out)
         return out
 
-    missing = first_field(lambda k: ~F.map_contains_key(m, k))
-    bad_text = first_field(lambda k: F.lit(k != "value") & ~J.is_text_or_null(m[k]))
-
-    def bad_time_of(k: str) -> Column:
-        if k not in TIMESTAMP_COLUMNS:
-            return F.lit(False)
-        return (J.json_type(m[k]) == "string") & ~F.try_variant_get(m[k], "$", "string").rlike(STRICT_MESSAGE_TIME)
-
-    bad_time = first_field(bad_time_of)
+    missing = first_field(lambda k: t(k).isNull())
+    bad_text = first_field(lambda k: F.lit(k != "value") & ~t(k).isin("string", "null"))
+    bad_time = first_field(
+        lambda k: F.lit(k in TIMESTAMP_COLUMNS)
+        & (t(k) == "string")
+        & ~F.col(f"_s_{k if k in TIMESTAMP_COLUMNS else TIMESTAMP_COLUMNS[0]}").rlike(STRICT_MESSAGE_TIME)
+    )
     reason = (
-        F.when(m.isNull(), F.struct(F.lit("bad_json").alias("r"), F.lit(None).cast("string").alias("f")))
+        F.when(F.col("_bad_json"), F.struct(F.lit("bad_json").alias("r"), F.lit(None).cast("string").alias("f")))
         .when(missing.isNotNull(), F.struct(F.lit("missing_key").alias("r"), missing.alias("f")))
-        .when(~J.is_number_or_null(m["value"]), F.struct(F.lit("bad_value").alias("r"), F.lit("value").alias("f")))
+        .when(
+            ~t("value").isin("integer", "decimal", "null"),
+            F.struct(F.lit("bad_value").alias("r"), F.lit("value").alias("f")),
+        )
         .when(bad_text.isNotNull(), F.struct(F.lit("bad_text").alias("r"), bad_text.alias("f")))
         .when(bad_time.isNotNull(), F.struct(F.lit("bad_time").alias("r"), bad_time.alias("f")))
     )
-    found = J.keep_rows(parsed.select(*TOPIC_KEY, reason.alias("_x")), F.col("_x").isNotNull())
+    found = J.keep_rows(typed.select(*TOPIC_KEY, reason.alias("_x")), F.col("_x").isNotNull())
     return found.select(*TOPIC_KEY, F.col("_x.r").alias("reason"), F.col("_x.f").alias("field"))
 
 

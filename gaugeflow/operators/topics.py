@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from gaugeflow.functions import jsonv as J
 from gaugeflow.functions.timefmt import MICROS_PER_HOUR, truncate_micros
@@ -93,34 +92,58 @@ def json_paths(text: str | None) -> list[tuple[str, str, int]]:
     return [(p, k, n) for (p, k), n in seen.items()]
 
 
-@pandas_udf(
-    T.ArrayType(
-        T.StructType(
-            [
-                T.StructField("path", T.StringType()),
-                T.StructField("json_type", T.StringType()),
-                T.StructField("occurrences", T.LongType()),
-            ]
-        )
-    )
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("json_type", T.StringType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("occurrences", T.LongType()),
+    ]
 )
-def _json_paths(values: pd.Series) -> pd.Series:
-    return values.map(json_paths)
+
+
+def _profile_partition(batches):
+    """Walk every message of a partition and emit its (topic, path, type) partial counts.
+
+    Counting inside the task is the map-side half of the aggregate: a task
+    emits one row per distinct path and type it saw, not one per value.
+    """
+    messages: Counter = Counter()
+    occurrences: Counter = Counter()
+    for batch in batches:
+        for topic, text in zip(batch["topic"], batch["value"]):
+            for where, kind, n in json_paths(text):
+                messages[(topic, where, kind)] += 1
+                occurrences[(topic, where, kind)] += n
+    keys = list(messages)
+    if not keys:
+        return
+    yield pd.DataFrame(
+        {
+            "topic": [k[0] for k in keys],
+            "path": [k[1] for k in keys],
+            "json_type": [k[2] for k in keys],
+            "messages": [messages[k] for k in keys],
+            "occurrences": [occurrences[k] for k in keys],
+        }
+    )
 
 
 def topic_key_profile(topics: dict[str, DataFrame]) -> DataFrame:
     """Per topic, JSON path and type: messages holding such a value and total occurrences.
 
-    Each message is walked once in an Arrow-batched Python function that
-    emits its own (path, type, count) summary; the counting across messages
-    is a Spark aggregate with map-side combine.
+    Each message is walked once by a small Python function over Arrow
+    batches, which also pre-aggregates its partition; Spark sums the partial
+    counts across partitions.
     """
-    out = None
+    texts = None
     for name, df in topics.items():
-        part = df.select(F.lit(name).alias("topic"), F.explode(_json_paths("value")).alias("p"))
-        out = part if out is None else out.unionByName(part)
-    return out.groupBy("topic", F.col("p.path").alias("path"), F.col("p.json_type").alias("json_type")).agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("p.occurrences").alias("occurrences")
+        part = df.select(F.lit(name).alias("topic"), "value")
+        texts = part if texts is None else texts.unionByName(part)
+    partial = texts.mapInPandas(_profile_partition, PROFILE_SCHEMA)
+    return partial.groupBy("topic", "path", "json_type").agg(
+        F.sum("messages").alias("messages"), F.sum("occurrences").alias("occurrences")
     )
 
 

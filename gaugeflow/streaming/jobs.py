@@ -96,9 +96,13 @@ def table_job(
     quarantine = f"{cfg.checkpoint_root.rstrip('/')}/quarantine/{TABLE_JOB}"
     table.create()
 
+    identity: dict[str, str] = {}
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        claim_checkpoint(spark, checkpoint, table)
-        stream_id = checkpoint_stream_id(spark, checkpoint)
+        if "stream_id" not in identity:
+            claim_checkpoint(spark, checkpoint, table)
+            identity["stream_id"] = checkpoint_stream_id(spark, checkpoint)
+        stream_id = identity["stream_id"]
         batch = batch.persist()
         try:
             rows = decode_flat_messages(batch)
