@@ -6,54 +6,79 @@ whole key to one task: a station that holds a third of all readings, or a
 topic partition that holds all of a topic, would run on a single core.
 
 Here every sequence is cut into buckets (a day of observation time, a block of
-offsets).  Windows run per ``(key, bucket)``; the links across bucket edges
-come from a per-bucket summary, one row per bucket, windowed per key.  The
-summary is tiny next to the data, so the only wide shuffle is by
-``(key, bucket)`` and later steps reuse that partitioning.
+offsets).  One shuffle by ``(key, bucket)`` feeds a window that computes, for
+every row, its neighbour inside the bucket and the bucket's first and last
+point and start counts.  The first row of each bucket stands for the bucket:
+those rows, one per bucket, are windowed per key to carry the previous
+bucket's last point and the runs started before it, and joined back.  Both
+branches read the same shuffle, so the input is scanned once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+Start = Callable[[Column, Column], Column]
 
 
-def with_previous(points: DataFrame, key: list[str], order: str, carry: list[str], bucket: Column) -> DataFrame:
-    """Add ``prev_<order>`` and ``prev_<c>`` per carried column: the preceding point of the same key.
+def sequence_scan(
+    points: DataFrame,
+    key: list[str],
+    order: str,
+    carry: list[str],
+    bucket: Column,
+    start: Start | None = None,
+    start_on: str | None = None,
+) -> DataFrame:
+    """Add ``prev_<order>`` and ``prev_<c>`` for each carried column, and optionally ``run_id``.
 
-    ``order`` must be non-null and unique within a key (deduplicate first).
-    The first point of a key gets nulls.  The bucket column is kept as
-    ``_bucket`` for ``run_ids``.
+    ``order`` must be non-null and unique within a key (deduplicate first);
+    the first point of a key gets null neighbours.  With ``start``, a function
+    of (previous value, value) of column ``start_on`` telling whether a point
+    opens a run (the previous value is null for a key's first point),
+    ``run_id`` counts the runs opened up to and including each point, so a
+    ``groupBy(key, run_id)`` yields the runs.
     """
     cols = [order] + list(carry)
     p = points.withColumn(BUCKET, bucket)
     inner = Window.partitionBy(*key, BUCKET).orderBy(order)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
         p = p.withColumn(f"_in_{c}", F.lag(c).over(inner))
-    last = p.groupBy(*key, BUCKET).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
+    head = F.col(f"_in_{order}").isNull()
+    p = p.withColumn("_last", F.last(F.struct(*cols)).over(whole))
+    if start is not None:
+        opens = F.when(head, F.lit(0)).otherwise(
+            F.coalesce(start(F.col(f"_in_{start_on}"), F.col(start_on)), F.lit(False)).cast("long")
+        )
+        p = p.withColumn("_opens", opens)
+        p = p.withColumn("_upto", F.sum("_opens").over(upto)).withColumn("_inside", F.sum("_opens").over(whole))
+
     across = Window.partitionBy(*key).orderBy(BUCKET)
-    edges = last.select(*key, BUCKET, F.lag("_last").over(across).alias("_edge"))
-    p = p.join(edges, [*key, BUCKET], "left")
-    first_in_bucket = F.col(f"_in_{order}").isNull()
+    heads = p.where(head).select(
+        *key, BUCKET, F.lag("_last").over(across).alias("_edge"), *([start_on, "_inside"] if start else [])
+    )
+    if start is not None:
+        first_opens = F.coalesce(start(F.col("_edge")[start_on], F.col(start_on)), F.lit(False)).cast("long")
+        heads = heads.withColumn("_first_opens", first_opens).withColumn(
+            "_before",
+            F.coalesce(
+                F.sum(F.col("_first_opens") + F.col("_inside")).over(
+                    across.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        heads = heads.select(*key, BUCKET, "_edge", "_first_opens", "_before")
+    out = p.join(heads, [*key, BUCKET], "left")
     for c in cols:
-        p = p.withColumn(f"prev_{c}", F.when(first_in_bucket, F.col("_edge")[c]).otherwise(F.col(f"_in_{c}")))
-    return p.drop("_edge", *[f"_in_{c}" for c in cols])
-
-
-def run_ids(rows: DataFrame, key: list[str], order: str, starts: Column) -> DataFrame:
-    """Add ``run_id``: how many rows of the key up to and including this one satisfy ``starts``.
-
-    Rows between two starts share a run id, which turns gaps-and-islands into a
-    plain ``groupBy(key, run_id)``.  Needs the ``_bucket`` column left by
-    ``with_previous``.
-    """
-    r = rows.withColumn("_start", starts.cast("long"))
-    upto = Window.partitionBy(*key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    r = r.withColumn("_local", F.sum("_start").over(upto))
-    per_bucket = r.groupBy(*key, BUCKET).agg(F.sum("_start").alias("_n"))
-    before = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*key, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    r = r.join(offsets, [*key, BUCKET], "left")
-    return r.withColumn("run_id", F.col("_offset") + F.col("_local")).drop("_start", "_local", "_offset")
+        out = out.withColumn(f"prev_{c}", F.when(head, F.col("_edge")[c]).otherwise(F.col(f"_in_{c}")))
+    if start is not None:
+        out = out.withColumn("run_id", F.col("_before") + F.col("_first_opens") + F.col("_upto"))
+        out = out.drop("_opens", "_upto", "_inside", "_first_opens", "_before")
+    return out.drop("_edge", "_last", *[f"_in_{c}" for c in cols])

@@ -19,7 +19,7 @@ from gaugeflow.functions.timefmt import (
     utc_hour,
     whole_minutes_between,
 )
-from gaugeflow.operators.sequences import run_ids, with_previous
+from gaugeflow.operators.sequences import sequence_scan
 
 KEY = ["notation"]
 T = "value_datatime"
@@ -34,8 +34,8 @@ def series_points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _linked(points: DataFrame, carry: list[str]) -> DataFrame:
-    return with_previous(points, KEY, T, carry, utc_day(T))
+def _linked(points: DataFrame, carry: list[str], start=None) -> DataFrame:
+    return sequence_scan(points, KEY, T, carry, utc_day(T), start=start, start_on="value" if start else None)
 
 
 def reading_gaps(rows: DataFrame, limit_minutes: float = 60.0) -> DataFrame:
@@ -72,9 +72,7 @@ def rate_of_change_alerts(rows: DataFrame, max_rate_per_hour: float = 0.5) -> Da
 
 def flatline_runs(rows: DataFrame, min_points: int = 8) -> DataFrame:
     """Maximal runs of at least ``min_points`` consecutive points with the same value."""
-    linked = _linked(series_points(rows), ["value"])
-    starts = F.col(f"prev_{T}").isNull() | (F.col("value") != F.col("prev_value"))
-    runs = run_ids(linked, KEY, T, starts)
+    runs = _linked(series_points(rows), ["value"], start=lambda prev, cur: prev.isNull() | (cur != prev))
     return (
         runs.groupBy("notation", "run_id")
         .agg(
@@ -90,10 +88,11 @@ def flatline_runs(rows: DataFrame, min_points: int = 8) -> DataFrame:
 
 def high_level_episodes(rows: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Maximal runs of consecutive points above ``threshold``: start, end, length and peak."""
-    linked = _linked(series_points(rows), ["value"])
-    high = F.col("value") > F.lit(float(threshold))
-    prev_high = F.coalesce(F.col("prev_value") > F.lit(float(threshold)), F.lit(False))
-    runs = run_ids(linked, KEY, T, high & ~prev_high)
+    limit = F.lit(float(threshold))
+    high = F.col("value") > limit
+    runs = _linked(
+        series_points(rows), ["value"], start=lambda prev, cur: (cur > limit) & ~F.coalesce(prev > limit, F.lit(False))
+    )
     return (
         runs.where(high)
         .groupBy("notation", "run_id")

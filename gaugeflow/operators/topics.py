@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from gaugeflow.functions import jsonv as J
 from gaugeflow.functions.timefmt import MICROS_PER_HOUR, truncate_micros
-from gaugeflow.operators.sequences import with_previous
+from gaugeflow.operators.sequences import sequence_scan
 
 # Offsets are bucketed in blocks of this many for the skew-safe neighbour scan.
 OFFSET_BLOCK = 1 << 20
@@ -25,7 +25,7 @@ def topic_offset_gaps(topics: dict[str, DataFrame]) -> DataFrame:
         part = df.select(F.lit(name).alias("topic"), "topic_partition", "topic_offset")
         offsets = part if offsets is None else offsets.unionByName(part)
     present = offsets.distinct()
-    linked = with_previous(
+    linked = sequence_scan(
         present, ["topic", "topic_partition"], "topic_offset", [], F.floor(F.col("topic_offset") / OFFSET_BLOCK)
     )
     return linked.where(F.col("topic_offset") - F.col("prev_topic_offset") > 1).select(
