@@ -206,16 +206,26 @@ def flatten_documents(messages: DataFrame, created_at: Column) -> DataFrame:
 def reading_time_parse(messages: DataFrame) -> DataFrame:
     """Every measure's ``dateTime`` text and its strict UTC parse (null when non-conforming)."""
     checked = checked_documents(messages)
-    exploded = checked.select("topic_partition", "topic_offset", F.posexplode("measures").alias("measure_index", "_e"))
-    rows = exploded.select(
+    indexed = F.filter(
+        F.transform(
+            "measures",
+            lambda e, i: F.struct(
+                i.alias("measure_index"),
+                e["has_date_time"].alias("has"),
+                e["date_time_text"].alias("date_time_text"),
+                e["value_datatime"].alias("value_datatime"),
+            ),
+        ),
+        lambda x: x["has"],
+    )
+    exploded = checked.select("topic_partition", "topic_offset", F.explode(indexed).alias("_e"))
+    return exploded.select(
         "topic_partition",
         "topic_offset",
-        F.col("measure_index").cast("int"),
+        F.col("_e.measure_index").cast("int").alias("measure_index"),
         F.col("_e.date_time_text").alias("date_time_text"),
         F.col("_e.value_datatime").alias("value_datatime"),
-        F.col("_e.has_date_time").alias("_has"),
     )
-    return J.keep_rows(rows, F.col("_has")).drop("_has")
 
 
 def documents_from_readings(rows: DataFrame) -> DataFrame:

@@ -19,30 +19,35 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return tables.read_table(spark, base, name)
 
 
+def _messages(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A topic table for per-message JSON work, spread over every core."""
+    return tables.spread(_read(spark, base, name))
+
+
 def raw_to_flat(spark, base, created_at: str = DEFAULT_STAMP):
     """Every valid raw document flattened to typed readings with its source position."""
-    return documents.flatten_documents(_read(spark, base, "raw_messages"), timestamp_literal(created_at))
+    return documents.flatten_documents(_messages(spark, base, "raw_messages"), timestamp_literal(created_at))
 
 
 def raw_document_violations(spark, base):
-    return documents.raw_document_violations(_read(spark, base, "raw_messages"))
+    return documents.raw_document_violations(_messages(spark, base, "raw_messages"))
 
 
 def reading_time_parse(spark, base):
-    return documents.reading_time_parse(_read(spark, base, "raw_messages"))
+    return documents.reading_time_parse(_messages(spark, base, "raw_messages"))
 
 
 def flat_to_table(spark, base):
     """Flat messages decoded by key name into typed readings (the batch form of the table job)."""
-    return messages.decode_flat_messages(_read(spark, base, "flat_messages"))
+    return messages.decode_flat_messages(_messages(spark, base, "flat_messages"))
 
 
 def flat_to_table_compat(spark, base):
-    return messages.decode_flat_messages_compat(_read(spark, base, "flat_messages"))
+    return messages.decode_flat_messages_compat(_messages(spark, base, "flat_messages"))
 
 
 def flat_message_violations(spark, base):
-    return messages.flat_message_violations(_read(spark, base, "flat_messages"))
+    return messages.flat_message_violations(_messages(spark, base, "flat_messages"))
 
 
 def flat_topic_tail(spark, base, subscribed_at: str = "2024-05-15T00:00:00Z"):
@@ -53,12 +58,16 @@ def _topics(spark, base):
     return {name: _read(spark, base, name) for name in ("raw_messages", "flat_messages", "test_messages")}
 
 
+def _topics_spread(spark, base):
+    return {name: _messages(spark, base, name) for name in ("raw_messages", "flat_messages", "test_messages")}
+
+
 def topic_offset_gaps(spark, base):
     return topics.topic_offset_gaps(_topics(spark, base))
 
 
 def topic_key_profile(spark, base):
-    return topics.topic_key_profile(_topics(spark, base))
+    return topics.topic_key_profile(_topics_spread(spark, base))
 
 
 def topic_throughput(spark, base):

@@ -51,3 +51,17 @@ def commit_log(spark: SparkSession, base: str) -> DataFrame:
 
 def test_messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "test_messages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input partitions than cores.
+
+    CPU-heavy per-row work (JSON validation, path walking) on a table stored
+    as a few large files would otherwise run in a few tasks.  A large table
+    already splits into many more partitions than cores, so this is then a
+    no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

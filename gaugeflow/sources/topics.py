@@ -63,6 +63,9 @@ def read_topic_stream(
         )
         if cfg.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", cfg.max_offsets_per_trigger)
+        # Split each topic partition's offset range so a topic with few
+        # partitions still keeps every core busy.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return _from_kafka(reader.load())
     if starting != "earliest":
         raise ValueError("a topic folder is read from its start; filter by publish time to tail it")

@@ -57,6 +57,9 @@ def parse_job(
     instead of the configured topic.
     """
     stream = read_topic_stream(spark, cfg, cfg.raw_topic, path=source_path)
+    if not cfg.brokers or source_path:
+        # A file source gives one task per file; validation is CPU-bound.
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
     flat = flatten_documents(stream, created_at()).select(
         F.col("source_partition").alias("topic_partition"),
         (F.col("source_offset") * F.lit(MEASURES_PER_OFFSET) + F.col("measure_index")).alias("topic_offset"),
