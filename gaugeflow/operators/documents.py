@@ -84,14 +84,15 @@ MEASURE_FIELDS = [
 ]
 
 
-def checked_documents(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def checked_documents(messages: DataFrame, keep: list[str] | None = None, raw_measures: bool = False) -> DataFrame:
     """Each raw message with its violation ``reason`` (null when valid) and per-measure details.
 
     The document is parsed once; ``items`` and each measure and reading are
     turned into maps once, in separate projections, and every check reads
     those maps.  ``measures`` holds one struct per element with its flags and
     typed fields, which flattening explodes directly.  ``keep`` names input
-    columns carried through unchanged.
+    columns carried through unchanged; ``raw_measures`` also returns the
+    measures array itself (``raw_measures``, variants).
     """
     key = ["topic_partition", "topic_offset", *(keep or [])]
     doc = messages.select(
@@ -104,24 +105,25 @@ def checked_documents(messages: DataFrame, keep: list[str] | None = None) -> Dat
         (F.col("_doc").isNotNull() & F.col("_obj_text")).alias("_is_object"),
         _map(J.get(F.col("_doc"), "items")).alias("_items"),
     )
-    shaped = items.select(
+    raw = items.select(
         *key,
         "_is_object",
         "_items",
-        F.transform(
-            F.try_variant_get(F.col("_items")["measures"], "$", "array<variant>"), lambda m: _map(m)
-        ).alias("_ms"),
+        F.try_variant_get(F.col("_items")["measures"], "$", "array<variant>").alias("_raw"),
     )
+    shaped = raw.select(*key, "_is_object", "_items", "_raw", F.transform("_raw", lambda m: _map(m)).alias("_ms"))
     paired = shaped.select(
         *key,
         "_is_object",
         "_items",
+        "_raw",
         F.transform("_ms", lambda m: F.struct(m.alias("m"), _map(m["latestReading"]).alias("lr"))).alias("_pairs"),
     )
     per_measure = paired.select(
         *key,
         "_is_object",
         "_items",
+        "_raw",
         F.transform("_pairs", _measure_checks).alias("measures"),
     )
     it = F.col("_items")
@@ -137,7 +139,7 @@ def checked_documents(messages: DataFrame, keep: list[str] | None = None) -> Dat
             (acc["bad_datetime"] | e["value_datatime"].isNull()).alias("bad_datetime"),
         ),
     )
-    flagged = per_measure.select(*key, "_is_object", "_items", "measures", flags.alias("_f"))
+    flagged = per_measure.select(*key, "_is_object", "_items", "_raw", "measures", flags.alias("_f"))
     f = F.col("_f")
     measures_present = F.map_contains_key(it, "measures")
     checks = [
@@ -158,6 +160,7 @@ def checked_documents(messages: DataFrame, keep: list[str] | None = None) -> Dat
         F.try_variant_get(it["stationReference"], "$", "string").alias("station_reference"),
         F.try_variant_get(it["riverName"], "$", "string").alias("river_name"),
         "measures",
+        *([F.col("_raw").alias("raw_measures")] if raw_measures else []),
     )
 
 
@@ -272,3 +275,42 @@ def documents_from_readings(rows: DataFrame) -> DataFrame:
         F.size("_ms").cast("int").alias("measure_count"),
         F.to_json(doc, options).alias("document"),
     )
+
+
+def station_parse(messages: DataFrame, created_at: Column) -> DataFrame:
+    """Each valid document unwrapped: station, river, processing stamp and how many measures it holds."""
+    stamped = messages.select("topic_partition", "topic_offset", "value", created_at.alias("created_at"))
+    checked = checked_documents(stamped, keep=["created_at"])
+    kept = J.keep_rows(checked, F.col("reason").isNull())
+    return kept.select(
+        "topic_partition",
+        "topic_offset",
+        "station_reference",
+        "river_name",
+        "created_at",
+        F.size("measures").cast("int").alias("measure_count"),
+    )
+
+
+def measures_explode(messages: DataFrame) -> DataFrame:
+    """One row per measure of each valid document, with its parent station and river and the raw measure.
+
+    ``measure`` is the measure object as compact JSON text, before any field
+    is typed; ``flatten_documents`` is the typed step.
+    """
+    checked = checked_documents(messages, raw_measures=True)
+    exploded = checked.select(
+        "topic_partition",
+        "topic_offset",
+        "station_reference",
+        "river_name",
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("raw_measures"))).alias("measure_index", "_m"),
+    )
+    return exploded.select(
+        "topic_partition",
+        "topic_offset",
+        F.col("measure_index").cast("int"),
+        "station_reference",
+        "river_name",
+        F.to_json(F.col("_m")).alias("measure"),
+    )

@@ -18,13 +18,14 @@ from gaugeflow.schemas import READING_COLUMNS, TIMESTAMP_COLUMNS
 TOPIC_KEY = ["topic_partition", "topic_offset"]
 
 
-def _members(messages: DataFrame) -> DataFrame:
-    """Each message's top-level members as a map (null when it is not a JSON object), parsed once."""
+def json_members(messages: DataFrame) -> DataFrame:
+    """Each message's top-level members as a map ``_m`` (null when it is not a JSON object), parsed once."""
     return messages.select(*TOPIC_KEY, J.as_map(J.parse(F.col("value"))).alias("_m"))
 
 
-def _objects(messages: DataFrame) -> DataFrame:
-    return J.keep_rows(_members(messages), F.col("_m").isNotNull())
+def json_objects(messages: DataFrame) -> DataFrame:
+    """Messages that are JSON objects, with their members as a map ``_m``."""
+    return J.keep_rows(json_members(messages), F.col("_m").isNotNull())
 
 
 def decode_reading(members: Column) -> list[Column]:
@@ -44,7 +45,7 @@ def decode_reading(members: Column) -> list[Column]:
 
 def decode_flat_messages(messages: DataFrame) -> DataFrame:
     """Typed readings keyed by topic position, one per message that is a JSON object."""
-    return _objects(messages).select(*TOPIC_KEY, *decode_reading(F.col("_m")))
+    return json_objects(messages).select(*TOPIC_KEY, *decode_reading(F.col("_m")))
 
 
 def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
     null becomes the text ``null``, arrays and objects the empty string) and
     ``f7`` the way ``asDouble`` does (non-numbers become 0.0).
     """
-    parsed = _objects(messages)
+    parsed = json_objects(messages)
     cols = []
     for i, name in enumerate(READING_COLUMNS):
         field = F.col("_m")[name]
@@ -69,7 +70,7 @@ STRICT_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 
 def flat_message_violations(messages: DataFrame) -> DataFrame:
     """Flat messages that are malformed or off the reading record, with the first failure and field."""
-    members = _members(messages)
+    members = json_members(messages)
     m = F.col("_m")
     typed = members.select(
         *TOPIC_KEY,

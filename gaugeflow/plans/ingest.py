@@ -12,7 +12,7 @@ from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.session import new_work_dir, use_utc
 from gaugeflow.sources import tables
 from gaugeflow.sources.http import poll_and_publish
-from gaugeflow.streaming.jobs import drain_pipeline
+from gaugeflow.streaming.jobs import drain_ingest
 from gaugeflow.streaming.maintenance import TablePointer, compact, export_by_day, read_compacted, read_export, visible
 from gaugeflow.streaming.tables import VersionedTable
 
@@ -27,7 +27,7 @@ def two_stage_ingest(spark: SparkSession, base: str, created_at: str = DEFAULT_S
     """
     use_utc(spark)
     cfg = IngestConfig.under(new_work_dir(spark, "two_stage_ingest"))
-    table = drain_pipeline(
+    table = drain_ingest(
         spark, cfg, created_at=lambda: timestamp_literal(created_at), raw_source=f"{base}/raw_messages.parquet"
     )
     return table.snapshot().select(*READING_COLUMNS)
@@ -49,7 +49,7 @@ def replay_rebuild_table(spark: SparkSession, base: str, created_at: str = DEFAU
     cfg = IngestConfig(
         table_path=f"{work}/table-1", checkpoint_root=f"{work}/checkpoints-1", topic_root=f"{work}/topics-1"
     )
-    drain_pipeline(spark, cfg, created_at=lambda: timestamp_literal(created_at), raw_source=f"{base}/raw_messages.parquet")
+    drain_ingest(spark, cfg, created_at=lambda: timestamp_literal(created_at), raw_source=f"{base}/raw_messages.parquet")
     pointer.swap(cfg.table_path)
     return VersionedTable(spark, pointer.current(), cfg.table_name).snapshot().select(*READING_COLUMNS)
 

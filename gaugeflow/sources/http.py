@@ -97,22 +97,35 @@ def poll_and_publish(
     return attempts.drop("body")
 
 
-def poll_stream(spark: SparkSession, stations_path: str, cfg: IngestConfig, tasks: int, timeout: float = 10.0):
+def poll_stream(
+    spark: SparkSession,
+    stations_path: str,
+    cfg: IngestConfig,
+    tasks: int,
+    timeout: float = 10.0,
+    attempts_path: str | None = None,
+    interval_seconds: int | None = None,
+):
     """Poll every registered station on each trigger, every ``cfg.poll_seconds`` seconds.
 
     A rate source ticks once per trigger; each micro-batch reads the current
-    registry, polls it and publishes the bodies.  Returns the started query.
+    registry, polls it and publishes the bodies.  With ``attempts_path`` each
+    batch's attempt log is written there too (one folder per batch, replaced
+    on a retry).  Returns the started query.
     """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def each(_: DataFrame, batch_id: int) -> None:
         registry = spark.read.parquet(stations_path)
-        poll_and_publish(spark, registry, cfg, tasks, timeout, batch_id).unpersist()
+        attempts = poll_and_publish(spark, registry, cfg, tasks, timeout, batch_id)
+        if attempts_path:
+            attempts.write.mode("overwrite").parquet(f"{attempts_path}/batch={batch_id}")
+        attempts.unpersist()
 
     return (
         ticks.writeStream.queryName("station_poll")
         .foreachBatch(each)
         .option("checkpointLocation", cfg.checkpoint("station_poll"))
-        .trigger(processingTime=f"{cfg.poll_seconds} seconds")
+        .trigger(processingTime=f"{interval_seconds or cfg.poll_seconds} seconds")
         .start()
     )

@@ -138,7 +138,7 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_second
                 q.stop()
 
 
-def run_pipeline(spark: SparkSession, cfg: IngestConfig) -> list[StreamingQuery]:
+def run_ingest(spark: SparkSession, cfg: IngestConfig) -> list[StreamingQuery]:
     """Run both jobs continuously on their poll and commit intervals until either fails.
 
     They share nothing but the flat topic and the configuration.
@@ -158,7 +158,7 @@ def run_pipeline(spark: SparkSession, cfg: IngestConfig) -> list[StreamingQuery]
     return queries
 
 
-def drain_pipeline(
+def drain_ingest(
     spark: SparkSession,
     cfg: IngestConfig,
     created_at: Callable[[], Column] = F.current_timestamp,
