@@ -141,3 +141,25 @@ def test_merges_batch_by_batch_equal_closed_form(spark):
         again = rows.where((F.col("table_name") == table) & (F.col("version") == version))
         _same(merge.dedup_merge(target, again, table, version), target)
         _same(merge.latest_merge(state, again, ms, table, version), state)
+
+
+def test_summary_resumes_from_checkpoint(spark, sf_dir, tmp_path):
+    """A stateful summary stopped halfway and restarted counts every row exactly once."""
+    from gaugeflow.sources import tables as tbl
+
+    landed = tbl.landed_readings(spark, sf_dir)
+    commits = tbl.commit_log(spark, sf_dir)
+    folder = str(tmp_path / "landed")
+    middle = landed.agg(F.percentile_approx("version", 0.5)).first()[0]
+    landed.where(F.col("version") <= middle).write.mode("append").parquet(folder)
+    sink = S.KeyedUpdateSink(str(tmp_path / "sink"), ["station_reference", "window_start"])
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def run():
+        stream = S.hourly_counts(S.committed_stream(spark, folder, commits))
+        S.run_update_query(stream, sink, checkpoint, "hourly_counts_resume")
+
+    run()
+    landed.where(F.col("version") > middle).write.mode("append").parquet(folder)
+    run()
+    assert_same_rows(sink.read(spark), sf_dir, S.HOURLY_COUNTS_SQL)
