@@ -205,3 +205,20 @@ m AS (SELECT table_name, version,
       FROM log WINDOW w AS (PARTITION BY table_name ORDER BY version))
 SELECT * FROM m WHERE old_stream_id IS NOT NULL AND old_stream_id <> new_stream_id
 """
+
+TABLE_FRESHNESS_SQL = """
+WITH l AS (SELECT table_name, max(commit_ms) AS ms FROM commit_log
+           WHERE commit_ms <= epoch_ms(TIMESTAMPTZ '2024-06-01 00:00:00+00') GROUP BY table_name)
+SELECT table_name, make_timestamptz(ms * 1000) AS last_commit,
+       (epoch_ms(TIMESTAMPTZ '2024-06-01 00:00:00+00') - ms) / 1000.0 AS age_seconds,
+       (epoch_ms(TIMESTAMPTZ '2024-06-01 00:00:00+00') - ms) / 1000.0 > 300 AS stale
+FROM l
+"""
+
+TABLE_VERSION_SQL = "SELECT table_name, max(version) AS version FROM commit_log GROUP BY table_name"
+
+COMMIT_TIMES_SQL = """
+SELECT table_name, version, commit_ms, make_timestamptz(commit_ms * 1000) AS commit_time,
+       to_timestamp(commit_ms // 1000) AS commit_second
+FROM commit_log
+"""

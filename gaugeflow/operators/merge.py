@@ -149,3 +149,31 @@ def dedup_merge(target: DataFrame, batch: DataFrame, table_name: str, version: i
     )
     fresh = chosen.join(target.select("value_id"), "value_id", "left_anti")
     return target.select(*DEDUP_COLUMNS).unionByName(fresh)
+
+
+_COMMITTED_WITH_ORDER = """
+b AS (
+  SELECT r.*, c.commit_ms FROM landed_readings r
+  JOIN (SELECT DISTINCT table_name, version, commit_ms FROM commit_log) c
+    ON c.table_name = r.table_name AND c.version = r.version)
+"""
+
+LATEST_STATE_SQL = f"""
+WITH {_COMMITTED_WITH_ORDER},
+r AS (SELECT *, row_number() OVER (PARTITION BY notation ORDER BY value_datatime DESC, commit_ms DESC,
+        table_name DESC, version DESC, value DESC NULLS LAST, value_id ASC NULLS LAST) AS rn
+      FROM b WHERE notation IS NOT NULL AND value_datatime IS NOT NULL)
+SELECT notation, station_reference, value_datatime, value, value_id, table_name, version AS version_applied
+FROM r WHERE rn = 1
+"""
+
+DEDUP_STATE_SQL = f"""
+WITH {_COMMITTED_WITH_ORDER},
+r AS (SELECT *, row_number() OVER (PARTITION BY value_id ORDER BY commit_ms, table_name, version,
+        created_at ASC NULLS LAST, value ASC NULLS LAST, notation ASC NULLS LAST,
+        station_reference ASC NULLS FIRST, value_datatime ASC NULLS FIRST) AS rn
+      FROM b WHERE value_id IS NOT NULL)
+SELECT value_id, station_reference, notation, created_at, value, value_datatime, table_name,
+       version AS version_applied
+FROM r WHERE rn = 1
+"""

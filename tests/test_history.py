@@ -9,6 +9,7 @@ from gaugeflow.plans import history as jobs
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
+    (jobs.table_freshness, history.TABLE_FRESHNESS_SQL),
     (jobs.committed_snapshot, snapshot.COMMITTED_SNAPSHOT_SQL),
     (jobs.table_monitor, history.TABLE_MONITOR_SQL),
     (jobs.table_growth, history.TABLE_GROWTH_SQL),
@@ -60,3 +61,14 @@ def test_snapshot_as_of_time_matches_version(spark, sf_dir):
     by_time = jobs.snapshot_as_of_time(spark, sf_dir, table, "2024-04-15T00:00:00Z")
     by_version = jobs.snapshot_as_of_version(spark, sf_dir, table, version)
     assert by_time.exceptAll(by_version).count() == 0 and by_version.exceptAll(by_time).count() == 0
+
+
+def test_table_reads_and_merges_match_sql(spark, sf_dir, odd_dir):
+    from gaugeflow.operators import merge
+    from gaugeflow.plans import ingest, steps
+
+    for base in (sf_dir, odd_dir):
+        assert_same_rows(steps.table_version(spark, base), base, history.TABLE_VERSION_SQL)
+        assert_same_rows(steps.commit_times(spark, base), base, history.COMMIT_TIMES_SQL)
+        assert_same_rows(ingest.series_latest_upsert(spark, base), base, merge.LATEST_STATE_SQL)
+        assert_same_rows(ingest.reading_dedup_merge(spark, base), base, merge.DEDUP_STATE_SQL)
