@@ -18,9 +18,12 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def _configured_root(spark: SparkSession) -> str | None:
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        return root
+    try:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if root:
+            return root
+    except Exception:
+        pass
     try:
         return spark.conf.get("spark.checkpoint.dir") or None
     except Exception:
@@ -39,7 +42,7 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = _configured_root(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
         root = tempfile.mkdtemp(prefix="gaugeflow-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -61,7 +61,12 @@ def spread(df: DataFrame) -> DataFrame:
     already splits into many more partitions than cores, so this is then a
     no-op and adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext cannot inspect the scan; leave it as it is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)

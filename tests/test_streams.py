@@ -163,3 +163,39 @@ def test_summary_resumes_from_checkpoint(spark, sf_dir, tmp_path):
     landed.where(F.col("version") > middle).write.mode("append").parquet(folder)
     run()
     assert_same_rows(sink.read(spark), sf_dir, S.HOURLY_COUNTS_SQL)
+
+
+def test_merge_sessions_rule():
+    gap = 30 * 60_000_000
+    points = [(t, t, 1, b) for t, b in [(0, 0), (gap, 1), (3 * gap, 0), (2 * gap, 0)]]
+    # 0 and gap are exactly one gap apart (same session); 2*gap bridges gap and 3*gap.
+    assert S.merge_sessions(points, gap) == [(0, 3 * gap, 4, 1)]
+    assert S.merge_sessions([(0, 0, 1, 0), (gap + 1, gap + 1, 1, 0)], gap) == [(0, 0, 1, 0), (gap + 1, gap + 1, 1, 0)]
+
+
+def test_sessions_merge_when_late_attempts_bridge_them(spark, sf_dir, tmp_path):
+    """Late attempts arriving in a later batch merge sessions emitted earlier."""
+    from gaugeflow.sources import tables as tbl
+
+    fetches = tbl.fetch_results(spark, sf_dir)
+    folder = str(tmp_path / "fetches")
+    first_half_minute = F.second("requested_at") < 30
+    fetches.where(first_half_minute).write.mode("append").parquet(folder)
+    checkpoint = str(tmp_path / "checkpoint")
+    sink = str(tmp_path / "sink")
+
+    def run():
+        stream = S.station_sessions(S.fetch_stream(spark, folder, fetches.schema))
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{sink}/batch={bid}"))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination(600)
+
+    run()
+    fetches.where(~first_half_minute).write.mode("append").parquet(folder)
+    run()
+    assert_same_rows(S.read_sessions(spark, sink), sf_dir, S.STATION_SESSIONS_SQL)
