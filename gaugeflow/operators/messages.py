@@ -49,7 +49,7 @@ def decode_flat_messages(messages: DataFrame) -> DataFrame:
 
 
 def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
-    """Readings in the original stored layout: positional ``f0``..``f9``, timestamps as text.
+    """Readings in the positional stored layout: ``f0``..``f9``, timestamps as text.
 
     Text columns read any JSON value the way a tree-model ``asText`` does (JSON
     null becomes the text ``null``, arrays and objects the empty string) and

@@ -174,7 +174,7 @@ def coerce_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coerce_double(spark: SparkSession, base: str) -> DataFrame:
-    """Every flat message's ``value`` as double: the original coercion and the default decode side by side."""
+    """Every flat message's ``value`` as double: the tree-model coercion and the default decode side by side."""
     members = messages.json_objects(tables.spread(_read(spark, base, "flat_messages")))
     v = F.col("_m")["value"]
     return members.select(

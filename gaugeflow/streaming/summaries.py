@@ -1,8 +1,8 @@
 """Streaming summaries over committed readings, the poll log and the flat topic.
 
 Each summary is a Structured Streaming query in update mode with no
-watermark, so late rows still update their window (the original keeps every
-late reading) and the final state equals the batch answer.  Updated rows go
+watermark, so late rows still update their window (every late reading is
+kept) and the final state equals the batch answer.  Updated rows go
 to a ``KeyedUpdateSink``: every micro-batch writes its own partition folder
 (overwritten on a retry, so the sink is idempotent) and readers keep, per
 key, the row of the newest batch.  State lives in the checkpoint, so a
