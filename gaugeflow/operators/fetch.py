@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timefmt import utc_day
+from gaugeflow.operators.sequences import sequence_scan
 
 
 def failed(fetches_status="http_status", error="error"):
@@ -122,3 +123,47 @@ SELECT 'unreferenced_message', NULL, p.topic_partition, p.topic_offset FROM pos
   SELECT 1 FROM fetch_results f WHERE f.raw_offset IS NOT NULL AND f.raw_partition = p.topic_partition
     AND f.raw_offset = p.topic_offset)
 """
+
+
+def poll_period_drift(fetches: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station: how the interval between its poll attempts compares with its requested period.
+
+    Intervals come from neighbouring attempts by request time, scanned in
+    daily buckets so a busy station spreads over tasks.  The median and
+    exact mean interval are compared with ``poll_seconds`` from the registry
+    (null when the station is not registered).
+    """
+    attempts = (
+        fetches.where(F.col("station_reference").isNotNull())
+        .select("station_reference", F.unix_micros("requested_at").alias("t_us"))
+        .distinct()
+    )
+    linked = sequence_scan(attempts, ["station_reference"], "t_us", [], F.floor(F.col("t_us") / F.lit(86_400_000_000)))
+    gaps = linked.where(F.col("prev_t_us").isNotNull()).select(
+        "station_reference", ((F.col("t_us") - F.col("prev_t_us")) / F.lit(1e6)).alias("interval_s")
+    )
+    stats = gaps.groupBy("station_reference").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.avg("interval_s").alias("mean_interval_s"),
+        F.percentile_approx("interval_s", 0.5, 10_000).alias("median_interval_s"),
+    )
+    registry = stations.select("station_reference", "poll_seconds")
+    return stats.join(registry, "station_reference", "left").select(
+        "station_reference",
+        "poll_seconds",
+        "intervals",
+        "median_interval_s",
+        "mean_interval_s",
+        (F.col("median_interval_s") / F.col("poll_seconds")).alias("median_to_requested"),
+    )
+
+
+POLL_PERIOD_DRIFT_SQL = """
+WITH a AS (SELECT DISTINCT station_reference, epoch_us(requested_at) AS t FROM fetch_results
+           WHERE station_reference IS NOT NULL),
+g AS (SELECT station_reference, (t - lag(t) OVER (PARTITION BY station_reference ORDER BY t)) / 1e6 AS s FROM a),
+st AS (SELECT station_reference, count(s) AS intervals, avg(s) AS mean_interval_s FROM g
+       WHERE s IS NOT NULL GROUP BY 1)
+SELECT st.station_reference, r.poll_seconds, st.intervals, st.mean_interval_s
+FROM st LEFT JOIN gauge_stations r USING (station_reference)
+"""

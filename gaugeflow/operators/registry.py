@@ -135,3 +135,45 @@ SELECT coalesce(reg.station_reference, seen.station_reference) AS station_refere
        seen.last_reading
 FROM reg FULL JOIN seen ON reg.station_reference = seen.station_reference
 """
+
+
+def station_status_conflicts(rows: DataFrame, stations: DataFrame, active: str = "Active") -> DataFrame:
+    """Stations whose registry status disagrees with what they land.
+
+    ``reporting_while_inactive``: a station not marked Active has committed
+    readings observed after it was registered; ``silent_while_active``: an
+    Active station has no committed reading at all.  Readings are reduced to
+    one row per station before the join.
+    """
+    seen = (
+        rows.where(F.col("station_reference").isNotNull())
+        .groupBy("station_reference")
+        .agg(F.count(F.lit(1)).alias("reading_rows"), F.max(TIME).alias("last_reading"))
+    )
+    registry = stations.select("station_reference", "status", "registered_at")
+    joined = registry.join(seen, "station_reference", "left")
+    inactive = (
+        F.coalesce(F.col("status"), F.lit("")) != active
+    ) & (F.col("last_reading") > F.col("registered_at"))
+    silent = (F.col("status") == active) & F.col("reading_rows").isNull()
+    return joined.where(inactive | silent).select(
+        "station_reference",
+        "status",
+        F.when(silent, F.lit("silent_while_active")).otherwise(F.lit("reporting_while_inactive")).alias("issue"),
+        F.coalesce("reading_rows", F.lit(0)).cast("long").alias("reading_rows"),
+        "last_reading",
+    )
+
+
+STATION_STATUS_CONFLICTS_SQL = f"""
+WITH {COMMITTED_CTE},
+seen AS (SELECT station_reference, count(*) AS n, max(value_datatime) AS last_reading FROM committed
+         WHERE station_reference IS NOT NULL GROUP BY 1)
+SELECT s.station_reference, s.status,
+       CASE WHEN s.status = 'Active' AND seen.n IS NULL THEN 'silent_while_active'
+            ELSE 'reporting_while_inactive' END AS issue,
+       coalesce(seen.n, 0) AS reading_rows, seen.last_reading
+FROM gauge_stations s LEFT JOIN seen USING (station_reference)
+WHERE (coalesce(s.status, '') <> 'Active' AND seen.last_reading > s.registered_at)
+   OR (s.status = 'Active' AND seen.n IS NULL)
+"""

@@ -127,3 +127,8 @@ def documents_from_readings(spark, base):
 
 def readings_to_flat_messages(spark, base):
     return messages.readings_to_flat_messages(committed_rows(spark, base))
+
+
+def station_status_conflicts(spark, base):
+    """Registry status against activity: inactive stations still reporting, active ones silent."""
+    return registry.station_status_conflicts(committed_rows(spark, base), tables.stations(spark, base))

@@ -100,3 +100,8 @@ def approx_fetch_latency(spark, base):
 
 def fetch_publish_reconcile(spark, base):
     return fetch.fetch_publish_reconcile(_read(spark, base, "fetch_results"), _read(spark, base, "raw_messages"))
+
+
+def poll_period_drift(spark, base):
+    """Per station, actual poll intervals against the registry's requested period."""
+    return fetch.poll_period_drift(_read(spark, base, "fetch_results"), _read(spark, base, "gauge_stations"))

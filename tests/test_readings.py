@@ -36,9 +36,17 @@ CASES = [
     (tj.fetch_publish_reconcile, fetch.FETCH_PUBLISH_RECONCILE_SQL),
     (tj.topic_offset_gaps, topics.TOPIC_OFFSET_GAPS_SQL),
     (tj.flat_topic_tail, topics.FLAT_TOPIC_TAIL_SQL),
+    (rj.station_status_conflicts, registry.STATION_STATUS_CONFLICTS_SQL),
 ]
 
 
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_poll_period_drift(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = tj.poll_period_drift(spark, base).drop("median_interval_s", "median_to_requested")
+    assert_same_rows(got, base, fetch.POLL_PERIOD_DRIFT_SQL)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, job, sql):
