@@ -61,8 +61,12 @@ def _within_batch_latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_state(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    """State after merging every committed batch in order: one row per notation."""
+def latest_state(rows: DataFrame, commits: DataFrame, keep_order: bool = False) -> DataFrame:
+    """State after merging every committed batch in order: one row per notation.
+
+    ``keep_order`` also returns the winning batch's ``commit_ms``, which a
+    later merge needs to compare batches.
+    """
     batches = with_batch_order(rows.where(F.col("notation").isNotNull() & F.col(T).isNotNull()), commits)
     candidates = _within_batch_latest(batches)
     newest = candidates.groupBy("notation").agg(
@@ -76,7 +80,27 @@ def latest_state(rows: DataFrame, commits: DataFrame) -> DataFrame:
             & (F.col("table_name") == F.col("w.table_name"))
             & (F.col("version_applied") == F.col("w.version_applied"))
         )
-        .select(*LATEST_COLUMNS)
+        .select(*LATEST_COLUMNS, *(["commit_ms"] if keep_order else []))
+    )
+
+
+def latest_upsert(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge a state computed from newer batches into an existing one (both with ``commit_ms``).
+
+    A row is replaced only by a strictly newer observation, or an equally new
+    one from a later batch; new notations are inserted.  Re-applying the same
+    incoming state changes nothing.
+    """
+    order = ["commit_ms", "table_name", "version_applied"]
+    joined = state.alias("o").join(incoming.alias("n"), "notation", "full")
+    later = F.struct(*[F.col(f"n.{c}") for c in order]) > F.struct(*[F.col(f"o.{c}") for c in order])
+    take_new = F.col(f"o.{T}").isNull() | (
+        F.col(f"n.{T}").isNotNull()
+        & ((F.col(f"n.{T}") > F.col(f"o.{T}")) | ((F.col(f"n.{T}") == F.col(f"o.{T}")) & later))
+    )
+    cols = [c for c in LATEST_COLUMNS if c != "notation"] + ["commit_ms"]
+    return joined.select(
+        "notation", *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols]
     )
 
 
@@ -139,6 +163,12 @@ def dedup_state(rows: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def dedup_insert(target: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Insert the rows of ``incoming`` (a dedup state of newer batches) whose ids ``target`` lacks."""
+    fresh = incoming.select(*DEDUP_COLUMNS).join(target.select("value_id"), "value_id", "left_anti")
+    return target.select(*DEDUP_COLUMNS).unionByName(fresh)
+
+
 def dedup_merge(target: DataFrame, batch: DataFrame, table_name: str, version: int) -> DataFrame:
     """Insert the ids of one committed batch that ``target`` lacks; never update existing rows."""
     chosen = (

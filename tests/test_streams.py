@@ -199,3 +199,33 @@ def test_sessions_merge_when_late_attempts_bridge_them(spark, sf_dir, tmp_path):
     fetches.where(~first_half_minute).write.mode("append").parquet(folder)
     run()
     assert_same_rows(S.read_sessions(spark, sink), sf_dir, S.STATION_SESSIONS_SQL)
+
+
+def test_merge_sinks_over_two_micro_batches(spark, sf_dir, tmp_path):
+    """Merging committed batches as they stream in gives the closed-form state; a replay changes nothing."""
+    from gaugeflow.operators import merge as M
+    from gaugeflow.sources import tables as tbl
+    from gaugeflow.streaming import merges
+
+    landed = tbl.landed_readings(spark, sf_dir)
+    commits = tbl.commit_log(spark, sf_dir)
+    folder = str(tmp_path / "landed")
+    middle = landed.agg(F.percentile_approx("version", 0.5)).first()[0]
+    landed.where(F.col("version") <= middle).write.mode("append").parquet(folder)
+    latest, latest_each = merges.latest_sink(spark, str(tmp_path / "latest"), commits)
+    dedup, dedup_each = merges.dedup_sink(spark, str(tmp_path / "dedup"), commits)
+
+    def run():
+        stream = S.committed_stream(spark, folder, commits)
+        merges.run_merge(stream, latest_each, str(tmp_path / "ck-latest"), "latest_merge")
+        merges.run_merge(S.committed_stream(spark, folder, commits), dedup_each, str(tmp_path / "ck-dedup"), "dedup_merge")
+
+    run()
+    landed.where(F.col("version") > middle).write.mode("append").parquet(folder)
+    run()
+    _same(latest.current().drop("commit_ms"), M.latest_state(landed, commits))
+    _same(dedup.current(), M.dedup_state(landed, commits))
+    # Replaying the whole input as one more batch leaves both states as they are.
+    everything = M.latest_state(landed, commits, keep_order=True)
+    _same(M.latest_upsert(latest.current(), everything), latest.current())
+    _same(M.dedup_insert(dedup.current(), M.dedup_state(landed, commits)), dedup.current())
