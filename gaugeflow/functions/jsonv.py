@@ -38,11 +38,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
-def as_array(v: Column) -> Column:
-    """``v`` as an array of variants when it is a JSON array, else null."""
-    return F.try_variant_get(v, "$", "array<variant>")
-
-
 def json_type(v: Column) -> Column:
     """JSON type name: object, array, string, boolean, null, integer or decimal; SQL NULL if absent."""
     s = F.schema_of_variant(v)
@@ -60,12 +55,13 @@ def json_type(v: Column) -> Column:
 
 def is_text_or_null(v: Column) -> Column:
     """A present value that is a JSON string or null."""
-    return json_type(v).isin("string", "null")
+    return F.schema_of_variant(v).isin("STRING", "VOID")
 
 
 def is_number_or_null(v: Column) -> Column:
     """A present value that is a JSON number or null."""
-    return json_type(v).isin("integer", "decimal", "null")
+    s = F.schema_of_variant(v)
+    return s.isin("VOID", "DOUBLE", "FLOAT", *INTEGER_TYPES) | s.startswith("DECIMAL")
 
 
 # A string that is entirely a decimal number: optional sign, digits, optional fraction.

@@ -39,15 +39,6 @@ def _map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def _text_or_null(v: Column) -> Column:
-    return F.schema_of_variant(v).isin("STRING", "VOID")
-
-
-def _number_or_null(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return s.isin("VOID", "DOUBLE", "FLOAT", *J.INTEGER_TYPES) | s.startswith("DECIMAL")
-
-
 def _has_all(m: Column, keys: list[str]) -> Column:
     out = F.lit(True)
     for k in keys:
@@ -60,9 +51,9 @@ def _measure_checks(s: Column) -> Column:
     m, lr = s["m"], s["lr"]
     dt_value = lr["dateTime"]
     dt_text = F.when(F.schema_of_variant(dt_value) == "STRING", F.try_variant_get(dt_value, "$", "string"))
-    text_ok = _text_or_null(lr["@id"]) & _number_or_null(lr["value"])
+    text_ok = J.is_text_or_null(lr["@id"]) & J.is_number_or_null(lr["value"])
     for k in MEASURE_TEXT:
-        text_ok = text_ok & _text_or_null(m[k])
+        text_ok = text_ok & J.is_text_or_null(m[k])
     return F.struct(
         (m.isNull() | (F.map_contains_key(m, "latestReading") & lr.isNull())).alias("bad_shape"),
         (~_has_all(m, MEASURE_KEYS) | (lr.isNotNull() & ~_has_all(lr, READING_KEYS))).alias("missing_key"),
@@ -147,7 +138,7 @@ def checked_documents(messages: DataFrame, keep: list[str] | None = None, raw_me
         it.isNull(),
         (measures_present & ms.isNull()) | F.coalesce(f["bad_shape"], F.lit(False)),
         ~_has_all(it, ITEMS_KEYS) | F.coalesce(f["missing_key"], F.lit(False)),
-        ~(_text_or_null(it["stationReference"]) & _text_or_null(it["riverName"]))
+        ~(J.is_text_or_null(it["stationReference"]) & J.is_text_or_null(it["riverName"]))
         | F.coalesce(f["bad_type"], F.lit(False)),
         F.coalesce(f["bad_datetime"], F.lit(False)),
     ]

@@ -32,10 +32,6 @@ def with_batch_order(rows: DataFrame, commits: DataFrame) -> DataFrame:
     return rows.join(distinct_commits(commits).select("table_name", "version", "commit_ms"), ["table_name", "version"])
 
 
-def _batch_key() -> Column:
-    return F.struct(*[F.col(c) for c in BATCH_ORDER])
-
-
 def _within_batch_latest(rows: DataFrame) -> DataFrame:
     """Per notation and batch: greatest time, then greatest value (nulls lowest), then smallest id."""
     rank = F.struct(

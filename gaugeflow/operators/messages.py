@@ -124,7 +124,3 @@ def readings_to_flat_messages(rows: DataFrame) -> DataFrame:
     """One flat message per committed row, keyed by the table and version that landed it."""
     return rows.select("table_name", "version", encode_reading().alias("value"))
 
-
-def to_topic_records(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Shape text messages as unkeyed topic records: null key, UTF-8 value bytes."""
-    return messages.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col(value), "UTF-8").alias("value"))

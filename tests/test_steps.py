@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from gaugeflow.plans import history, readings, steps, topics
+from gaugeflow.plans import history, steps, topics
 from gaugeflow.schemas import READING_COLUMNS
 
 

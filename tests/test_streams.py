@@ -9,7 +9,6 @@ from gaugeflow.operators import merge
 from gaugeflow.operators import series as series_ops
 from gaugeflow.plans import history, ingest, readings, streams, topics
 from gaugeflow.schemas import READING_COLUMNS
-from gaugeflow.sources import tables
 from gaugeflow.streaming import summaries as S
 from tests.oracle import assert_same_rows
 
