@@ -7,9 +7,11 @@ with ``notation``, ``parameterName``, ``qualifier``, ``unitName`` and a
 leaves must be strings or null, ``value`` a number or null and ``dateTime`` a
 strict ISO instant with an offset.  Other keys are ignored.
 
-All checks are column expressions over one parsed variant per message; the
-per-measure checks use ``exists`` over the measures array, so validation and
-flattening are narrow (no shuffle) and the whole job is a projection plus one
+Each message is parsed once.  ``items``, every measure and every reading are
+cast to maps once, in separate projections, and each measure is reduced to a
+struct of flags and typed fields in one ``transform``; the document-level
+flags come from one ``aggregate`` over those structs.  Validation and
+flattening are therefore narrow (no shuffle): a few projections and one
 ``posexplode``.
 """
 
@@ -34,11 +36,6 @@ REASONS = ["bad_json", "no_items", "bad_shape", "missing_key", "bad_type", "bad_
 OBJECT_TEXT = r"^\s*\{"
 
 
-def _map(v: Column) -> Column:
-    """A variant object as a map of its members; null for any other value."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
-
-
 def _has_all(m: Column, keys: list[str]) -> Column:
     out = F.lit(True)
     for k in keys:
@@ -46,14 +43,19 @@ def _has_all(m: Column, keys: list[str]) -> Column:
     return out
 
 
+def _all_text(m: Column, keys: list[str]) -> Column:
+    out = F.lit(True)
+    for k in keys:
+        out = out & J.is_text_or_null(m[k])
+    return out
+
+
 def _measure_checks(s: Column) -> Column:
     """Per-measure flags and typed fields from ``struct(m: map, lr: map)``."""
     m, lr = s["m"], s["lr"]
     dt_value = lr["dateTime"]
     dt_text = F.when(F.schema_of_variant(dt_value) == "STRING", F.try_variant_get(dt_value, "$", "string"))
-    text_ok = J.is_text_or_null(lr["@id"]) & J.is_number_or_null(lr["value"])
-    for k in MEASURE_TEXT:
-        text_ok = text_ok & J.is_text_or_null(m[k])
+    text_ok = J.is_text_or_null(lr["@id"]) & J.is_number_or_null(lr["value"]) & _all_text(m, MEASURE_TEXT)
     return F.struct(
         (m.isNull() | (F.map_contains_key(m, "latestReading") & lr.isNull())).alias("bad_shape"),
         (~_has_all(m, MEASURE_KEYS) | (lr.isNotNull() & ~_has_all(lr, READING_KEYS))).alias("missing_key"),
@@ -94,7 +96,7 @@ def checked_documents(messages: DataFrame, keep: list[str] | None = None, raw_me
     items = doc.select(
         *key,
         (F.col("_doc").isNotNull() & F.col("_obj_text")).alias("_is_object"),
-        _map(J.get(F.col("_doc"), "items")).alias("_items"),
+        J.as_map(J.get(F.col("_doc"), "items")).alias("_items"),
     )
     raw = items.select(
         *key,
@@ -102,13 +104,13 @@ def checked_documents(messages: DataFrame, keep: list[str] | None = None, raw_me
         "_items",
         F.try_variant_get(F.col("_items")["measures"], "$", "array<variant>").alias("_raw"),
     )
-    shaped = raw.select(*key, "_is_object", "_items", "_raw", F.transform("_raw", lambda m: _map(m)).alias("_ms"))
+    shaped = raw.select(*key, "_is_object", "_items", "_raw", F.transform("_raw", lambda m: J.as_map(m)).alias("_ms"))
     paired = shaped.select(
         *key,
         "_is_object",
         "_items",
         "_raw",
-        F.transform("_ms", lambda m: F.struct(m.alias("m"), _map(m["latestReading"]).alias("lr"))).alias("_pairs"),
+        F.transform("_ms", lambda m: F.struct(m.alias("m"), J.as_map(m["latestReading"]).alias("lr"))).alias("_pairs"),
     )
     per_measure = paired.select(
         *key,
@@ -138,8 +140,7 @@ def checked_documents(messages: DataFrame, keep: list[str] | None = None, raw_me
         it.isNull(),
         (measures_present & ms.isNull()) | F.coalesce(f["bad_shape"], F.lit(False)),
         ~_has_all(it, ITEMS_KEYS) | F.coalesce(f["missing_key"], F.lit(False)),
-        ~(J.is_text_or_null(it["stationReference"]) & J.is_text_or_null(it["riverName"]))
-        | F.coalesce(f["bad_type"], F.lit(False)),
+        ~_all_text(it, ITEMS_TEXT) | F.coalesce(f["bad_type"], F.lit(False)),
         F.coalesce(f["bad_datetime"], F.lit(False)),
     ]
     reason = F.lit(None).cast("string")
