@@ -124,18 +124,18 @@ def table_job(
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
-    """Wait on every query; if one fails, stop the others and raise its error."""
+    """Wait on every query; if one fails or time runs out, stop all of them and raise."""
     try:
         for q in queries:
             if timeout_seconds is None:
                 q.awaitTermination()
             elif not q.awaitTermination(timeout_seconds):
                 raise TimeoutError(f"{q.name} did not finish within {timeout_seconds} s")
-    finally:
-        failed = [q for q in queries if not q.isActive and q.exception() is not None]
+    except BaseException:
         for q in queries:
-            if q.isActive and failed:
+            if q.isActive:
                 q.stop()
+        raise
 
 
 def run_ingest(spark: SparkSession, cfg: IngestConfig) -> list[StreamingQuery]:
