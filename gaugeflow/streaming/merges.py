@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gaugeflow.operators import merge
+from gaugeflow.streaming.jobs import await_all
 
 LATEST_SCHEMA = T.StructType(
     [
@@ -111,7 +112,5 @@ def run_merge(stream: DataFrame, each, checkpoint: str, name: str, timeout_secon
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
-    if query.exception() is not None:
-        raise query.exception()
+    await_all(stream.sparkSession, [query], timeout_seconds)
 

@@ -26,6 +26,7 @@ from gaugeflow.operators.series import latest_reading_per_series
 from gaugeflow.operators.snapshot import committed
 from gaugeflow.schemas import LANDED_SCHEMA, TOPIC_SCHEMA
 from gaugeflow.sources.topics import stream_glob
+from gaugeflow.streaming.jobs import await_all
 
 TIME = "value_datatime"
 
@@ -67,11 +68,7 @@ def run_update_query(
         .trigger(availableNow=True)
         .start()
     )
-    if not query.awaitTermination(timeout_seconds):
-        query.stop()
-        raise TimeoutError(f"{name} did not drain within {timeout_seconds} s")
-    if query.exception() is not None:
-        raise query.exception()
+    await_all(stream.sparkSession, [query], timeout_seconds)
 
 
 def _window_cols(w: str = "window") -> list[Column]:
