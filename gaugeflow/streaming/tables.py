@@ -65,12 +65,15 @@ class VersionedTable:
 
     def rows(self) -> DataFrame:
         """Every written row with its ``table_name`` and ``version``, committed or not."""
+        fields = {f.name: f for f in LANDED_SCHEMA.fields + POSITION_FIELDS}
         if not self._exists(self.data_path):
-            fields = {f.name: f for f in LANDED_SCHEMA.fields + POSITION_FIELDS}
             schema = T.StructType([fields["table_name"], fields["version"]] + [fields[c] for c in self.columns])
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.data_path)
-        return df.select(F.col("table_name"), F.col("version").cast("long"), *self.columns)
+        # Declaring the partition columns' types keeps ``version`` a bare
+        # partition column, so a filter on it prunes version folders.
+        schema = T.StructType([fields[c] for c in self.columns] + [fields["table_name"], fields["version"]])
+        df = self.spark.read.schema(schema).parquet(self.data_path)
+        return df.select("table_name", "version", *self.columns)
 
     def snapshot(self) -> DataFrame:
         """Committed rows: what readers of the table see."""
