@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeflow.operators.snapshot import committed
+from gaugeflow.streaming.maintenance import OPTIMIZE, visible
 from gaugeflow.schemas import COMMIT_LOG_SCHEMA, LANDED_SCHEMA, POSITION_FIELDS, READING_COLUMNS
 
 
@@ -75,9 +75,29 @@ class VersionedTable:
         df = self.spark.read.schema(schema).parquet(self.data_path)
         return df.select("table_name", "version", *self.columns)
 
-    def snapshot(self) -> DataFrame:
-        """Committed rows: what readers of the table see."""
-        return committed(self.rows(), self.commits())
+    def snapshot(self, as_of: int | None = None) -> DataFrame:
+        """Committed rows readers see, now or as of committed version ``as_of``.
+
+        A compaction (an ``OPTIMIZE`` commit) supersedes the versions below it
+        for later reads; reads of older versions still see the old files.
+        """
+        return visible(self.rows(), self.commits(), as_of)
+
+    def compact(self) -> int:
+        """Rewrite the visible rows as one new ``OPTIMIZE`` version and return its number.
+
+        The new number is above every version in the log and in the data, so
+        an uncommitted folder never becomes visible; do not run it while an
+        append to this table is between its data write and its commit.
+        """
+        versions = self.commits().select("version").unionByName(self.rows().select("version"))
+        top = versions.agg(F.max("version")).first()[0]
+        version = 0 if top is None else int(top) + 1
+        current = self.snapshot().where(F.col("table_name") == self.name)
+        target = f"{self.data_path}/table_name={self.name}/version={version}"
+        current.select(*self.columns).hint("rebalance").write.mode("overwrite").parquet(target)
+        self._append_commit(version, OPTIMIZE, None, None)
+        return version
 
     def _append_commit(self, version: int, operation: str, stream_id: str | None, batch_id: int | None) -> None:
         record = [(self.name, version, int(time.time() * 1000), operation, stream_id, batch_id)]

@@ -228,3 +228,22 @@ def test_merge_sinks_over_two_micro_batches(spark, sf_dir, tmp_path):
     everything = M.latest_state(landed, commits, keep_order=True)
     _same(M.latest_upsert(latest.current(), everything), latest.current())
     _same(M.dedup_insert(dedup.current(), M.dedup_state(landed, commits)), dedup.current())
+
+
+def test_versioned_table_compaction_and_time_travel(spark, small_dir, tmp_path):
+    """Compacting a table changes no visible row, and older versions still read their old rows."""
+    from gaugeflow.config import IngestConfig
+    from gaugeflow.streaming.jobs import await_all, table_job
+    from gaugeflow.streaming.tables import VersionedTable
+
+    cfg = IngestConfig.under(str(tmp_path))
+    await_all(spark, [table_job(spark, cfg, source_path=f"{small_dir}/flat_messages.parquet")], 600)
+    table = VersionedTable(spark, cfg.table_path, cfg.table_name)
+    before = spark.createDataFrame(table.snapshot().collect(), table.snapshot().schema)
+    last = table.commits().agg(F.max("version")).first()[0]
+    version = table.compact()
+    assert version == last + 1
+    after = table.snapshot()
+    _same(after.drop("version"), before.drop("version"))
+    assert [r[0] for r in after.select("version").distinct().collect()] == [version]
+    _same(table.snapshot(as_of=last), before)
