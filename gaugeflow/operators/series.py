@@ -375,3 +375,50 @@ SELECT station_reference, last_reading,
          AS age_minutes
 FROM l WHERE epoch_us(TIMESTAMPTZ '2024-06-01 00:00:00+00') - epoch_us(last_reading) > 6 * 3600000000
 """
+
+
+def series_daily_completeness(rows: DataFrame) -> DataFrame:
+    """Per series and UTC day: readings received against the slots expected at the series' step.
+
+    A series' step is its most common gap between neighbouring observation
+    times (ties to the shorter gap), found with the bucketed neighbour scan.
+    ``expected`` is the number of steps in a day and ``completeness`` the
+    share received; series with a single observation have no step.
+    """
+    times = rows.where(F.col("notation").isNotNull() & F.col(T).isNotNull()).select("notation", T).distinct()
+    linked = _linked(times, [])
+    gaps = linked.where(F.col(f"prev_{T}").isNotNull()).select(
+        "notation", (micros_between(T, f"prev_{T}") / F.lit(1e6)).alias("gap_s")
+    )
+    step = (
+        gaps.groupBy("notation", "gap_s")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("notation")
+        .agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("gap_s").alias("s"))).alias("w"))
+        .select("notation", F.col("w.s").alias("step_seconds"))
+    )
+    daily = times.groupBy("notation", utc_day(T).alias("day")).agg(F.count(F.lit(1)).alias("readings"))
+    expected = F.lit(86400.0) / F.col("step_seconds")
+    return daily.join(step, "notation", "left").select(
+        "notation",
+        "day",
+        "readings",
+        "step_seconds",
+        expected.alias("expected"),
+        (F.col("readings") / expected).alias("completeness"),
+    )
+
+
+SERIES_DAILY_COMPLETENESS_SQL = f"""
+WITH {COMMITTED_CTE},
+t AS (SELECT DISTINCT notation, value_datatime FROM committed WHERE notation IS NOT NULL AND value_datatime IS NOT NULL),
+g AS (SELECT notation, (epoch_us(value_datatime) - epoch_us(lag(value_datatime) OVER (PARTITION BY notation
+        ORDER BY value_datatime))) / 1e6 AS gap_s FROM t),
+c AS (SELECT notation, gap_s, count(*) AS n FROM g WHERE gap_s IS NOT NULL GROUP BY ALL),
+s AS (SELECT notation, gap_s AS step_seconds FROM (
+        SELECT *, row_number() OVER (PARTITION BY notation ORDER BY n DESC, gap_s) AS rn FROM c) WHERE rn = 1),
+d AS (SELECT notation, CAST(value_datatime AS DATE) AS day, count(*) AS readings FROM t GROUP BY ALL)
+SELECT d.notation, d.day, d.readings, s.step_seconds, 86400.0 / s.step_seconds AS expected,
+       d.readings / (86400.0 / s.step_seconds) AS completeness
+FROM d LEFT JOIN s USING (notation)
+"""

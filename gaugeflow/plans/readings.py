@@ -132,3 +132,8 @@ def readings_to_flat_messages(spark, base):
 def station_status_conflicts(spark, base):
     """Registry status against activity: inactive stations still reporting, active ones silent."""
     return registry.station_status_conflicts(committed_rows(spark, base), tables.stations(spark, base))
+
+
+def series_daily_completeness(spark, base):
+    """Per series and day, readings received against the slots its usual step implies."""
+    return series.series_daily_completeness(committed_rows(spark, base))

@@ -37,6 +37,7 @@ CASES = [
     (tj.topic_offset_gaps, topics.TOPIC_OFFSET_GAPS_SQL),
     (tj.flat_topic_tail, topics.FLAT_TOPIC_TAIL_SQL),
     (rj.station_status_conflicts, registry.STATION_STATUS_CONFLICTS_SQL),
+    (rj.series_daily_completeness, series.SERIES_DAILY_COMPLETENESS_SQL),
 ]
 
 
