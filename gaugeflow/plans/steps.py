@@ -18,6 +18,7 @@ from gaugeflow.config import IngestConfig
 from gaugeflow.functions import jsonv as J
 from gaugeflow.functions.timefmt import epoch_millis_to_second, epoch_millis_to_timestamp, timestamp_literal
 from gaugeflow.operators import documents, labels, messages
+from gaugeflow.operators import topics as topics_ops
 from gaugeflow.operators.history import distinct_commits
 from gaugeflow.operators.snapshot import committed
 from gaugeflow.schemas import READING_COLUMNS
@@ -256,3 +257,15 @@ def commit_times(spark: SparkSession, base: str) -> DataFrame:
         epoch_millis_to_timestamp("commit_ms").alias("commit_time"),
         epoch_millis_to_second("commit_ms").alias("commit_second"),
     )
+
+
+def topic_scan_latest(spark: SparkSession, base: str, subscribed_at: str = "2024-05-15T00:00:00Z") -> DataFrame:
+    """Messages arriving after a subscription, with their metadata, text and decoded reading.
+
+    ``reading`` is the message decoded by key name (null when the value is
+    not a JSON object), which is what a debug consumer prints.
+    """
+    tail = topics_ops.topic_tail(_read(spark, base, "flat_messages"), timestamp_literal(subscribed_at))
+    members = tail.select("*", J.as_map(J.parse(F.col("value"))).alias("_m"))
+    reading = F.when(F.col("_m").isNotNull(), F.struct(*messages.decode_reading(F.col("_m"))))
+    return members.select("topic_partition", "topic_offset", "msg_timestamp", "value", reading.alias("reading"))

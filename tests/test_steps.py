@@ -73,3 +73,13 @@ def test_nested_encoding_round_trips(spark, sf_dir):
 def test_dynamic_parse_types(spark, odd_dir):
     kinds = {r.json_type for r in steps.json_parse_dynamic(spark, odd_dir).select("json_type").distinct().collect()}
     assert "object" in kinds and "unparseable" in kinds
+
+
+def test_topic_scan_latest_decodes_the_tail(spark, sf_dir):
+    got = steps.topic_scan_latest(spark, sf_dir)
+    tail = topics.flat_topic_tail(spark, sf_dir)
+    _same(got.select("topic_partition", "topic_offset", "msg_timestamp", "value"), tail)
+    decoded = got.where(F.col("reading").isNotNull()).select("topic_partition", "topic_offset", "reading.*")
+    from gaugeflow.operators.messages import decode_flat_messages
+
+    _same(decoded, decode_flat_messages(tail))
