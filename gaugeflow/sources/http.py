@@ -44,7 +44,9 @@ def fetch_url(opener: urllib.request.OpenerDirector, url: str, timeout: float) -
     """GET ``url``: (status, error, body).  No response gives a null status and the error text."""
     try:
         with opener.open(url, timeout=timeout) as response:
-            return response.status, None, response.read()
+            body = response.read()
+            # A file endpoint (recorded documents) has no HTTP status; reading it is a success.
+            return response.status or (200 if url.startswith("file:") else None), None, body
     except urllib.error.HTTPError as e:
         return e.code, None, e.read() or b""
     except Exception as e:
