@@ -235,3 +235,44 @@ def test_message(text):
         rv = None
     status = d.get("value_status")
     return rv, plain_instant(d.get("timestamp")), status if isinstance(status, str) else None
+
+
+def json_profile(topics: dict[str, list[str | None]]) -> dict[tuple[str, str, str], tuple[int, int]]:
+    """(topic, path, type) -> (messages holding such a value, occurrences), walking documents recursively."""
+    out: dict[tuple[str, str, str], list[int]] = {}
+
+    def kind(x) -> str:
+        if isinstance(x, dict):
+            return "object"
+        if isinstance(x, list):
+            return "array"
+        if isinstance(x, str):
+            return "string"
+        if isinstance(x, bool):
+            return "boolean"
+        if x is None:
+            return "null"
+        return "integer" if isinstance(x, int) else "decimal"
+
+    def visit(x, path: str, seen: dict):
+        seen[(path, kind(x))] = seen.get((path, kind(x)), 0) + 1
+        if isinstance(x, dict):
+            for k, v in x.items():
+                visit(v, f"{path}.{k}", seen)
+        elif isinstance(x, list):
+            for v in x:
+                visit(v, f"{path}[*]", seen)
+
+    for topic, values in topics.items():
+        for text in values:
+            doc = loads(text)
+            seen: dict = {}
+            if doc is MISSING:
+                seen[("$", "unparseable")] = 1
+            else:
+                visit(doc, "$", seen)
+            for (path, k), n in seen.items():
+                acc = out.setdefault((topic, path, k), [0, 0])
+                acc[0] += 1
+                acc[1] += n
+    return {key: (a, b) for key, (a, b) in out.items()}

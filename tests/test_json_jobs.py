@@ -133,3 +133,16 @@ def test_strict_time_rules(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["u"] for r in df.select("t", parse_strict_offset_instant(F.col("t")).alias("u")).collect()}
     assert got == cases
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_topic_key_profile(spark, request, which):
+    base = request.getfixturevalue(which)
+    names = ("raw_messages", "flat_messages", "test_messages")
+    texts = {n: [r.value for r in spark.read.parquet(f"{base}/{n}.parquet").select("value").collect()] for n in names}
+    want = brute.json_profile(texts)
+    got = {
+        (r.topic, r.path, r.json_type): (r.messages, r.occurrences)
+        for r in tj.topic_key_profile(spark, base).collect()
+    }
+    assert got == want
