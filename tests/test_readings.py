@@ -53,3 +53,22 @@ def test_poll_period_drift(spark, request, which):
 def test_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), base, sql)
+
+
+def test_river_name_variants_match_python(spark, odd_dir):
+    import unicodedata
+
+    from gaugeflow.operators.registry import normal_river_name
+
+    names = [r.river_name for r in spark.read.parquet(f"{odd_dir}/gauge_stations.parquet").collect()]
+    groups: dict = {}
+    for n in names:
+        if n is not None:
+            groups.setdefault(normal_river_name(n), []).append(n)
+    want = {k: (len(set(v)), len(v), sorted(set(v))) for k, v in groups.items()}
+    got = {r.normal_name: (r.variants, r.stations, r.spellings) for r in rj.river_name_variants(spark, odd_dir).collect()}
+    assert got == want
+    for n in names:
+        if n is not None:
+            assert normal_river_name("  " + n.upper() + chr(9)) == normal_river_name(n)
+            assert normal_river_name(unicodedata.normalize("NFD", n)) == normal_river_name(n)

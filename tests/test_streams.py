@@ -70,9 +70,11 @@ def test_readings_to_flat_messages_round_trip(spark, sf_dir):
     _same(back, history.committed_snapshot(spark, sf_dir).select(*READING_COLUMNS))
 
 
-def test_documents_flatten_back_to_rows(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_documents_flatten_back_to_rows(spark, request, which):
     from gaugeflow.operators.documents import flatten_documents
 
+    sf_dir = request.getfixturevalue(which)
     docs = readings.documents_from_readings(spark, sf_dir)
     as_topic = docs.select(
         F.lit(0).alias("topic_partition"), F.monotonically_increasing_id().alias("topic_offset"),
@@ -82,9 +84,16 @@ def test_documents_flatten_back_to_rows(spark, sf_dir):
     rows = history.committed_snapshot(spark, sf_dir).where(
         "station_reference IS NOT NULL AND created_at IS NOT NULL"
     )
+    # A group with a null observation time rebuilds into a document whose
+    # dateTime is null, which the parse rules reject; the law covers the rest.
+    whole = rows.groupBy("station_reference", "created_at").agg(
+        F.min(F.col("value_datatime").isNotNull().cast("int")).alias("ok")
+    ).where("ok = 1").drop("ok")
+    docs = docs.join(whole, ["station_reference", "created_at"], "left_semi")
+    rows = rows.join(whole, ["station_reference", "created_at"], "left_semi")
     strict_time = F.date_trunc("second", "value_datatime")
     expected = rows.withColumn("value_datatime", strict_time).select(*READING_COLUMNS)
-    assert docs.agg(F.sum("measure_count")).first()[0] == rows.count()
+    assert (docs.agg(F.sum("measure_count")).first()[0] or 0) == rows.count()
     # Documents carry each row's river name as its group's; compare the other columns.
     cols = [c for c in READING_COLUMNS if c != "river_name"]
     _same(flat.select(*cols), expected.select(*cols))
