@@ -43,8 +43,10 @@ def visible(readings: DataFrame, commits: DataFrame, as_of: int | None = None) -
 def compact(readings: DataFrame, commits: DataFrame, out_path: str) -> DataFrame:
     """Rewrite every table's visible rows as one new OPTIMIZE version under ``out_path``.
 
-    Returns the commit records to append to the log.  Must not run while an
-    uncommitted append to the same table is in flight.
+    Returns the commit records to append to the log.  The new version folders
+    are written with dynamic partition overwrite, so a rerun after a failure
+    before the commit replaces them instead of adding rows.  Must not run while
+    an uncommitted append to the same table is in flight.
     """
     spark = readings.sparkSession
     now = int(time.time() * 1000)
@@ -61,7 +63,8 @@ def compact(readings: DataFrame, commits: DataFrame, out_path: str) -> DataFrame
     (
         current.select("table_name", F.col("new_version").alias("version"), *READING_COLUMNS)
         .hint("rebalance", "table_name")
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("table_name", "version")
         .parquet(f"{out_path.rstrip('/')}/data")
     )
