@@ -87,3 +87,15 @@ def test_top_stations(spark, sf_dir):
     got = readings.approx_top_stations(spark, sf_dir).orderBy("rank").collect()
     assert [r.rank for r in got] == list(range(1, min(10, len(exact)) + 1))
     assert [(r.station_reference, r.estimated_rows) for r in got] == exact[:10]
+
+
+def test_poll_period_drift_median(spark, sf_dir):
+    exact = duck(sf_dir).execute(
+        "WITH a AS (SELECT DISTINCT station_reference, epoch_us(requested_at) AS t FROM fetch_results "
+        "WHERE station_reference IS NOT NULL) "
+        "SELECT station_reference, (t - lag(t) OVER (PARTITION BY station_reference ORDER BY t)) / 1e6 AS s FROM a"
+    ).df().dropna()
+    for r in topics.poll_period_drift(spark, sf_dir).collect():
+        vals = exact.loc[exact.station_reference == r.station_reference, "s"].round(6).tolist()
+        assert r.intervals == len(vals)
+        assert _rank_ok(vals, round(r.median_interval_s, 6), 0.5, max(1, 0.01 * len(vals)))
