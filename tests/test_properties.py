@@ -61,3 +61,31 @@ def test_committed_filter_is_a_semi_join(spark, small_dir):
     df.count()
     plan = _physical(df)
     assert "LeftSemi" in plan
+
+
+def _render(moment: dt.datetime, sep: str, digits: int, zone: str) -> str:
+    text = moment.strftime(f"%Y-%m-%d{sep}%H:%M:%S")
+    if digits:
+        text += "." + f"{moment.microsecond:06d}"[:digits]
+    return text + zone
+
+
+stamp = st.builds(
+    _render,
+    st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2100, 1, 1)),
+    st.sampled_from(["T", " ", "t", "_"]),
+    st.integers(min_value=0, max_value=7),
+    st.sampled_from(["", "Z", "+01:00", "-05:30", "+0100", "z", "+01"]),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(stamp, st.text(max_size=30)), min_size=1, max_size=60))
+def test_relaxed_timestamp_parse_matches_rule(spark, texts):
+    from gaugeflow.functions.timefmt import parse_relaxed_instant
+    from tests import brute
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.u for r in df.select("i", parse_relaxed_instant(F.col("t")).alias("u")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == brute.relaxed_instant(t), t
