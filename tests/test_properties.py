@@ -89,3 +89,15 @@ def test_relaxed_timestamp_parse_matches_rule(spark, texts):
     got = {r.i: r.u for r in df.select("i", parse_relaxed_instant(F.col("t")).alias("u")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == brute.relaxed_instant(t), t
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(stamp, st.text(max_size=30)), min_size=1, max_size=60))
+def test_strict_timestamp_parse_matches_rule(spark, texts):
+    from gaugeflow.functions.timefmt import parse_strict_offset_instant
+    from tests import brute
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.u for r in df.select("i", parse_strict_offset_instant(F.col("t")).alias("u")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == brute.strict_instant(t), t
