@@ -101,3 +101,15 @@ def test_strict_timestamp_parse_matches_rule(spark, texts):
     got = {r.i: r.u for r in df.select("i", parse_strict_offset_instant(F.col("t")).alias("u")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == brute.strict_instant(t), t
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2100, 1, 1)), min_size=1, max_size=60))
+def test_plain_text_round_trip(spark, moments):
+    from gaugeflow.functions.timefmt import parse_plain_utc, plain_text
+
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(moments)], "i int, t timestamp")
+    out = df.select("i", plain_text("t").alias("text")).select("i", "text", parse_plain_utc("text").alias("back"))
+    got = {r.i: (r.text, r.back) for r in out.collect()}
+    for i, m in enumerate(moments):
+        assert got[i] == (str(m), m)
