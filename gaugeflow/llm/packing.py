@@ -29,7 +29,7 @@ END_ID = 2
 #: Open windows that a task holds before it closes them by cutting.
 MOST_OPEN = 1024
 #: Words whose ids a task remembers.
-MOST_WORDS = 400_000
+MOST_WORDS = 800_000
 
 
 class ByteLetters(dict):
