@@ -28,15 +28,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fresh(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def drawn(rows: DataFrame, most: int, seed: int, *columns: str) -> DataFrame:
+    """About ``most`` of ``rows``, or all if there are fewer, chosen by a seeded hash of ``columns``."""
+    share = most / max(1, rows.count())
+    if share >= 1:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` written once with a unique row number, and that column's name.
 
     Decisions about single rows join back on it, so null or repeated ids and
-    fully repeated rows stay apart.  The name avoids those already taken.
+    fully repeated rows stay apart.
     """
-    name = "row_number"
-    while name in {c.lower() for c in docs.columns}:
-        name += "_"
+    name = fresh(docs, "row_number")
     return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.frames import row_slices
+from gaugeflow.llm.frames import drawn, row_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -135,14 +135,14 @@ def fit_language_model(
 
 
 def train_language_model(docs: DataFrame, most_rows: int = 4000, most_chars: int = 20_000) -> LanguageModel | None:
-    """Fit on at most ``most_rows`` rows of ``docs`` with a ``lang``, drawn by hash among texts of up to ``most_chars``.
+    """Fit on about ``most_rows`` rows of ``docs`` with a ``lang``, drawn by hash among texts of up to ``most_chars``.
 
     Only this sample reaches the driver.  Returns None if no row has a text and a language.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, most_chars)).select(
-        F.col("lang").cast("string"), "text", F.xxhash64(F.lit(3), "doc_id", "text").alias("draw")
+        "doc_id", F.col("lang").cast("string"), "text"
     )
-    sample = usable.orderBy("draw").limit(most_rows).collect()
+    sample = drawn(usable, most_rows, 3, "doc_id").orderBy("doc_id", "text").select("text", "lang").collect()
     return fit_language_model([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 

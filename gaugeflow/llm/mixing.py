@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from gaugeflow.llm.frames import numbered, stored
+from gaugeflow.llm.frames import fresh, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -53,74 +53,94 @@ def word_count(text: str) -> F.Column:
     return F.when(F.length(plain) > 0, F.size(F.split(plain, " +"))).otherwise(0).cast("long")
 
 
-def mix_takes(
-    docs: DataFrame,
-    total: float = TOTAL,
-    epochs: float = EPOCHS,
-    seed: int = 7,
-    weights: Callable[[list[str | None]], dict[str | None, float]] = cycle_weights,
-    row: str | None = None,
-) -> DataFrame:
-    """How many words the mix takes of every document, repetitions counted.
+def _sized(docs: DataFrame, seed: int) -> tuple[DataFrame, str]:
+    """``docs`` with a struct column of each row's source, size and seeded draw, and that column's name."""
+    name = fresh(docs, "mix")
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
+    own = F.struct(
+        F.col("source").cast("string").alias("source"), word_count("text").alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(PARTS)).alias("part")
+    )
+    return docs.withColumn(name, own), name
+
 
-    Sources share ``total`` times all words.  Returns ``doc_id``, ``row``,
-    ``size``, ``source_size``, ``target`` (the source's) and ``taken``, which is at most
-    ``epochs`` times ``size``, rounded up to whole repetitions.  One row per source (its name
-    and size) is gathered to fill the shares.  A null source is a source; null and blank
-    texts have size 0 and nothing to take.  Rows that repeat id and text draw alike.
+def _with_takes(sized: DataFrame, name: str, total: float, epochs: float, weights: Callable) -> DataFrame:
+    """``sized`` with ``source_size``, ``target`` and ``taken`` in its struct column.
+
+    Per source one part of the draw is where its last repetition ends: rows in
+    parts before it are taken once more, those after it are not, and the few
+    rows inside are taken in order of their draws until the target is reached.
     """
-    rows = stored(
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            (F.col(row) if row else F.lit(None)).cast("long").alias("row"),
-            F.col("source").cast("string").alias("source"),
-            word_count("text").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")).alias("draw"),
-        ).withColumn("part", F.pmod("draw", F.lit(PARTS))),
-        "sizes",
-    )
+    rows = sized.select(F.col(f"{name}.*"))
     parts = stored(rows.groupBy("source", "part").agg(F.sum("size").alias("held")), "parts")
     sizes = {r["source"]: r["held"] for r in parts.groupBy("source").agg(F.sum("held").alias("held")).collect()}
     targets = water_fill(sizes, weights(list(sizes)), total * sum(sizes.values()), epochs)
-    shares = rows.sparkSession.createDataFrame(
+    shares = parts.sparkSession.createDataFrame(
         [(s, sizes[s], targets[s], int(targets[s] // sizes[s]) if sizes[s] else 0) for s in sizes],
         "source string, source_size long, target double, whole long",
+    ).withColumn("wanted", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
+    upto = F.sum("held").over(W.partitionBy("source").orderBy("part"))
+    ends = (
+        parts.withColumn("upto", upto).alias("p").join(shares.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")))
+        .where("upto >= wanted").groupBy("p.source").agg(F.min(F.struct("part", (F.col("wanted") - F.col("upto") + F.col("held")).alias("left"))).alias("end"))
+        .select("source", "end.*")
+    )
+    plan = stored(
+        shares.alias("s").join(ends.alias("e"), F.col("e.source").eqNullSafe(F.col("s.source")), "left").select("s.*", "part", "left"), "plan"
     )
-    # Words that the fractional repetition still has to take when a part begins.
-    before = F.coalesce(F.sum("held").over(W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    same = F.col("p.source").eqNullSafe(F.col("s.source"))
-    wanted = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
-    plan = (
-        parts.withColumn("before", before).alias("p").join(shares.alias("s"), same)
-        .select("p.source", "part", "held", "source_size", "target", "whole", (wanted - F.col("before")).alias("left"))
+    # Rows with equal draws share what is left alike.
+    same = F.col("r.source").eqNullSafe(F.col("q.source")) & (F.col("r.part") == F.col("q.part"))
+    inside = rows.alias("r").join(plan.alias("q"), same).groupBy("r.source", "draw").agg(
+        F.first("size").alias("size"), F.count("*").alias("n"), F.first("left").alias("left")
     )
-    key = F.col("r.source").eqNullSafe(F.col("q.source")) & (F.col("r.part") == F.col("q.part"))
-    dealt = rows.alias("r").join(plan.alias("q"), key).select(
-        "doc_id", "row", "r.source", "size", "draw", "source_size", "target", "whole", "r.part", "held", "left"
+    before = F.coalesce(
+        F.sum(F.col("size") * F.col("n")).over(W.partitionBy("source").orderBy("draw").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)
     )
-    decided = (F.col("left") <= 0) | (F.col("left") >= F.col("held"))
-    sure = dealt.where(decided).withColumn("extra", F.when(F.col("left") > 0, F.col("size")).otherwise(0))
-    inside = F.coalesce(
-        F.sum("size").over(W.partitionBy("source", "part").orderBy("draw", "doc_id", "row").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)
+    edge = inside.select(
+        "source", "draw", F.greatest(F.lit(0), F.least("size", F.floor((F.col("left") - before) / F.col("n")))).alias("last")
     )
-    edge = dealt.where(~decided).withColumn("extra", F.greatest(F.lit(0), F.least("size", F.col("left") - inside)))
-    return sure.unionByName(edge).select(
-        "doc_id", "row", "size", "source_size", "target", (F.col("whole") * F.col("size") + F.col("extra")).alias("taken")
+    edge = stored(edge, "edge")
+    own = lambda field: F.col(f"d.{name}.{field}")
+    extra = F.when(own("part") < F.coalesce("q.part", F.lit(PARTS)), own("size")).otherwise(F.coalesce("last", F.lit(0)))
+    taken = F.col("whole") * own("size") + F.when(F.col("wanted") > 0, extra).otherwise(0)
+    dealt = sized.alias("d").join(plan.alias("q"), own("source").eqNullSafe(F.col("q.source"))).join(
+        edge.alias("e"), own("source").eqNullSafe(F.col("e.source")) & (own("draw") == F.col("e.draw")), "left"
     )
+    full = F.struct(own("size").alias("size"), F.col("q.source_size"), F.col("q.target"), taken.cast("long").alias("taken"))
+    return dealt.select(*[F.col(f"d.`{c}`") for c in sized.columns if c != name], full.alias(name))
+
+
+def mix_takes(
+    docs: DataFrame,
+    total: float = TOTAL,
+    epochs: float = EPOCHS,
+    seed: int = 7,
+    weights: Callable[[list[str | None]], dict[str | None, float]] = cycle_weights,
+) -> DataFrame:
+    """How many words the mix takes of every document, repetitions counted.
+
+    Sources share ``total`` times all words.  Returns ``doc_id``, ``size``,
+    ``source_size``, ``target`` (the source's) and ``taken``, at most ``epochs``, rounded
+    up, times ``size``.  One row per source (its name and size) is gathered to
+    fill the shares.  A null source is a source; null and blank texts have
+    size 0 and nothing to take.  Rows that repeat id and text are taken alike.
+    """
+    sized, name = _sized(docs.select("doc_id", "source", "text"), seed)
+    sized = stored(sized.select("doc_id", name), "sizes")
+    return _with_takes(sized, name, total, epochs, weights).select(F.col("doc_id").cast("long"), f"{name}.*")
 
 
 def mixed(docs: DataFrame, total: float = TOTAL, epochs: float = EPOCHS, seed: int = 7) -> DataFrame:
     """``docs`` as the mix has them: a row for each repetition, the last one shortened if only part of it is taken.
 
-    Documents without words have nothing to take and are left out.
+    Documents without words have nothing to take and are left out.  Texts stay
+    where they are: only sizes and the plan per source are shuffled.
     """
-    rows, row = numbered(docs)
-    takes = mix_takes(rows, total, epochs, seed, row=row).where("taken > 0").select(F.col("row").alias(row), "size", "taken")
-    takes = takes.select(
-        row, F.explode(F.expr("transform(sequence(1, ceil(taken / size)), i -> least(size, taken - (i - 1) * size))")).alias("take_"),
-        F.col("size").alias("size_"),
-    )
-    out = rows.join(takes, row)
-    # Words 1 to n with the white space between them.
-    cut = F.expr("regexp_extract(text, concat('^[ \\\\t-\\\\r]*(?:[^ \\\\t-\\\\r]++[ \\\\t-\\\\r]*+){', take_, '}'), 0)")
-    return out.withColumn("text", F.when(F.col("take_") < F.col("size_"), cut).otherwise(F.col("text"))).select(*docs.columns)
+    sized, name = _sized(docs, seed)
+    dealt = _with_takes(sized, name, total, epochs, cycle_weights).where(F.col(f"{name}.taken") > 0)
+    size, taken = F.col(f"{name}.size"), F.col(f"{name}.taken")
+    takes = F.transform(F.sequence(F.lit(1), F.ceil(taken / size).cast("int")), lambda i: F.least(size, taken - (i - 1) * size))
+    part = fresh(dealt, "take")
+    out = dealt.withColumn(part, F.explode(takes))
+    # As many words from the front, with the white space between them.
+    cut = F.regexp_extract(F.col("text"), F.concat(F.lit(r"^[ \t-\r]*(?:[^ \t-\r]++[ \t-\r]*+){"), F.col(part), F.lit("}")), 0)
+    return out.withColumn("text", F.when(F.col(part) < size, cut).otherwise(F.col("text"))).select(*[F.col(f"`{c}`") for c in docs.columns])

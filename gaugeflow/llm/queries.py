@@ -71,4 +71,4 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document the weighted source mix takes."""
-    return mixing.mix_takes(table(spark, base, "documents")).drop("row")
+    return mixing.mix_takes(table(spark, base, "documents"))

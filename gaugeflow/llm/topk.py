@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from gaugeflow.llm.frames import drawn
 from gaugeflow.llm.vectors import matrices, vector_rows
 
 SCALE = 256
@@ -119,7 +120,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     rows = vector_rows(vectors)
     wanted = vector_rows(vectors.where(is_query)).dropDuplicates(["vec_id"])
     blocks = max(1, -(-wanted.count() // QUERY_BLOCK))
-    first = rows.orderBy(F.xxhash64("vec_id")).limit(FIRST_ROWS).toPandas()
+    first = drawn(rows, FIRST_ROWS, 13, "vec_id").toPandas()
     found = None
     for block in range(blocks):
         chosen = wanted.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()

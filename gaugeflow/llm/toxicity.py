@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.frames import row_slices, stored, text_blocks
+from gaugeflow.llm.frames import drawn, row_slices, stored, text_blocks
 
 BEGINNINGS = (4, 5, 6)
 DISCOUNT = 3.0
@@ -153,10 +153,7 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, most_rows: int =
     Without rows of both classes nothing is evidence and all scores are low.
     """
     usable = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"), "text")
-    share = most_rows / max(1, usable.count())
-    if share < 1:
-        usable = usable.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    usable = stored(usable, "labelled")
+    usable = stored(drawn(usable, most_rows, 5, "doc_id"), "labelled")
     spread = F.udf(lambda w: [(e, shorter(e)) for e in expressions(w)], "array<struct<expression string, parent string>>", useArrow=True)
     words = (
         _neighbours(usable).distinct().groupBy("word")
