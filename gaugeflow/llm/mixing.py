@@ -141,6 +141,7 @@ def mixed(docs: DataFrame, total: float = TOTAL, epochs: float = EPOCHS, seed: i
     takes = F.transform(F.sequence(F.lit(1), F.ceil(taken / size).cast("int")), lambda i: F.least(size, taken - (i - 1) * size))
     part = fresh(dealt, "take")
     out = dealt.withColumn(part, F.explode(takes))
-    # As many words from the front, with the white space between them.
-    cut = F.regexp_extract(F.col("text"), F.concat(F.lit(r"^[ \t-\r]*(?:[^ \t-\r]++[ \t-\r]*+){"), F.col(part), F.lit("}")), 0)
+    # As many words from the front, each with the white space before it.
+    pieces = F.split("text", r"(?<=[^ \t-\r])(?=[ \t-\r])")
+    cut = F.array_join(F.slice(pieces, F.lit(1), F.col(part).cast("int")), "")
     return out.withColumn("text", F.when(F.col(part) < size, cut).otherwise(F.col("text"))).select(*[F.col(f"`{c}`") for c in docs.columns])

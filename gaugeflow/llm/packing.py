@@ -64,9 +64,9 @@ class WordEncoder:
         tokens, split = self.tokenizer.model.tokenize, self.tokenizer
         if word.isascii():
             if word.isalpha():
-                return [t.id for t in tokens(word)]
+                return [t.id for t in tokens(word.lower())]
             if word[-1] in ".," and word[:-1].isalpha():
-                return [t.id for part in (word[:-1], word[-1]) for t in tokens(part)]
+                return [t.id for part in (word[:-1].lower(), word[-1]) for t in tokens(part)]
         elif word.isalpha() and word.islower() and is_normalized("NFC", word):
             return [t.id for t in tokens(word.translate(self.letters))]
         if "<|" in word:  # may hold special tokens
