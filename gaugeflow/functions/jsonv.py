@@ -19,8 +19,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a variant; null for null or malformed text."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text to a variant; null for null or malformed text, or if anything but white space follows the value.
+
+    The parser ignores what comes after a complete value.  The text is therefore
+    parsed as the first element of an array whose second is the text's own
+    hash: text after the value, even with brackets of its own, displaces the hash.
+    """
+    text = _col(text)
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def path(*keys: str) -> str:
@@ -65,7 +73,7 @@ def is_number_or_null(v: Column) -> Column:
 
 
 # A string that is entirely a decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def lenient_text(v: Column) -> Column:

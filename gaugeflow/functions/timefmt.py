@@ -70,7 +70,7 @@ def timestamp_literal(value: str) -> Column:
 
 # Strict ISO-8601 instant with a required offset and no fraction, the form
 # station documents use for a reading's dateTime.
-STRICT_OFFSET_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})$"
+STRICT_OFFSET_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def parse_strict_offset_instant(text: Column | str) -> Column:
@@ -89,7 +89,7 @@ def parse_strict_offset_instant(text: Column | str) -> Column:
 # Relaxed reading timestamp as written by the flat topic's producers: date,
 # ``T`` or a space, time, an optional fraction of up to six digits and an
 # optional ``Z`` or ``+HH:MM`` offset; no offset means UTC.
-RELAXED_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+RELAXED_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_relaxed_instant(text: Column | str) -> Column:
@@ -103,7 +103,7 @@ def parse_relaxed_instant(text: Column | str) -> Column:
 
 # Send time of a labelled generator message: date, a space, time and an
 # optional fraction of one to six digits, in UTC.
-PLAIN_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+PLAIN_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_plain_utc(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timefmt import epoch_millis_to_second, epoch_millis_to_timestamp
-from gaugeflow.operators.snapshot import VERSION_KEY
+from gaugeflow.operators.snapshot import VERSION_KEY, committed
 from gaugeflow.schemas import READING_COLUMNS
 
 
@@ -33,8 +33,7 @@ def table_monitor(readings: DataFrame, commits: DataFrame) -> DataFrame:
         F.max_by("commit_ms", "version").alias("commit_ms"),
     )
     visible = (
-        rows_per_version(readings)
-        .join(commits.select(*VERSION_KEY), VERSION_KEY, "left_semi")
+        committed(rows_per_version(readings), commits)
         .groupBy("table_name")
         .agg(F.sum("rows").alias("num_rows"))
     )

@@ -78,5 +78,6 @@ def encode_test_message(random_value, sent_at, status) -> "F.Column":
             F.struct(random_value.alias("random_value")).alias("test_data"),
             plain_text(sent_at).alias("timestamp"),
             status.alias("value_status"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )

@@ -65,7 +65,7 @@ def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
 
 
 # A timestamp a flat message must carry: date, T, time, optional fraction, Z or a +HH:MM offset.
-STRICT_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+STRICT_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def flat_message_violations(messages: DataFrame) -> DataFrame:

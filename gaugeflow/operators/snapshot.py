@@ -20,11 +20,21 @@ from pyspark.sql import functions as F
 from gaugeflow.schemas import LANDED_COLUMNS
 
 VERSION_KEY = ["table_name", "version"]
+#: Operation of a commit that compacts its table.
+OPTIMIZE = "OPTIMIZE"
 
 
 def committed(readings: DataFrame, commits: DataFrame) -> DataFrame:
-    """Landed rows whose ``(table_name, version)`` has a commit record, unchanged."""
-    return readings.join(commits.select(*VERSION_KEY), VERSION_KEY, "left_semi")
+    """Landed rows whose ``(table_name, version)`` is committed and not replaced by a later compaction.
+
+    A compaction is a commit with operation ``OPTIMIZE`` that holds all rows
+    its table had before; the versions below it are then no longer read.
+    """
+    live = commits.select(*VERSION_KEY)
+    if "operation" in commits.columns:
+        cut = commits.where(F.col("operation") == OPTIMIZE).groupBy("table_name").agg(F.max("version").alias("_cut"))
+        live = live.join(cut, "table_name", "left").where("_cut is null or version >= _cut").drop("_cut")
+    return readings.join(live, VERSION_KEY, "left_semi")
 
 
 def require_commit(commits: DataFrame, table: str, version: int) -> None:

@@ -93,4 +93,4 @@ def station_poll_publish(spark: SparkSession, base: str, timeout: float = 10.0)
     cfg = IngestConfig.under(new_work_dir(spark, "station_poll_publish"))
     registry = tables.stations(spark, base)
     tasks = max(1, spark.sparkContext.defaultParallelism)
-    return poll_and_publish(spark, registry, cfg, tasks, timeout)
+    return poll_and_publish(spark, registry, cfg, tasks, timeout).drop("body")

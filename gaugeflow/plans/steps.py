@@ -49,7 +49,7 @@ def _drain_to_files(stream: DataFrame, work: str, name: str) -> str:
         .trigger(availableNow=True)
         .start()
     )
-    await_all(stream.sparkSession, [query], 1800)
+    await_all(stream.sparkSession, [query])
     return out
 
 
@@ -114,7 +114,7 @@ def topic_publish_rows(spark: SparkSession, base: str, created_at: str = DEFAULT
         messages.encode_reading().alias("value"),
     )
     query = publish_stream(flat, cfg, cfg.flat_topic, "topic_publish_rows", f"{work}/checkpoint")
-    await_all(spark, [query.trigger(availableNow=True).start()], 1800)
+    await_all(spark, [query.trigger(availableNow=True).start()])
     return read_topic(spark, cfg, cfg.flat_topic).select("topic_partition", "topic_offset", "value")
 
 
@@ -204,7 +204,7 @@ def table_append(spark: SparkSession, base: str, console_rows: int = 0) -> DataF
     """Stream the flat topic into a new versioned table and read its committed rows back."""
     use_utc(spark)
     cfg = IngestConfig.under(new_work_dir(spark, "table_append"))
-    await_all(spark, [table_job(spark, cfg, source_path=f"{base}/flat_messages.parquet", console_rows=console_rows)], 1800)
+    await_all(spark, [table_job(spark, cfg, source_path=f"{base}/flat_messages.parquet", console_rows=console_rows)])
     return VersionedTable(spark, cfg.table_path, cfg.table_name).snapshot().select(*READING_COLUMNS)
 
 

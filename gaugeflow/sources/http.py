@@ -92,11 +92,11 @@ def poll_and_publish(
     """Poll every station once, publish each JSON body to the raw topic and return the attempts.
 
     The attempts are computed once (persisted) so that the publish and the
-    returned log describe the same requests.
+    returned log describe the same requests; the caller releases them.
     """
     attempts = poll_once(stations, tasks, timeout).persist()
     publish(attempts.where(F.col("body").isNotNull()).select(F.col("body").alias("value")), cfg, cfg.raw_topic, batch_id)
-    return attempts.drop("body")
+    return attempts
 
 
 def poll_stream(
@@ -121,7 +121,7 @@ def poll_stream(
         registry = spark.read.parquet(stations_path)
         attempts = poll_and_publish(spark, registry, cfg, tasks, timeout, batch_id)
         if attempts_path:
-            attempts.write.mode("overwrite").parquet(f"{attempts_path}/batch={batch_id}")
+            attempts.drop("body").write.mode("overwrite").parquet(f"{attempts_path}/batch={batch_id}")
         attempts.unpersist()
 
     return (

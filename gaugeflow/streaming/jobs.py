@@ -163,7 +163,7 @@ def drain_ingest(
     cfg: IngestConfig,
     created_at: Callable[[], Column] = F.current_timestamp,
     raw_source: str | None = None,
-    timeout_seconds: float = 1800,
+    timeout_seconds: float | None = None,
 ) -> VersionedTable:
     """Process everything retained: the parse job to the end of the raw topic, then the table job."""
     await_all(spark, parse_job(spark, cfg, created_at=created_at, source_path=raw_source), timeout_seconds)

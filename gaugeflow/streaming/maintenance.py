@@ -17,27 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeflow.functions.timefmt import utc_day
-from gaugeflow.operators.snapshot import committed
+from gaugeflow.operators.snapshot import OPTIMIZE, committed
 from gaugeflow.schemas import COMMIT_LOG_SCHEMA, LANDED_SCHEMA, READING_COLUMNS, READING_SCHEMA
 
-OPTIMIZE = "OPTIMIZE"
-
 
 def visible(readings: DataFrame, commits: DataFrame, as_of: int | None = None) -> DataFrame:
     """Rows a reader sees, honouring compactions: committed, and not superseded by a later OPTIMIZE.
 
-    ``as_of`` reads the table as of that version (time travel); compaction
-    records are per table and few, so they join as a small side.
+    ``as_of`` reads the table as of that version (time travel).
     """
     log = commits if as_of is None else commits.where(F.col("version") <= as_of)
     rows = readings if as_of is None else readings.where(F.col("version") <= as_of)
-    base = committed(rows, log)
-    cut = log.where(F.col("operation") == OPTIMIZE).groupBy("table_name").agg(F.max("version").alias("_cut"))
-    return (
-        base.join(cut, "table_name", "left")
-        .where(F.col("_cut").isNull() | (F.col("version") >= F.col("_cut")))
-        .drop("_cut")
-    )
+    return committed(rows, log)
 
 
 def compact(readings: DataFrame, commits: DataFrame, out_path: str) -> DataFrame:

@@ -103,7 +103,7 @@ def dedup_sink(spark: SparkSession, path: str, commits: DataFrame):
     return table, merge_sink(spark, table, commits, merge.dedup_insert, merge.dedup_state)
 
 
-def run_merge(stream: DataFrame, each, checkpoint: str, name: str, timeout_seconds: float = 1800) -> None:
+def run_merge(stream: DataFrame, each, checkpoint: str, name: str, timeout_seconds: float | None = None) -> None:
     """Drain committed readings through a merge sink."""
     query = (
         stream.writeStream.queryName(name)

@@ -57,7 +57,7 @@ def committed_stream(spark: SparkSession, readings_path: str, commits: DataFrame
 
 
 def run_update_query(
-    stream: DataFrame, sink: KeyedUpdateSink, checkpoint: str, name: str, timeout_seconds: float = 1800
+    stream: DataFrame, sink: KeyedUpdateSink, checkpoint: str, name: str, timeout_seconds: float | None = None
 ) -> None:
     """Drain a streaming aggregate into ``sink`` (everything available now), then stop."""
     query = (
