@@ -53,6 +53,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Each access to these makes a new object, which costs as much as a short word.
+        self.tokens = self.tokenizer.model.tokenize
+        self.normal, self.parts = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.letters = ByteLetters()
         self._forget()
 
@@ -60,8 +63,11 @@ class WordEncoder:
         self.known: dict[bytes, int] = {}
         self.ids, self.ends = np.empty(1 << 20, np.uint32), np.zeros(1, np.int64)
 
-    def _word(self, word: str) -> list[int]:
-        tokens, split = self.tokenizer.model.tokenize, self.tokenizer
+    def _word(self, raw: bytes) -> list[int]:
+        tokens = self.tokens
+        if raw[-1] in b".," and (at := self.known.get(raw[:-1])) is not None and raw[:-1].isalpha():
+            return [*self.ids[self.ends[at] : self.ends[at + 1]].tolist(), *(t.id for t in tokens(chr(raw[-1])))]
+        word = raw.decode("utf-8", "replace")
         if word.isascii():
             if word.isalpha():
                 return [t.id for t in tokens(word.lower())]
@@ -70,12 +76,11 @@ class WordEncoder:
         elif word.isalpha() and word.islower() and is_normalized("NFC", word):
             return [t.id for t in tokens(word.translate(self.letters))]
         if "<|" in word:  # may hold special tokens
-            return split.encode(word, add_special_tokens=False).ids
-        parts = split.pre_tokenizer.pre_tokenize_str(split.normalizer.normalize_str(word))
-        return [t.id for part, _ in parts for t in tokens(part)]
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [t.id for part, _ in self.parts(self.normal(word)) for t in tokens(part)]
 
     def _learn(self, words: set[bytes]) -> None:
-        found = [self._word(w.decode("utf-8", "replace")) for w in words]
+        found = [self._word(w) for w in words]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         used, more = int(self.ends[-1]), int(lengths.sum())
         if used + more > len(self.ids):
@@ -88,7 +93,7 @@ class WordEncoder:
         """One array of ids per text."""
         # Special tokens are written in lower case, so only texts without them may be folded.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        words = [w for ws in split for w in ws]
+        words = list(chain.from_iterable(split))
         at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         if (missing := np.flatnonzero(at < 0)).size:
             if len(self.known) > MOST_WORDS:
