@@ -1,8 +1,9 @@
 """Polling station endpoints from executors and publishing their bodies.
 
 A poll cycle spreads the station registry over tasks and fetches each
-station's endpoint with one HTTP opener per task, inside ``mapInPandas``.
-The number of tasks caps the number of concurrent requests.  Every attempt
+station's endpoint inside ``mapInPandas``, with a bounded pool of threads per
+task, so that slow stations do not hold up the others.  Any function from URL
+and timeout to status, error and body can take the place of the HTTP request.  Every attempt
 gives a row with its status, error and latency; each body that is JSON
 (documents and JSON error bodies alike) is published unchanged as one unkeyed
 message on the raw topic.  A body that is not JSON is recorded but not
@@ -17,6 +18,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ from pyspark.sql import types as T
 from gaugeflow.config import IngestConfig
 from gaugeflow.sources.topics import publish
 
+#: From a URL and a timeout in seconds to an HTTP status, an error text and a body.
+Fetch = Callable[[str, float], tuple[int | None, str | None, bytes]]
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("station_reference", T.StringType()),
@@ -40,10 +45,10 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
-def fetch_url(opener: urllib.request.OpenerDirector, url: str, timeout: float) -> tuple[int | None, str | None, bytes]:
+def fetch_url(url: str, timeout: float) -> tuple[int | None, str | None, bytes]:
     """GET ``url``: (status, error, body).  No response gives a null status and the error text."""
     try:
-        with opener.open(url, timeout=timeout) as response:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
             body = response.read()
             # A file endpoint (recorded documents) has no HTTP status; reading it is a success.
             return response.status or (200 if url.startswith("file:") else None), None, body
@@ -61,40 +66,47 @@ def _is_json(body: bytes) -> bool:
         return False
 
 
-def fetcher(timeout: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The per-partition fetch function for ``mapInPandas``: one opener per task."""
+def fetcher(timeout: float, fetch: Fetch = fetch_url, threads: int = 16) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The per-partition function for ``mapInPandas``: up to ``threads`` requests at a time."""
+
+    def attempt(station: str, url: str) -> tuple:
+        started = dt.datetime.now(dt.timezone.utc)
+        clock = time.monotonic()
+        status, error, body = fetch(url, timeout)
+        elapsed = int((time.monotonic() - clock) * 1000)
+        text = body.decode("utf-8", errors="replace") if body and _is_json(body) else None
+        return station, url, started, status, error, elapsed, len(body), text
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        opener = urllib.request.build_opener()
-        for batch in batches:
-            rows = []
-            for station, url in zip(batch["station_reference"], batch["endpoint_url"]):
-                started = dt.datetime.now(dt.timezone.utc)
-                clock = time.monotonic()
-                status, error, body = fetch_url(opener, url, timeout)
-                elapsed = int((time.monotonic() - clock) * 1000)
-                text = body.decode("utf-8", errors="replace") if body and _is_json(body) else None
-                rows.append((station, url, started, status, error, elapsed, len(body), text))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                rows = list(pool.map(attempt, batch["station_reference"], batch["endpoint_url"]))
+                yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
 
-    return fetch
+    return run
 
 
-def poll_once(stations: DataFrame, tasks: int, timeout: float = 10.0) -> DataFrame:
+def poll_once(stations: DataFrame, tasks: int, timeout: float = 10.0, fetch: Fetch = fetch_url) -> DataFrame:
     """One poll of every station with an endpoint, spread round-robin over ``tasks`` tasks."""
     targets = stations.where(F.col("endpoint_url").isNotNull()).select("station_reference", "endpoint_url")
-    return targets.repartition(tasks).mapInPandas(fetcher(timeout), FETCH_SCHEMA)
+    return targets.repartition(tasks).mapInPandas(fetcher(timeout, fetch), FETCH_SCHEMA)
 
 
 def poll_and_publish(
-    spark: SparkSession, stations: DataFrame, cfg: IngestConfig, tasks: int, timeout: float = 10.0, batch_id: int = 0
+    spark: SparkSession,
+    stations: DataFrame,
+    cfg: IngestConfig,
+    tasks: int,
+    timeout: float = 10.0,
+    batch_id: int = 0,
+    fetch: Fetch = fetch_url,
 ) -> DataFrame:
     """Poll every station once, publish each JSON body to the raw topic and return the attempts.
 
     The attempts are computed once (persisted) so that the publish and the
     returned log describe the same requests; the caller releases them.
     """
-    attempts = poll_once(stations, tasks, timeout).persist()
+    attempts = poll_once(stations, tasks, timeout, fetch).persist()
     publish(attempts.where(F.col("body").isNotNull()).select(F.col("body").alias("value")), cfg, cfg.raw_topic, batch_id)
     return attempts
 
@@ -107,6 +119,7 @@ def poll_stream(
     timeout: float = 10.0,
     attempts_path: str | None = None,
     interval_seconds: int | None = None,
+    fetch: Fetch = fetch_url,
 ):
     """Poll every registered station on each trigger, every ``cfg.poll_seconds`` seconds.
 
@@ -119,7 +132,7 @@ def poll_stream(
 
     def each(_: DataFrame, batch_id: int) -> None:
         registry = spark.read.parquet(stations_path)
-        attempts = poll_and_publish(spark, registry, cfg, tasks, timeout, batch_id)
+        attempts = poll_and_publish(spark, registry, cfg, tasks, timeout, batch_id, fetch)
         if attempts_path:
             attempts.drop("body").write.mode("overwrite").parquet(f"{attempts_path}/batch={batch_id}")
         attempts.unpersist()

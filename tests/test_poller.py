@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -31,3 +32,21 @@ def test_poll_cycle_publishes_json_bodies(spark, tmp_path):
     published = read_topic(spark, cfg, cfg.raw_topic)
     assert [r.value for r in published.collect()] == [good.read_text()]
     assert published.where(F.col("msg_key").isNotNull()).count() == 0
+
+
+def test_slow_stations_are_polled_side_by_side(spark, tmp_path):
+    """Any fetch function can be given; 32 answers of half a second each do not take 16 seconds."""
+
+    def slow(url, timeout):
+        # Made-up answers instead of live endpoints.
+        time.sleep(0.5)
+        return 200, None, json.dumps({"url": url}).encode()
+
+    registry = spark.range(32).selectExpr("concat('ST', id) station_reference", "concat('made-up:', id) endpoint_url")
+    cfg = IngestConfig.under(str(tmp_path / "work"))
+    poll_and_publish(spark, registry.limit(1), cfg, tasks=1, fetch=slow).unpersist()
+    started = time.monotonic()
+    attempts = poll_and_publish(spark, registry, cfg, tasks=2, batch_id=1, fetch=slow)
+    assert time.monotonic() - started < 10
+    assert attempts.where("http_status = 200").count() == 32
+    assert read_topic(spark, cfg, cfg.raw_topic).count() == 33
