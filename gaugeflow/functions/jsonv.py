@@ -93,11 +93,11 @@ def lenient_double(v: Column) -> Column:
     )
 
 
-def coerce_text(v: Column) -> Column:
+def coerce_text(v: Column, written: Column) -> Column:
     """Text the way a tree-model ``asText`` reads any JSON value.
 
     Strings as is, JSON null as the text ``null``, numbers and booleans as
-    their JSON text, arrays and objects as the empty string; a missing key
+    they are ``written`` (``2.0`` stays ``2.0``; a parsed number no longer tells), arrays and objects as the empty string; a missing key
     stays SQL NULL.
     """
     t = json_type(v)
@@ -106,7 +106,7 @@ def coerce_text(v: Column) -> Column:
         .when(t == "string", F.try_variant_get(v, "$", "string"))
         .when(t == "null", F.lit("null"))
         .when(t.isin("array", "object"), F.lit(""))
-        .otherwise(F.to_json(v))
+        .otherwise(written)
     )
 
 

@@ -20,7 +20,12 @@ TOPIC_KEY = ["topic_partition", "topic_offset"]
 
 def json_members(messages: DataFrame) -> DataFrame:
     """Each message's top-level members as a map ``_m`` (null when it is not a JSON object), parsed once."""
-    return messages.select(*TOPIC_KEY, J.as_map(J.parse(F.col("value"))).alias("_m"))
+    return messages.select(*TOPIC_KEY, J.as_map(J.parse(F.col("value"))).alias("_m"), F.col("value").alias("_json"))
+
+
+def written_fields() -> Column:
+    """The reading keys of the message text ``_json`` as they are written there."""
+    return F.from_json("_json", ", ".join(f"{name} string" for name in READING_COLUMNS))
 
 
 def json_objects(messages: DataFrame) -> DataFrame:
@@ -55,11 +60,11 @@ def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
     null becomes the text ``null``, arrays and objects the empty string) and
     ``f7`` the way ``asDouble`` does (non-numbers become 0.0).
     """
-    parsed = json_objects(messages)
+    parsed = json_objects(messages).withColumn("_text", written_fields())
     cols = []
     for i, name in enumerate(READING_COLUMNS):
         field = F.col("_m")[name]
-        coerced = J.coerce_double(field) if name == "value" else J.coerce_text(field)
+        coerced = J.coerce_double(field) if name == "value" else J.coerce_text(field, F.col("_text")[name])
         cols.append(coerced.alias(f"f{i}"))
     return parsed.select(*TOPIC_KEY, *cols)
 

@@ -26,8 +26,8 @@ from gaugeflow.session import new_work_dir, use_utc
 from gaugeflow.sources import tables
 from gaugeflow.sources.http import FETCH_SCHEMA, poll_once, poll_stream as start_poll_stream
 from gaugeflow.sources.topics import publish, publish_stream, read_topic, read_topic_stream
+from gaugeflow.streaming.feed import drained_feed
 from gaugeflow.streaming.jobs import await_all, table_job
-from gaugeflow.streaming.summaries import committed_stream
 from gaugeflow.streaming.tables import VersionedTable
 
 DEFAULT_STAMP = "2024-06-02T00:00:00Z"
@@ -163,10 +163,10 @@ def measures_explode(spark: SparkSession, base: str) -> DataFrame:
 
 def coerce_text(spark: SparkSession, base: str) -> DataFrame:
     """Every key of every flat message as text, read the way a tree model's ``asText`` reads it."""
-    members = messages.json_objects(tables.spread(_read(spark, base, "flat_messages")))
+    members = messages.json_objects(tables.spread(_read(spark, base, "flat_messages"))).withColumn("_text", messages.written_fields())
     m = F.col("_m")
     entries = F.array(
-        *[F.struct(F.lit(k).alias("field"), J.json_type(m[k]).alias("json_type"), J.coerce_text(m[k]).alias("text"))
+        *[F.struct(F.lit(k).alias("field"), J.json_type(m[k]).alias("json_type"), J.coerce_text(m[k], F.col("_text")[k]).alias("text"))
           for k in READING_COLUMNS]
     )
     return members.select("topic_partition", "topic_offset", F.explode(entries).alias("_e")).select(
@@ -217,7 +217,7 @@ def stream_keep_late_rows(spark: SparkSession, base: str) -> DataFrame:
     """Stream committed readings with no watermark: late, out-of-order and repeated rows all reach the sink."""
     use_utc(spark)
     work = new_work_dir(spark, "stream_keep_late_rows")
-    stream = committed_stream(spark, f"{base}/landed_readings.parquet", tables.commit_log(spark, base))
+    stream = drained_feed(spark, lambda: tables.landed_readings(spark, base), f"{base}/commit_log.parquet", work)
     return spark.read.parquet(_drain_to_files(stream, work, "stream_keep_late_rows"))
 
 

@@ -54,19 +54,10 @@ def test_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer input partitions than cores.
+    """``df`` dealt out to as many tasks as the session setting ``gaugeflow.scan.tasks`` names, if it is set.
 
-    CPU-heavy per-row work (JSON validation, path walking) on a table stored
-    as a few large files would otherwise run in a few tasks.  A large table
-    already splits into many more partitions than cores, so this is then a
-    no-op and adds no shuffle.
+    Useful where a small table lies in one file and each row costs much work.
+    Without the setting a scan stays as Spark splits it and nothing is shuffled.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext cannot inspect the scan; leave it as it is.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
+    tasks = df.sparkSession.conf.get("gaugeflow.scan.tasks", None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -14,6 +14,7 @@ repeats data.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from gaugeflow.functions import jsonv as J
 from gaugeflow.operators.documents import flatten_documents, raw_document_violations
 from gaugeflow.operators.messages import decode_flat_messages, encode_reading
 from gaugeflow.schemas import READING_COLUMNS
+from gaugeflow.sources.tables import spread
 from gaugeflow.sources.topics import publish_stream, read_topic_stream
 from gaugeflow.streaming.tables import VersionedTable, checkpoint_stream_id, claim_checkpoint
 
@@ -56,10 +58,7 @@ def parse_job(
     ``source_path`` reads retained raw topic records from a folder or file
     instead of the configured topic.
     """
-    stream = read_topic_stream(spark, cfg, cfg.raw_topic, path=source_path)
-    if not cfg.brokers or source_path:
-        # A file source gives one task per file; validation is CPU-bound.
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    stream = spread(read_topic_stream(spark, cfg, cfg.raw_topic, path=source_path))
     flat = flatten_documents(stream, created_at()).select(
         F.col("source_partition").alias("topic_partition"),
         (F.col("source_offset") * F.lit(MEASURES_PER_OFFSET) + F.col("measure_index")).alias("topic_offset"),
@@ -165,7 +164,32 @@ def drain_ingest(
     raw_source: str | None = None,
     timeout_seconds: float | None = None,
 ) -> VersionedTable:
-    """Process everything retained: the parse job to the end of the raw topic, then the table job."""
-    await_all(spark, parse_job(spark, cfg, created_at=created_at, source_path=raw_source), timeout_seconds)
-    await_all(spark, [table_job(spark, cfg)], timeout_seconds)
+    """Process everything retained with both jobs running at once; if either fails, both stop.
+
+    The table job commits flat messages while the parse job still publishes
+    them, and ends once it has landed all that the finished parse job left.
+    """
+    if not cfg.brokers:
+        # The table job may look for its topic before anything is published.
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(cfg.topic_path(cfg.flat_topic))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    ends = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+    started: list[StreamingQuery] = []
+    try:
+        started.append(table_job(spark, cfg, interval_seconds=1))
+        started += parse_job(spark, cfg, created_at=created_at, source_path=raw_source)
+        table, *parsing = started
+        while any(q.isActive for q in parsing):
+            if table.awaitTermination(0.2):
+                raise RuntimeError("the table job ended before the parse job")
+            if failed := next((q.exception() for q in parsing if q.exception()), None):
+                raise failed
+            if ends is not None and time.monotonic() > ends:
+                raise TimeoutError(f"the parse job did not finish within {timeout_seconds} s")
+        await_all(spark, parsing)
+        table.processAllAvailable()
+    finally:
+        for q in started:
+            if q.isActive:
+                q.stop()
     return VersionedTable(spark, cfg.table_path, cfg.table_name)

@@ -10,6 +10,7 @@ from gaugeflow.operators import series as series_ops
 from gaugeflow.plans import history, ingest, readings, streams, topics
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.streaming import summaries as S
+from gaugeflow.streaming.feed import drained_feed
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -42,6 +43,19 @@ def test_two_stage_ingest_lands_parse_rows(spark, request, which):
     _same(landed, topics.raw_to_flat(spark, base).select(*READING_COLUMNS))
 
 
+def test_ingest_stops_both_jobs_if_one_fails(spark, small_dir, tmp_path, monkeypatch):
+    from gaugeflow.config import IngestConfig
+    from gaugeflow.streaming import jobs
+
+    def broken(batch):
+        raise ValueError("made-up failure")
+
+    monkeypatch.setattr(jobs, "decode_flat_messages", broken)
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.drain_ingest(spark, IngestConfig.under(str(tmp_path)), raw_source=f"{small_dir}/raw_messages.parquet")
+    assert not spark.streams.active
+
+
 def test_replay_rebuild_equals_two_stage(spark, small_dir):
     _same(ingest.replay_rebuild_table(spark, small_dir), topics.raw_to_flat(spark, small_dir).select(*READING_COLUMNS))
 
@@ -157,18 +171,23 @@ def test_summary_resumes_from_checkpoint(spark, sf_dir, tmp_path):
 
     landed = tbl.landed_readings(spark, sf_dir)
     commits = tbl.commit_log(spark, sf_dir)
-    folder = str(tmp_path / "landed")
+    folder, log = str(tmp_path / "landed"), str(tmp_path / "log")
     middle = landed.agg(F.percentile_approx("version", 0.5)).first()[0]
-    landed.where(F.col("version") <= middle).write.mode("append").parquet(folder)
+    # All rows lie there from the start; half of them are committed only after the first run.
+    landed.write.parquet(folder)
+    commits.where(F.col("version") <= middle).write.mode("append").parquet(log)
     sink = S.KeyedUpdateSink(str(tmp_path / "sink"), ["station_reference", "window_start"])
     checkpoint = str(tmp_path / "checkpoint")
 
     def run():
-        stream = S.hourly_counts(S.committed_stream(spark, folder, commits))
-        S.run_update_query(stream, sink, checkpoint, "hourly_counts_resume")
+        rows = drained_feed(spark, lambda: spark.read.parquet(folder), log, str(tmp_path / "feed"))
+        S.run_update_query(S.hourly_counts(rows), sink, checkpoint, "hourly_counts_resume")
 
     run()
-    landed.where(F.col("version") > middle).write.mode("append").parquet(folder)
+    # A repeated record and a compaction add nothing.
+    again = commits.where(F.col("version") <= middle).limit(1)
+    squeezed = commits.limit(1).withColumn("version", F.lit(10**9).cast("long")).withColumn("operation", F.lit("OPTIMIZE"))
+    commits.where(F.col("version") > middle).unionByName(again).unionByName(squeezed).write.mode("append").parquet(log)
     run()
     assert_same_rows(sink.read(spark), sf_dir, S.HOURLY_COUNTS_SQL)
 
@@ -217,19 +236,19 @@ def test_merge_sinks_over_two_micro_batches(spark, sf_dir, tmp_path):
 
     landed = tbl.landed_readings(spark, sf_dir)
     commits = tbl.commit_log(spark, sf_dir)
-    folder = str(tmp_path / "landed")
+    log = str(tmp_path / "log")
     middle = landed.agg(F.percentile_approx("version", 0.5)).first()[0]
-    landed.where(F.col("version") <= middle).write.mode("append").parquet(folder)
+    commits.where(F.col("version") <= middle).write.mode("append").parquet(log)
     latest, latest_each = merges.latest_sink(spark, str(tmp_path / "latest"), commits)
     dedup, dedup_each = merges.dedup_sink(spark, str(tmp_path / "dedup"), commits)
 
     def run():
-        stream = S.committed_stream(spark, folder, commits)
+        stream = drained_feed(spark, lambda: landed, log, str(tmp_path / "feed"))
         merges.run_merge(stream, latest_each, str(tmp_path / "ck-latest"), "latest_merge")
-        merges.run_merge(S.committed_stream(spark, folder, commits), dedup_each, str(tmp_path / "ck-dedup"), "dedup_merge")
+        merges.run_merge(stream, dedup_each, str(tmp_path / "ck-dedup"), "dedup_merge")
 
     run()
-    landed.where(F.col("version") > middle).write.mode("append").parquet(folder)
+    commits.where(F.col("version") > middle).write.mode("append").parquet(log)
     run()
     _same(latest.current().drop("commit_ms"), M.latest_state(landed, commits))
     _same(dedup.current(), M.dedup_state(landed, commits))
