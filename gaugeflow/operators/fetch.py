@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timefmt import utc_day
+from gaugeflow.operators.documents import checked_documents
 from gaugeflow.operators.sequences import sequence_scan
 
 
@@ -59,6 +60,34 @@ def fetch_latency_daily(fetches: DataFrame) -> DataFrame:
     return out.select("day", F.col("fetches").cast("long"), "p50_ms", "p95_ms", "p99_ms", F.col("_max").alias("max_ms"))
 
 
+def station_ingest_funnel(fetches: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per station and UTC day, how far polls get: made, answered, published, valid, and the readings they yield.
+
+    Each message is checked once; copies of a message count once, and only
+    through the polls that refer to it.
+    """
+    checked = checked_documents(messages).select(
+        F.col("topic_partition").alias("raw_partition"),
+        F.col("topic_offset").alias("raw_offset"),
+        F.when(F.col("reason").isNull(), F.coalesce(F.greatest(F.size("measures"), F.lit(0)), F.lit(0))).alias("_measures"),
+    )
+    found = checked.groupBy("raw_partition", "raw_offset").agg(F.max("_measures").alias("_measures"), F.lit(True).alias("_found"))
+    answered = F.col("http_status").isNotNull()
+    published = answered & F.col("_found").isNotNull()
+    valid = published & F.col("_measures").isNotNull()
+    return (
+        fetches.join(found, ["raw_partition", "raw_offset"], "left")
+        .groupBy("station_reference", utc_day("requested_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("polls"),
+            F.count_if(answered).alias("answered"),
+            F.count_if(published).alias("published"),
+            F.count_if(valid).alias("valid"),
+            F.coalesce(F.sum(F.when(valid, F.col("_measures"))), F.lit(0)).cast("long").alias("readings"),
+        )
+    )
+
+
 def fetch_publish_reconcile(fetches: DataFrame, messages: DataFrame) -> DataFrame:
     """Findings between polls and the raw topic.
 

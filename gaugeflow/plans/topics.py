@@ -102,6 +102,11 @@ def fetch_publish_reconcile(spark, base):
     return fetch.fetch_publish_reconcile(_read(spark, base, "fetch_results"), _read(spark, base, "raw_messages"))
 
 
+def station_ingest_funnel(spark, base):
+    """Per station and day, where polls are lost on their way to readings."""
+    return fetch.station_ingest_funnel(_read(spark, base, "fetch_results"), _messages(spark, base, "raw_messages"))
+
+
 def poll_period_drift(spark, base):
     """Per station, actual poll intervals against the registry's requested period."""
     return fetch.poll_period_drift(_read(spark, base, "fetch_results"), _read(spark, base, "gauge_stations"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.plans import history, steps, topics
@@ -83,3 +86,26 @@ def test_topic_scan_latest_decodes_the_tail(spark, sf_dir):
     from gaugeflow.operators.messages import decode_flat_messages
 
     _same(decoded, decode_flat_messages(tail))
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_ingest_funnel_counts_each_poll(spark, request, which):
+    """Counted again poll by poll from the parse job's own results."""
+    base = request.getfixturevalue(which)
+    sizes = Counter()
+    for r in topics.raw_to_flat(spark, base).select("source_partition", "source_offset", "measure_index").distinct().collect():
+        sizes[r.source_partition, r.source_offset] += 1
+    bad = {(r.topic_partition, r.topic_offset) for r in topics.raw_document_violations(spark, base).collect()}
+    there = {tuple(r) for r in spark.read.parquet(f"{base}/raw_messages.parquet").select("topic_partition", "topic_offset").collect()}
+    want = {}
+    for p in spark.read.parquet(f"{base}/fetch_results.parquet").collect():
+        counts = want.setdefault((p.station_reference, p.requested_at.date()), [0] * 5)
+        key = (p.raw_partition, p.raw_offset)
+        answered = p.http_status is not None
+        published = answered and key in there
+        valid = published and key not in bad
+        for i, n in enumerate((1, answered, published, valid, sizes[key] if valid else 0)):
+            counts[i] += n
+    got = topics.station_ingest_funnel(spark, base).collect()
+    assert {(r.station_reference, r.day): [r.polls, r.answered, r.published, r.valid, r.readings] for r in got} == want
+    assert len(got) == len(want)
