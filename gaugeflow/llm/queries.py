@@ -7,13 +7,16 @@ Models learn from documents whose id's CRC-32, modulo 5, is not 0; the others ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import embeddings, language, line_runs, mixing, packing, passages, pii, simhash, topk, toxicity
 from gaugeflow.llm.frames import table
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+def held_out() -> Column:
+    """Whether a document is kept from the models' training rows."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
@@ -24,9 +27,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document."""
     docs = table(spark, base, "documents")
-    model = language.train_language_model(docs.where(~HELD_OUT))
+    model = language.train_language_model(docs.where(~held_out()))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "trusted")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "trusted")
 
 
 def repeated_line_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -58,9 +61,9 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document."""
     docs = table(spark, base, "documents").select("doc_id", "text")
-    labels = table(spark, base, "labels").select("doc_id", "toxic").where(~HELD_OUT)
+    labels = table(spark, base, "labels").select("doc_id", "toxic").where(~held_out())
     model = toxicity.train_toxicity_model(docs, docs.join(labels, "doc_id"))
-    return toxicity.score_toxicity(docs, model).withColumn("held_out", HELD_OUT)
+    return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out())
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
