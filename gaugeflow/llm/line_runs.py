@@ -26,14 +26,18 @@ LEAST_WORDS = 8
 
 
 def _classes(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` that share ``keys`` with another one, and ``first``, the earliest such row."""
+    """``rows`` that share ``keys`` with another one, and ``first``, the earliest such row.
+
+    The classes are written first: joined as a table of their own, they let
+    adaptive execution split a class that holds a large part of the rows.
+    """
     first = (
         rows.groupBy(*keys)
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "pos")).alias("first"), F.count("*").alias("members"))
         .where("members > 1")
         .drop("members")
     )
-    return rows.join(first, [*keys])
+    return rows.join(stored(first, "firsts"), [*keys])
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, row: str | None = None) -> DataFrame:

@@ -27,13 +27,14 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, separator
     """
     units = document_lines(docs, 1, separator, row).where(F.col("words") >= least_words)
     units = stored(units.select("digest", "doc_id", "row", "pos", "start", "end"), "units")
+    # Written before the join, so that adaptive execution can split a unit that is very common.
     kept = (
         units.groupBy("digest")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "pos", "start")).alias("kept"), F.count("*").alias("n"))
         .where("n > 1")
     )
     return (
-        units.join(kept, "digest")
+        units.join(stored(kept, "kept"), "digest")
         .where("pos <> kept.pos")
         .select("doc_id", "row", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
     )
