@@ -69,6 +69,23 @@ def decode_flat_messages_compat(messages: DataFrame) -> DataFrame:
     return parsed.select(*TOPIC_KEY, *cols)
 
 
+def typed_readings(stored: DataFrame) -> DataFrame:
+    """Rows of the positional stored layout (``f0``..``f9``) as typed readings, one for one.
+
+    The text ``null`` stands for a missing text there and becomes null; times
+    that cannot be read become null.  A 0.0 written for a missing number cannot be told from a true zero and stays.
+    """
+    cols = []
+    for i, name in enumerate(READING_COLUMNS):
+        field = F.col(f"f{i}")
+        if name in TIMESTAMP_COLUMNS:
+            field = parse_relaxed_instant(field)
+        elif name != "value":
+            field = F.when(field != "null", field)
+        cols.append(field.alias(name))
+    return stored.select(*cols)
+
+
 # A timestamp a flat message must carry: date, T, time, optional fraction, Z or a +HH:MM offset.
 STRICT_MESSAGE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from gaugeflow.functions import jsonv as J
 from gaugeflow.functions.timefmt import utc_day
+from gaugeflow.operators.documents import checked_documents
 from gaugeflow.operators.series import COMMITTED_CTE
 
 TIME = "value_datatime"
@@ -165,6 +167,33 @@ def station_status_conflicts(rows: DataFrame, stations: DataFrame, active: str =
     )
 
 
+def refresh_registry(stations: DataFrame, messages: DataFrame) -> DataFrame:
+    """The registry with unknown stations added and river names corrected from station documents.
+
+    A station's name comes from its newest valid document that gives one.
+    All registry columns are kept (null for added stations); ``change`` says
+    ``added``, ``renamed`` or ``unchanged``.  Refreshing again with the same documents changes nothing.
+    """
+    checked = checked_documents(messages, keep=["msg_timestamp"]).drop("measures")
+    valid = J.keep_rows(checked, F.col("reason").isNull() & F.col("station_reference").isNotNull())
+    newest = F.struct("msg_timestamp", "topic_partition", "topic_offset", "river_name")
+    published = valid.groupBy("station_reference").agg(
+        F.max(F.when(F.col("river_name").isNotNull(), newest))["river_name"].alias("_published")
+    )
+    name = F.col("_published")
+    change = (
+        F.when(F.col("_registered").isNull(), "added")
+        .when(name.isNotNull() & ~name.eqNullSafe(F.col("river_name")), "renamed")
+        .otherwise("unchanged")
+    )
+    joined = stations.withColumn("_registered", F.lit(True)).join(published, "station_reference", "full")
+    return (
+        joined.withColumn("change", change)
+        .withColumn("river_name", F.coalesce(name, F.col("river_name")))
+        .select(*stations.columns, "change")
+    )
+
+
 STATION_STATUS_CONFLICTS_SQL = f"""
 WITH {COMMITTED_CTE},
 seen AS (SELECT station_reference, count(*) AS n, max(value_datatime) AS last_reading FROM committed

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.config import IngestConfig
 from gaugeflow.functions.timefmt import timestamp_literal
-from gaugeflow.operators import merge
+from gaugeflow.operators import merge, registry
 from gaugeflow.operators.snapshot import committed
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.session import new_work_dir, use_utc
@@ -94,3 +94,12 @@ def station_poll_publish(spark: SparkSession, base: str, timeout: float = 10.0)
     registry = tables.stations(spark, base)
     tasks = max(1, spark.sparkContext.defaultParallelism)
     return poll_and_publish(spark, registry, cfg, tasks, timeout).drop("body")
+
+
+def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the station registry up to date from the raw topic, write it as a table and show what changed."""
+    use_utc(spark)
+    path = f"{new_work_dir(spark, 'registry_refresh')}/gauge_stations.parquet"
+    messages = tables.spread(tables.read_table(spark, base, "raw_messages"))
+    registry.refresh_registry(tables.stations(spark, base), messages).write.parquet(path)
+    return spark.read.parquet(path).select("station_reference", "river_name", "change")

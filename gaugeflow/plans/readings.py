@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.timefmt import timestamp_literal
-from gaugeflow.operators import approx, documents, messages, readings, registry, series, snapshot
+from gaugeflow.operators import approx, documents, messages, rainfall, readings, registry, series, snapshot
 from gaugeflow.session import use_utc
 from gaugeflow.sources import tables
 
@@ -137,3 +137,13 @@ def station_status_conflicts(spark, base):
 def series_daily_completeness(spark, base):
     """Per series and day, readings received against the slots its usual step implies."""
     return series.series_daily_completeness(committed_rows(spark, base))
+
+
+def rainfall_neighbour_check(spark, base, within_km: float = 50.0):
+    """Rain gauges that stay dry while the gauges around them get rain."""
+    return rainfall.rainfall_neighbour_check(committed_rows(spark, base), tables.stations(spark, base), within_km)
+
+
+def catchment_rain_response(spark, base):
+    """Per catchment, how many days after rain the water levels rise."""
+    return rainfall.catchment_rain_response(committed_rows(spark, base), tables.stations(spark, base))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from gaugeflow.operators import fetch, readings, registry, series, topics
+from gaugeflow.operators import fetch, rainfall, readings, registry, series, topics
 from gaugeflow.plans import readings as rj
 from gaugeflow.plans import topics as tj
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (rj.rainfall_neighbour_check, rainfall.RAINFALL_NEIGHBOUR_CHECK_SQL),
+    (rj.catchment_rain_response, rainfall.CATCHMENT_RAIN_RESPONSE_SQL),
     (rj.reading_dedup, readings.READING_DEDUP_SQL),
     (rj.reading_conflicts, readings.READING_CONFLICTS_SQL),
     (rj.duplicate_deliveries, readings.DUPLICATE_DELIVERIES_SQL),
