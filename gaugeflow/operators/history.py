@@ -2,19 +2,32 @@
 
 Row counts are pre-aggregated per ``(table_name, version)`` before they meet
 the commit log, so the only wide shuffle carries one row per version instead
-of one per reading.  Windows over the commit log run per table; a table has
-one commit per trigger, so its history grows with time, not with data volume.
+of one per reading.  Neighbouring versions are compared within blocks of
+versions whose edges are stitched, so a long history isn't one task's work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timefmt import epoch_millis_to_second, epoch_millis_to_timestamp
+from gaugeflow.operators.sequences import running_total, sequence_scan
 from gaugeflow.operators.snapshot import VERSION_KEY, committed
 from gaugeflow.schemas import READING_COLUMNS
 
+#: Versions of a table that are windowed together.
+BLOCK = 10_000
+
+
+def _block() -> Column:
+    return F.floor(F.col("version") / F.lit(BLOCK))
+
+
+def _with_previous(log: DataFrame, *columns: str) -> DataFrame:
+    """Commits with ``prev_version`` and ``prev_<column>`` of the version before them in their table."""
+    return sequence_scan(log, ["table_name"], "version", list(columns), _block())
+
 
 def rows_per_version(readings: DataFrame) -> DataFrame:
     """Landed row count per ``(table_name, version)``, committed or not."""
@@ -50,24 +63,20 @@ def table_growth(readings: DataFrame, commits: DataFrame) -> DataFrame:
     """One row per commit: its second, rows it added and the running total per table."""
     added = rows_per_version(readings)
     hist = distinct_commits(commits).join(added, VERSION_KEY, "left")
-    running = Window.partitionBy("table_name").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    rows_added = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
-    return hist.select(
+    hist = hist.withColumn("rows_added", F.coalesce(F.col("rows"), F.lit(0)).cast("long"))
+    return running_total(hist, ["table_name"], "version", "rows_added", _block()).select(
         "table_name",
         "version",
         epoch_millis_to_second("commit_ms").alias("commit_time"),
-        rows_added.alias("rows_added"),
-        F.sum(rows_added).over(running).cast("long").alias("total_rows"),
+        "rows_added",
+        F.col("total").cast("long").alias("total_rows"),
     )
 
 
 def commit_interval_stats(commits: DataFrame) -> DataFrame:
     """Per table: commit count and least, greatest and mean seconds between consecutive versions."""
-    by_version = Window.partitionBy("table_name").orderBy("version")
-    log = distinct_commits(commits)
-    gaps = log.withColumn(
-        "interval_s", (F.col("commit_ms") - F.lag("commit_ms").over(by_version)) / F.lit(1000.0)
-    )
+    log = _with_previous(distinct_commits(commits), "commit_ms")
+    gaps = log.withColumn("interval_s", (F.col("commit_ms") - F.col("prev_commit_ms")) / F.lit(1000.0))
     return gaps.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("commits"),
         F.min("interval_s").alias("min_interval_s"),
@@ -103,9 +112,9 @@ def commit_audit(readings: DataFrame, commits: DataFrame) -> DataFrame:
     log = distinct_commits(commits).select(*VERSION_KEY)
     top = log.groupBy("table_name").agg(F.max("version").alias("max_version"))
 
-    by_version = Window.partitionBy("table_name").orderBy("version")
     holes = (
-        log.withColumn("prev", F.coalesce(F.lag("version").over(by_version), F.lit(-1)))
+        _with_previous(log)
+        .withColumn("prev", F.coalesce(F.col("prev_version"), F.lit(-1)))
         .where(F.col("version") - F.col("prev") > 1)
         .select("table_name", F.explode(F.sequence(F.col("prev") + 1, F.col("version") - 1)).alias("version"))
         .join(landed, VERSION_KEY, "left")
@@ -132,15 +141,14 @@ def commit_audit(readings: DataFrame, commits: DataFrame) -> DataFrame:
 
 def writer_restarts(commits: DataFrame) -> DataFrame:
     """Versions where a table's writer identity changed, with the batch ids either side."""
-    by_version = Window.partitionBy("table_name").orderBy("version")
-    log = distinct_commits(commits).where(F.col("stream_id").isNotNull())
-    marked = log.select(
+    log = distinct_commits(commits.where(F.col("stream_id").isNotNull()))
+    marked = _with_previous(log, "stream_id", "batch_id").select(
         "table_name",
         "version",
-        F.lag("stream_id").over(by_version).alias("old_stream_id"),
+        F.col("prev_stream_id").alias("old_stream_id"),
         F.col("stream_id").alias("new_stream_id"),
         F.col("batch_id").alias("first_batch_id"),
-        F.lag("batch_id").over(by_version).alias("old_last_batch_id"),
+        F.col("prev_batch_id").alias("old_last_batch_id"),
     )
     return marked.where(F.col("old_stream_id").isNotNull() & (F.col("old_stream_id") != F.col("new_stream_id")))
 

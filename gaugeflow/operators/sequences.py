@@ -82,3 +82,20 @@ def sequence_scan(
         out = out.withColumn("run_id", F.col("_before") + F.col("_first_opens") + F.col("_upto"))
         out = out.drop("_opens", "_upto", "_inside", "_first_opens", "_before")
     return out.drop("_edge", "_last", *[f"_in_{c}" for c in cols])
+
+
+def running_total(rows: DataFrame, key: list[str], order: str, value: str, bucket: Column) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over a key's rows up to and including each one.
+
+    Sums run inside buckets; one row per bucket carries what came before it.
+    """
+    p = rows.withColumn(BUCKET, bucket)
+    inside = Window.partitionBy(*key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        p.groupBy(*key, BUCKET)
+        .agg(F.sum(value).alias("_held"))
+        .select(*key, BUCKET, F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"))
+    )
+    summed = p.withColumn("_inside", F.sum(value).over(inside)).join(carried, [*key, BUCKET])
+    return summed.withColumn("total", F.col("_before") + F.col("_inside")).drop(BUCKET, "_before", "_inside")

@@ -26,6 +26,12 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, base), base, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES[3:], ids=[c[0].__name__ for c in CASES[3:]])
+def test_blocks_of_versions_are_stitched(spark, odd_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(history, "BLOCK", 3)
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
 def test_growth_ends_at_monitor_rows(spark, sf_dir):
     growth = jobs.table_growth(spark, sf_dir).toPandas()
     monitor = jobs.table_monitor(spark, sf_dir).toPandas().set_index("table_name")
