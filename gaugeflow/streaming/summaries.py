@@ -22,12 +22,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from gaugeflow.functions import jsonv as J
 from gaugeflow.operators.fetch import failed
 from gaugeflow.operators.readings import READING_DEDUP_SQL, reading_dedup
+from gaugeflow.operators.sequences import sequence_scan
 from gaugeflow.operators.series import latest_reading_per_series
 from gaugeflow.schemas import TOPIC_SCHEMA
 from gaugeflow.sources.topics import stream_glob
 from gaugeflow.streaming.jobs import await_all
 
 TIME = "value_datatime"
+MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
 class KeyedUpdateSink:
@@ -139,6 +141,7 @@ SESSION_STATE = T.StructType(
 SESSION_OUTPUT = T.StructType(
     [
         T.StructField("station_reference", T.StringType()),
+        T.StructField("day", T.LongType()),
         T.StructField("session_start_us", T.LongType()),
         T.StructField("session_end_us", T.LongType()),
         T.StructField("attempts", T.LongType()),
@@ -162,10 +165,10 @@ def merge_sessions(sessions: list[tuple[int, int, int, int]], gap_us: int) -> li
 
 
 def station_sessions_fn(gap_us: int):
-    """State function for ``applyInPandasWithState``: a station's sessions, merged with new attempts.
+    """State function for ``applyInPandasWithState``: a station's sessions of one day, merged with new attempts.
 
-    Emits the station's full session list whenever it changes; late attempts
-    can merge sessions, so the sink replaces a station's sessions wholesale.
+    Emits the day's session list whenever it changes; late attempts can merge
+    sessions, so the sink replaces the day's sessions wholesale.
     """
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -180,6 +183,7 @@ def station_sessions_fn(gap_us: int):
         yield pd.DataFrame(
             {
                 "station_reference": [key[0]] * len(merged),
+                "day": [key[1]] * len(merged),
                 "session_start_us": [m[0] for m in merged],
                 "session_end_us": [m[1] for m in merged],
                 "attempts": [m[2] for m in merged],
@@ -191,11 +195,17 @@ def station_sessions_fn(gap_us: int):
 
 
 def station_sessions(fetches: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Polling sessions per station as a stateful stream (see ``station_sessions_fn``)."""
+    """Polling sessions per station and day as a stateful stream; ``read_sessions`` joins them over midnight.
+
+    State and updates stay as small as a day's sessions, however long or busy a station's history is.
+    """
     attempts = fetches.where(F.col("station_reference").isNotNull()).select(
-        "station_reference", F.unix_micros("requested_at").alias("t_us"), failed().cast("long").alias("failed")
+        "station_reference",
+        F.floor(F.unix_micros("requested_at") / F.lit(MICROS_PER_DAY)).alias("day"),
+        F.unix_micros("requested_at").alias("t_us"),
+        failed().cast("long").alias("failed"),
     )
-    return attempts.groupBy("station_reference").applyInPandasWithState(
+    return attempts.groupBy("station_reference", "day").applyInPandasWithState(
         station_sessions_fn(int(gap_minutes * 60_000_000)),
         SESSION_OUTPUT,
         SESSION_STATE,
@@ -204,17 +214,27 @@ def station_sessions(fetches: DataFrame, gap_minutes: float = 30.0) -> DataFrame
     )
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Current sessions: for each station, the list written by its newest batch."""
+def read_sessions(spark: SparkSession, path: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Current sessions: each station and day's newest list, joined where less than the gap lies between days."""
     rows = spark.read.parquet(path)
-    newest = rows.groupBy("station_reference").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["station_reference", "batch"]).select(
-        "station_reference",
-        F.timestamp_micros("session_start_us").alias("session_start"),
-        F.timestamp_micros("session_end_us").alias("session_end"),
-        "attempts",
-        "failures",
+    newest = rows.groupBy("station_reference", "day").agg(F.max("batch").alias("batch"))
+    span = F.struct(F.col("session_start_us").alias("start"), F.col("session_end_us").alias("end"))
+    parts = rows.join(newest, ["station_reference", "day", "batch"]).withColumn("span", span)
+    linked = sequence_scan(
+        parts,
+        ["station_reference"],
+        "session_start_us",
+        ["span"],
+        F.floor(F.col("day") / F.lit(30)),
+        start=lambda before, now: before.isNull() | (now["start"] - before["end"] > F.lit(int(gap_minutes * 60_000_000))),
+        start_on="span",
     )
+    return linked.groupBy("station_reference", "run_id").agg(
+        F.timestamp_micros(F.min("session_start_us")).alias("session_start"),
+        F.timestamp_micros(F.max("session_end_us")).alias("session_end"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("failures").alias("failures"),
+    ).drop("run_id")
 
 
 def topic_stream(spark: SparkSession, path: str) -> DataFrame:
