@@ -11,7 +11,8 @@ from gaugeflow.operators.snapshot import committed
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.session import new_work_dir, use_utc
 from gaugeflow.sources import tables
-from gaugeflow.sources.http import poll_and_publish
+from gaugeflow.sources.http import poll_and_publish, recorded_poll
+from gaugeflow.streaming import live
 from gaugeflow.streaming.jobs import drain_ingest
 from gaugeflow.streaming.maintenance import TablePointer, compact, export_by_day, read_compacted, read_export, visible
 from gaugeflow.streaming.tables import VersionedTable
@@ -103,3 +104,13 @@ def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
     messages = tables.spread(tables.read_table(spark, base, "raw_messages"))
     registry.refresh_registry(tables.stations(spark, base), messages).write.parquet(path)
     return spark.read.parquet(path).select("station_reference", "river_name", "change")
+
+
+def live_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Poll the recorded endpoints poll by poll while both ingest jobs run, then return the landed readings."""
+    use_utc(spark)
+    stations, answers = tables.stations(spark, base), tables.read_table(spark, base, "endpoint_bodies")
+    polls = (answers.agg({"poll_no": "max"}).first()[0] or 0) + 1
+    cfg = IngestConfig.under(new_work_dir(spark, "live_ingest"))
+    table = live.live_ingest(spark, cfg, lambda n: recorded_poll(stations, answers, n), polls)
+    return table.snapshot().select(*READING_COLUMNS)

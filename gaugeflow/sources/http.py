@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeflow.config import IngestConfig
+from gaugeflow.functions import jsonv as J
 from gaugeflow.sources.topics import publish
 
 #: From a URL and a timeout in seconds to an HTTP status, an error text and a body.
@@ -92,6 +93,12 @@ def poll_once(stations: DataFrame, tasks: int, timeout: float = 10.0, fetch: Fet
     return targets.repartition(tasks).mapInPandas(fetcher(timeout, fetch), FETCH_SCHEMA)
 
 
+def recorded_poll(stations: DataFrame, answers: DataFrame, poll_no: int) -> DataFrame:
+    """The JSON bodies (``value``) that one poll of every station gets from recorded endpoint answers."""
+    bodies = answers.where((F.col("poll_no") == poll_no) & J.parse("body").isNotNull()).dropDuplicates(["endpoint_url"])
+    return stations.select("endpoint_url").join(bodies, "endpoint_url").select(F.col("body").alias("value"))
+
+
 def poll_and_publish(
     spark: SparkSession,
     stations: DataFrame,

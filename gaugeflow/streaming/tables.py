@@ -87,8 +87,8 @@ class VersionedTable:
         """Rewrite the visible rows as one new ``OPTIMIZE`` version and return its number.
 
         The new number is above every version in the log and in the data, so
-        an uncommitted folder never becomes visible; do not run it while an
-        append to this table is between its data write and its commit.
+        an uncommitted folder never becomes visible.  An append that is between
+        its data write and its commit notices the new version and lands above it.
         """
         versions = self.commits().select("version").unionByName(self.rows().select("version"))
         top = versions.agg(F.max("version")).first()[0]
@@ -131,14 +131,22 @@ class VersionedTable:
         operation: str = "STREAMING UPDATE",
         crash_before_commit: Callable[[int], bool] | None = None,
     ) -> int | None:
-        """Land one batch as the next version; returns it, or None when the batch was already committed."""
-        done, version = self._state(stream_id, batch_id)
+        """Land one batch as the next version; returns it, or None when the batch was already committed.
+
+        A compaction that commits while the batch is written would hide its
+        version, so the batch is then written again as a later one.
+        """
+        done, free = self._state(stream_id, batch_id)
         if done:
             return None
-        target = f"{self.data_path}/table_name={self.name}/version={version}"
-        batch.select(*self.columns).write.mode("overwrite").parquet(target)
-        if crash_before_commit is not None and crash_before_commit(batch_id):
-            raise CrashInjected(f"stopped after writing version {version} of batch {batch_id}")
+        version = None
+        while version != free:
+            version = free
+            target = f"{self.data_path}/table_name={self.name}/version={version}"
+            batch.select(*self.columns).write.mode("overwrite").parquet(target)
+            if crash_before_commit is not None and crash_before_commit(batch_id):
+                raise CrashInjected(f"stopped after writing version {version} of batch {batch_id}")
+            free = self._state(stream_id, batch_id)[1]
         self._append_commit(version, operation, stream_id, batch_id)
         return version
 
