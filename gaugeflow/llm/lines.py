@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 SCHEMA = "pos long, doc_id long, row long, start long, end long, words int, ahead int, behind int, digest binary"
 
 
-def _windows(words: list[int], least: int) -> tuple[list[int], list[int]]:
+def text_lines(text: str, separator: str = "\n") -> list[tuple[int, int, int, bytes]]:
+    """Start, end, number of words and digest of every non-blank unit of a text."""
+    units, at = [], 0
+    for line in text.split(separator):
+        if words := line.lower().split():
+            units.append((at, at + len(line), len(words), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))))
+        at += len(line) + len(separator)
+    return units
+
+
+def line_windows(words: list[int], least: int) -> tuple[list[int], list[int]]:
     """For each line the number of lines that reach ``least`` words from it onwards, and back from it; 0 if none do."""
     n = len(words)
     ahead, behind = [0] * n, [0] * n
@@ -56,12 +66,8 @@ def document_lines(docs: DataFrame, least_words: int = 1, separator: str = "\n",
 
         for batch in batches:
             for doc_id, number, text in zip(*(c for c in batch.columns)):
-                units, at = [], 0
-                for line in (text.as_py() or "").split(separator):
-                    if words := line.lower().split():
-                        units.append((at, at + len(line), len(words), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))))
-                    at += len(line) + len(separator)
-                ahead, behind = _windows([u[2] for u in units], least_words)
+                units = text_lines(text.as_py() or "", separator)
+                ahead, behind = line_windows([u[2] for u in units], least_words)
                 doc_id, number = doc_id.as_py(), number.as_py()
                 for (start, end, n, digest), a, b in zip(units, ahead, behind):
                     out.append((pos, doc_id, number, start, end, n, a, b, digest))

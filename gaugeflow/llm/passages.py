@@ -1,42 +1,97 @@
-"""Substring dedup by hashing lines or paragraphs.
+"""Substring dedup by hashing lines or paragraphs, and groups of short ones.
 
-Every unit is normalised and digested; digests are grouped over the whole
-table, the occurrence with the smallest document id (then the earliest place)
-is kept, and all others are reported with their original offsets.
+Every unit is normalised and digested.  Units of few words repeat by chance, so
+they count only together with their neighbours: as the shortest groups that
+hold enough words, onwards and back from each.  Digests are grouped over the
+whole table, the occurrence with the smallest document id (then the earliest
+place) is kept, and the units of all others are reported with their original offsets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.frames import numbered, stored
-from gaugeflow.llm.lines import cut_spans, document_lines
+from gaugeflow.llm.lines import cut_spans, line_windows, text_lines
 
 LEAST_WORDS = 8
 
 
+def passage_spans(words: list[int], least: int) -> list[tuple[int, int]]:
+    """First and last of every unit of ``least`` words, and of every shortest group that reaches as many with a short one."""
+    ahead, behind = line_windows(words, least)
+    found = {(i, i + n - 1) for i, n in enumerate(ahead) if n} | {(i - n + 1, i) for i, n in enumerate(behind) if n}
+    return sorted(found)
+
+
+def _passages(docs: DataFrame, least_words: int, separator: str, row: str | None) -> DataFrame:
+    """Digest and place of every passage, with the units it decides on: a long unit itself, or the short ones of a group.
+
+    ``pos`` numbers units so that documents do not touch; ``n`` is how many a passage spans.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pos = TaskContext.get().partitionId() << 40
+        out: list[tuple] = []
+
+        def flush() -> pa.RecordBatch:
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)]
+            out.clear()
+            return pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "row", "pos", "n", "units"])
+
+        for batch in batches:
+            for doc_id, number, text in zip(*batch.columns):
+                units = text_lines(text.as_py() or "", separator)
+                doc_id, number = doc_id.as_py(), number.as_py()
+                for first, last in passage_spans([u[2] for u in units], least_words):
+                    own = range(first, last + 1)
+                    digest = units[first][3] if first == last else xxhash.xxh3_128_digest(b"".join(units[i][3] for i in own))
+                    chosen = [{"pos": pos + i, "start": units[i][0], "end": units[i][1]} for i in own if first == last or units[i][2] < least_words]
+                    out.append((digest, doc_id, number, pos + first, len(own), chosen))
+                    if len(out) > 20_000:
+                        yield flush()
+                pos += len(units) + 1
+        if out:
+            yield flush()
+
+    unit = pa.struct([("pos", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+    kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(unit)]
+    source = docs.select(F.col("doc_id").cast("long"), (F.col(row) if row else F.lit(None)).cast("long"), "text")
+    return source.mapInArrow(run, "digest binary, doc_id long, row long, pos long, n int, units array<struct<pos long, start long, end long>>")
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, separator: str = "\n", row: str | None = None) -> DataFrame:
-    """Every later occurrence of a line (or paragraph, with another ``separator``) of ``least_words`` words or more.
+    """Every line (or paragraph, with another ``separator``) in a later occurrence of a passage of ``least_words`` words or more.
 
-    Shorter units repeat by chance and are left alone.  Returns ``doc_id``,
+    A passage is a line or a group of neighbouring ones; a shorter line that
+    repeats without its neighbours is left alone.  Returns ``doc_id``,
     ``row``, ``start`` and ``end`` of the copy, and ``kept_doc_id`` and
     ``kept_start`` of the occurrence that stays.  A null ``doc_id`` ranks last;
-    repeats inside a document and in repeated rows count like any other.
+    repeats inside a document and in repeated rows count like any other, unless they overlap.
     Null, empty and blank texts have no units.
     """
-    units = document_lines(docs, 1, separator, row).where(F.col("words") >= least_words)
-    units = stored(units.select("digest", "doc_id", "row", "pos", "start", "end"), "units")
-    # Written before the join, so that adaptive execution can split a unit that is very common.
+    found = stored(_passages(docs, least_words, separator, row), "passages")
+    # Written before the join, so that adaptive execution can split a passage that is very common.
     kept = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "pos", "start")).alias("kept"), F.count("*").alias("n"))
-        .where("n > 1")
+        found.groupBy("digest")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "pos", "units")).alias("kept"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    copies = (
+        found.join(stored(kept, "kept"), "digest").where(F.abs(F.col("pos") - F.col("kept.pos")) >= F.col("n"))
+        .select("doc_id", "row", "kept.last", F.col("kept.doc_id").alias("kept_doc_id"), F.explode(F.arrays_zip("units", F.col("kept.units").alias("first"))).alias("u"))
+        .select("doc_id", "row", "u.units.*", F.struct("last", "kept_doc_id", F.col("u.first.start").alias("kept_start")).alias("kept"))
     )
+    # A short line can be in several groups.
     return (
-        units.join(stored(kept, "kept"), "digest")
-        .where("pos <> kept.pos")
-        .select("doc_id", "row", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
+        copies.groupBy("pos", "doc_id", "row", "start", "end").agg(F.min("kept").alias("kept"))
+        .select("doc_id", "row", "start", "end", "kept.kept_doc_id", "kept.kept_start")
     )
 
 
