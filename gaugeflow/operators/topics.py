@@ -16,6 +16,8 @@ from gaugeflow.operators.sequences import sequence_scan
 
 # Offsets are bucketed in blocks of this many for the skew-safe neighbour scan.
 OFFSET_BLOCK = 1 << 20
+# Paths a task counts before it hands them on.
+MOST_PATHS = 100_000
 
 
 def topic_offset_gaps(topics: dict[str, DataFrame]) -> DataFrame:
@@ -106,28 +108,27 @@ PROFILE_SCHEMA = T.StructType(
 def _profile_partition(batches):
     """Walk every message of a partition and emit its (topic, path, type) partial counts.
 
-    Counting inside the task is the map-side half of the aggregate: a task
-    emits one row per distinct path and type it saw, not one per value.
+    Counting inside the task is the map-side half of the aggregate.  Where keys
+    are ids, paths never stop growing, so a task hands on what it has counted
+    whenever it holds ``MOST_PATHS`` of them.
     """
-    messages: Counter = Counter()
-    occurrences: Counter = Counter()
+    counts: dict[tuple[str, str, str], list[int]] = {}
+
+    def partial() -> pd.DataFrame:
+        rows = [(*key, *n) for key, n in counts.items()]
+        counts.clear()
+        return pd.DataFrame(rows, columns=PROFILE_SCHEMA.names)
+
     for batch in batches:
         for topic, text in zip(batch["topic"], batch["value"]):
             for where, kind, n in json_paths(text):
-                messages[(topic, where, kind)] += 1
-                occurrences[(topic, where, kind)] += n
-    keys = list(messages)
-    if not keys:
-        return
-    yield pd.DataFrame(
-        {
-            "topic": [k[0] for k in keys],
-            "path": [k[1] for k in keys],
-            "json_type": [k[2] for k in keys],
-            "messages": [messages[k] for k in keys],
-            "occurrences": [occurrences[k] for k in keys],
-        }
-    )
+                found = counts.setdefault((topic, where, kind), [0, 0])
+                found[0] += 1
+                found[1] += n
+            if len(counts) >= MOST_PATHS:
+                yield partial()
+    if counts:
+        yield partial()
 
 
 def topic_key_profile(topics: dict[str, DataFrame]) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pandas as pd
 import pytest
 
+from gaugeflow.operators import topics
 from gaugeflow.plans import topics as tj
 from tests import brute
 from tests.oracle import norm
@@ -146,3 +148,14 @@ def test_topic_key_profile(spark, request, which):
         for r in tj.topic_key_profile(spark, base).collect()
     }
     assert got == want
+
+
+def test_key_profile_holds_few_paths_at_once(spark, monkeypatch):
+    """Made-up messages whose keys are ids: a task hands its counts on, and the sums stay right."""
+    monkeypatch.setattr(topics, "MOST_PATHS", 50)
+    values = [f'{{"id{i}": 1, "n": 123456789012345678901}}' for i in range(500)]
+    parts = list(topics._profile_partition([pd.DataFrame({"topic": "t", "value": values})]))
+    assert len(parts) > 5 and max(map(len, parts)) < 60
+    got = topics.topic_key_profile({"t": spark.createDataFrame([(v,) for v in values], "value string").coalesce(1)}).collect()
+    found = {(r.path, r.json_type): (r.messages, r.occurrences) for r in got}
+    assert len(found) == 502 and found["$.n", "integer"] == (500, 500) and found["$.id7", "integer"] == (1, 1)
