@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import embeddings, language, line_runs, mixing, packing, passages, pii, simhash, topk, toxicity
+from gaugeflow.llm import bestfit, embeddings, language, line_runs, mixing, packing, passages, pii, simhash, topk, toxicity
 from gaugeflow.llm.frames import table
 
 
@@ -75,3 +75,9 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document the weighted source mix takes."""
     return mixing.mix_takes(table(spark, base, "documents"))
+
+
+def whole_packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's pieces in as few sequences of 1024 tokens as possible, with a checksum of their ids."""
+    pieces = bestfit.pack_whole(table(spark, base, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
