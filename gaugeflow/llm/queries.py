@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import bestfit, embeddings, language, line_runs, mixing, packing, passages, pii, simhash, topk, toxicity
+from gaugeflow.llm import bestfit, embeddings, language, line_runs, mixing, packing, passages, pii, resampling, simhash, topk, toxicity
 from gaugeflow.llm.frames import table
 
 
@@ -81,3 +81,8 @@ def whole_packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's pieces in as few sequences of 1024 tokens as possible, with a checksum of their ids."""
     pieces = bestfit.pack_whole(table(spark, base, "documents"))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def target_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the 5 % that are drawn by it."""
+    return resampling.importance_draw(table(spark, base, "documents"), table(spark, base, "benchmark")).drop("row")
