@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import bestfit, embeddings, language, line_runs, mixing, packing, passages, pii, resampling, simhash, topk, toxicity
+from gaugeflow.llm import bestfit, divergence, embeddings, language, line_runs, mixing, packing, passages, pii, resampling, simhash, topk, toxicity
 from gaugeflow.llm.frames import table
 
 
@@ -86,3 +86,8 @@ def whole_packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and its rank among the 5 % that are drawn by it."""
     return resampling.importance_draw(table(spark, base, "documents"), table(spark, base, "benchmark")).drop("row")
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How the sources of each language differ, and the terms that each uses most beyond its language."""
+    return divergence.source_divergence(table(spark, base, "documents"))
