@@ -19,9 +19,9 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """Later occurrences of repeated lines in all documents, with the occurrence that is kept."""
-    return passages.repeated_passages(table(spark, base, "documents")).drop("row")
+def remaining_text(spark: SparkSession, base: str) -> DataFrame:
+    """What stays of every document once passages that an earlier one holds are removed."""
+    return passages.remaining_text(table(spark, base, "documents"))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
