@@ -23,7 +23,13 @@ class IngestConfig:
     table_name: str = "gauge_readings"
     poll_seconds: int = 50
     commit_seconds: int = 100
+    #: Most messages (Kafka) or files (topic folders) that one micro-batch takes from a backlog.
     max_offsets_per_trigger: int | None = None
+    max_files_per_trigger: int | None = None
+    #: Stop the parse job at the first invalid document instead of setting it aside.
+    strict_documents: bool = False
+    #: What the table job writes: this package's ``versioned`` table or a ``delta`` table.
+    table_format: str = "versioned"
 
     def topic_path(self, topic: str) -> str:
         if self.topic_root is None:

@@ -162,16 +162,30 @@ def raw_document_violations(messages: DataFrame) -> DataFrame:
     return J.keep_rows(checked, F.col("reason").isNotNull())
 
 
-def flatten_documents(messages: DataFrame, created_at: Column) -> DataFrame:
+def require_valid(checked: DataFrame) -> DataFrame:
+    """``checked`` documents as they are, but the job fails at the first invalid one, naming its place and reason.
+
+    The check decides which rows there are, so it also runs when none of the
+    columns it looks at is selected.
+    """
+    place = F.concat_ws(", offset ", F.col("topic_partition").cast("string"), F.col("topic_offset").cast("string"))
+    failure = F.raise_error(F.concat(F.lit("invalid document in partition "), place, F.lit(": "), F.col("reason")))
+    kept = F.when(F.col("reason").isNull(), F.array(F.lit(True))).otherwise(failure.cast("array<boolean>"))
+    return checked.select("*", F.explode(kept).alias("_kept")).drop("_kept")
+
+
+def flatten_documents(messages: DataFrame, created_at: Column, strict: bool = False) -> DataFrame:
     """One typed reading per measure of each valid document.
 
     ``created_at`` is the processing stamp, evaluated once per document before
     the explode (pass ``F.current_timestamp()`` in a live job, a literal to
     reproduce a run).  Invalid documents give no rows; route them with
-    ``raw_document_violations``.
+    ``raw_document_violations``.  With ``strict`` the first one fails the job.
     """
     stamped = messages.select("topic_partition", "topic_offset", "value", created_at.alias("created_at"))
     checked = checked_documents(stamped, keep=["created_at"])
+    if strict:
+        checked = require_valid(checked)
     exploded = checked.select(
         F.col("topic_partition").alias("source_partition"),
         F.col("topic_offset").alias("source_offset"),

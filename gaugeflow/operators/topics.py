@@ -58,15 +58,27 @@ def topic_tail(messages: DataFrame, subscribed_at: Column) -> DataFrame:
     )
 
 
+class Members(list):
+    """Key and value pairs of a JSON object, repeated keys included."""
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+#: Integers are only told apart from decimals, so their digits (however many) aren't converted.
+_JSON = json.JSONDecoder(object_pairs_hook=Members, parse_int=lambda digits: 0, parse_constant=_no_number)
+
+
 def json_paths(text: str | None) -> list[tuple[str, str, int]]:
     """(path, JSON type, occurrences) for every value in one JSON document.
 
     The root is ``$``, object members append ``.key``, array elements ``[*]``.
-    Text that is not JSON gives one ``unparseable`` entry at ``$``.
+    Text that is not JSON, or is nested too deeply to be read, gives one ``unparseable`` entry at ``$``.
     """
     try:
-        doc = json.loads(text) if text is not None else None
-    except ValueError:
+        doc = _JSON.decode(text) if text is not None else None
+    except (ValueError, RecursionError):
         doc = None
     if text is None or (doc is None and text.strip() != "null"):
         return [("$", "unparseable", 1)]
@@ -74,9 +86,10 @@ def json_paths(text: str | None) -> list[tuple[str, str, int]]:
     stack = [("$", doc)]
     while stack:
         where, node = stack.pop()
-        if isinstance(node, dict):
+        if isinstance(node, Members):
             kind = "object"
-            stack.extend((f"{where}.{k}", x) for k, x in node.items())
+            # Half of a surrogate pair can't be written as UTF-8, so it is shown escaped.
+            stack.extend((f"{where}.{k.encode('utf-8', 'backslashreplace').decode()}", x) for k, x in node)
         elif isinstance(node, list):
             kind = "array"
             stack.extend((f"{where}[*]", x) for x in node)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.timefmt import timestamp_literal
 from gaugeflow.operators import history, snapshot
-from gaugeflow.session import use_utc
+from gaugeflow.session import use_job_settings
 from gaugeflow.sources import tables
 
 
 def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.landed_readings(spark, base), tables.commit_log(spark, base)
 
 

@@ -9,7 +9,7 @@ from gaugeflow.functions.timefmt import timestamp_literal
 from gaugeflow.operators import merge, registry
 from gaugeflow.operators.snapshot import committed
 from gaugeflow.schemas import READING_COLUMNS
-from gaugeflow.session import new_work_dir, use_utc
+from gaugeflow.session import new_work_dir, use_job_settings
 from gaugeflow.sources import tables
 from gaugeflow.sources.http import poll_and_publish, recorded_poll
 from gaugeflow.streaming import live
@@ -26,7 +26,7 @@ def two_stage_ingest(spark: SparkSession, base: str, created_at: str = DEFAULT_S
     Runs in a fresh folder below the session's shared checkpoint folder; the
     processing stamp is fixed to ``created_at`` so a replay is reproducible.
     """
-    use_utc(spark)
+    use_job_settings(spark)
     cfg = IngestConfig.under(new_work_dir(spark, "two_stage_ingest"))
     table = drain_ingest(
         spark, cfg, created_at=lambda: timestamp_literal(created_at), raw_source=f"{base}/raw_messages.parquet"
@@ -41,7 +41,7 @@ def replay_rebuild_table(spark: SparkSession, base: str, created_at: str = DEFAU
     from fresh checkpoints at the earliest offset into a new table folder;
     only when it has drained does one pointer record switch readers to it.
     """
-    use_utc(spark)
+    use_job_settings(spark)
     work = new_work_dir(spark, "replay_rebuild_table")
     pointer = TablePointer(spark, f"{work}/current")
     old = VersionedTable(spark, f"{work}/table-0", "gauge_readings")
@@ -57,7 +57,7 @@ def replay_rebuild_table(spark: SparkSession, base: str, created_at: str = DEFAU
 
 def readings_export_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Export committed readings by observation day, twice (a rerun must not double), and read back."""
-    use_utc(spark)
+    use_job_settings(spark)
     out = f"{new_work_dir(spark, 'readings_export_by_day')}/export"
     rows = committed(tables.landed_readings(spark, base), tables.commit_log(spark, base))
     export_by_day(rows, out)
@@ -67,7 +67,7 @@ def readings_export_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def table_compact(spark: SparkSession, base: str) -> DataFrame:
     """Compact every landed table into one new version and return the snapshot read after it."""
-    use_utc(spark)
+    use_job_settings(spark)
     out = new_work_dir(spark, "table_compact")
     readings = tables.landed_readings(spark, base)
     commits = tables.commit_log(spark, base)
@@ -78,19 +78,19 @@ def table_compact(spark: SparkSession, base: str) -> DataFrame:
 
 def series_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading per series after merging every committed batch in commit order."""
-    use_utc(spark)
+    use_job_settings(spark)
     return merge.latest_state(tables.landed_readings(spark, base), tables.commit_log(spark, base))
 
 
 def reading_dedup_merge(spark: SparkSession, base: str) -> DataFrame:
     """First delivery of every reading id after inserting every committed batch in commit order."""
-    use_utc(spark)
+    use_job_settings(spark)
     return merge.dedup_state(tables.landed_readings(spark, base), tables.commit_log(spark, base))
 
 
 def station_poll_publish(spark: SparkSession, base: str, timeout: float = 10.0) -> DataFrame:
     """One poll cycle over the station registry: every attempt, with JSON bodies published to the raw topic."""
-    use_utc(spark)
+    use_job_settings(spark)
     cfg = IngestConfig.under(new_work_dir(spark, "station_poll_publish"))
     registry = tables.stations(spark, base)
     tasks = max(1, spark.sparkContext.defaultParallelism)
@@ -99,7 +99,7 @@ def station_poll_publish(spark: SparkSession, base: str, timeout: float = 10.0)
 
 def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Bring the station registry up to date from the raw topic, write it as a table and show what changed."""
-    use_utc(spark)
+    use_job_settings(spark)
     path = f"{new_work_dir(spark, 'registry_refresh')}/gauge_stations.parquet"
     messages = tables.spread(tables.read_table(spark, base, "raw_messages"))
     registry.refresh_registry(tables.stations(spark, base), messages).write.parquet(path)
@@ -108,7 +108,7 @@ def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def live_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Poll the recorded endpoints poll by poll while both ingest jobs run, then return the landed readings."""
-    use_utc(spark)
+    use_job_settings(spark)
     stations, answers = tables.stations(spark, base), tables.read_table(spark, base, "endpoint_bodies")
     polls = (answers.agg({"poll_no": "max"}).first()[0] or 0) + 1
     cfg = IngestConfig.under(new_work_dir(spark, "live_ingest"))

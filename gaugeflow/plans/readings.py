@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.timefmt import timestamp_literal
 from gaugeflow.operators import approx, documents, messages, rainfall, readings, registry, series, snapshot
-from gaugeflow.session import use_utc
+from gaugeflow.session import use_job_settings
 from gaugeflow.sources import tables
 
 
 def committed_rows(spark: SparkSession, base: str) -> DataFrame:
     """Committed landed readings of every table under ``base``."""
-    use_utc(spark)
+    use_job_settings(spark)
     return snapshot.committed(tables.landed_readings(spark, base), tables.commit_log(spark, base))
 
 
@@ -101,7 +101,7 @@ def registry_coverage(spark, base):
 
 
 def river_name_variants(spark, base):
-    use_utc(spark)
+    use_job_settings(spark)
     return registry.river_name_variants(tables.stations(spark, base))
 
 

@@ -22,10 +22,10 @@ from gaugeflow.operators import topics as topics_ops
 from gaugeflow.operators.history import distinct_commits
 from gaugeflow.operators.snapshot import committed
 from gaugeflow.schemas import READING_COLUMNS
-from gaugeflow.session import new_work_dir, use_utc
+from gaugeflow.session import new_work_dir, use_job_settings
 from gaugeflow.sources import tables
 from gaugeflow.sources.http import FETCH_SCHEMA, poll_once, poll_stream as start_poll_stream
-from gaugeflow.sources.topics import publish, publish_stream, read_topic, read_topic_stream
+from gaugeflow.sources.topics import publish, publish_records, publish_stream, read_topic, read_topic_stream, tail_topic
 from gaugeflow.streaming.feed import drained_feed
 from gaugeflow.streaming.jobs import await_all, table_job
 from gaugeflow.streaming.tables import VersionedTable
@@ -34,7 +34,7 @@ DEFAULT_STAMP = "2024-06-02T00:00:00Z"
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.read_table(spark, base, name)
 
 
@@ -58,13 +58,13 @@ def _drain_to_files(stream: DataFrame, work: str, name: str) -> str:
 
 def http_fetch_json(spark: SparkSession, base: str, timeout: float = 10.0) -> DataFrame:
     """GET every registered station's document once, from executors: status, error, latency and JSON body."""
-    use_utc(spark)
+    use_job_settings(spark)
     return poll_once(tables.stations(spark, base), max(1, spark.sparkContext.defaultParallelism), timeout)
 
 
 def poll_stream(spark: SparkSession, base: str, ticks: int = 2, interval_seconds: int = 1) -> DataFrame:
     """Run the polling stream for ``ticks`` triggers and return every attempt it logged."""
-    use_utc(spark)
+    use_job_settings(spark)
     work = new_work_dir(spark, "poll_stream")
     cfg = IngestConfig.under(work)
     attempts = f"{work}/attempts"
@@ -95,7 +95,7 @@ def topic_publish_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_scan_earliest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw topic from its earliest record as UTF-8 text, dropping key and metadata."""
-    use_utc(spark)
+    use_job_settings(spark)
     work = new_work_dir(spark, "topic_scan_earliest")
     cfg = IngestConfig.under(work)
     stream = read_topic_stream(spark, cfg, cfg.raw_topic, path=f"{base}/raw_messages.parquet").select("value")
@@ -104,7 +104,7 @@ def topic_scan_earliest(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_publish_rows(spark: SparkSession, base: str, created_at: str = DEFAULT_STAMP) -> DataFrame:
     """Stream flattened readings to the flat topic, one JSON message per row, and read the topic back."""
-    use_utc(spark)
+    use_job_settings(spark)
     work = new_work_dir(spark, "topic_publish_rows")
     cfg = IngestConfig.under(work)
     stream = read_topic_stream(spark, cfg, cfg.raw_topic, path=f"{base}/raw_messages.parquet")
@@ -120,7 +120,7 @@ def topic_publish_rows(spark: SparkSession, base: str, created_at: str = DEFAULT
 
 def topic_scan_typed(spark: SparkSession, base: str) -> DataFrame:
     """Stream the flat topic from its start as typed readings, decoded by key name."""
-    use_utc(spark)
+    use_job_settings(spark)
     work = new_work_dir(spark, "topic_scan_typed")
     cfg = IngestConfig.under(work)
     stream = read_topic_stream(spark, cfg, cfg.flat_topic, path=f"{base}/flat_messages.parquet")
@@ -202,7 +202,7 @@ def json_encode_nested(spark: SparkSession, base: str) -> DataFrame:
 
 def table_append(spark: SparkSession, base: str, console_rows: int = 0) -> DataFrame:
     """Stream the flat topic into a new versioned table and read its committed rows back."""
-    use_utc(spark)
+    use_job_settings(spark)
     cfg = IngestConfig.under(new_work_dir(spark, "table_append"))
     await_all(spark, [table_job(spark, cfg, source_path=f"{base}/flat_messages.parquet", console_rows=console_rows)])
     return VersionedTable(spark, cfg.table_path, cfg.table_name).snapshot().select(*READING_COLUMNS)
@@ -215,7 +215,7 @@ def stream_tee(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_keep_late_rows(spark: SparkSession, base: str) -> DataFrame:
     """Stream committed readings with no watermark: late, out-of-order and repeated rows all reach the sink."""
-    use_utc(spark)
+    use_job_settings(spark)
     work = new_work_dir(spark, "stream_keep_late_rows")
     stream = drained_feed(spark, lambda: tables.landed_readings(spark, base), f"{base}/commit_log.parquet", work)
     return spark.read.parquet(_drain_to_files(stream, work, "stream_keep_late_rows"))
@@ -260,12 +260,26 @@ def commit_times(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_scan_latest(spark: SparkSession, base: str, subscribed_at: str = "2024-05-15T00:00:00Z") -> DataFrame:
-    """Messages arriving after a subscription, with their metadata, text and decoded reading.
+    """Follow the flat topic from a subscription on: later messages with their metadata, text and decoded reading.
 
-    ``reading`` is the message decoded by key name (null when the value is
+    The retained messages are published in two parts, as they were sent before and after ``subscribed_at``,
+    with the subscription in between.  ``reading`` is the message decoded by key name (null when the value is
     not a JSON object), which is what a debug consumer prints.
     """
-    tail = topics_ops.topic_tail(_read(spark, base, "flat_messages"), timestamp_literal(subscribed_at))
-    members = tail.select("*", J.as_map(J.parse(F.col("value"))).alias("_m"))
-    reading = F.when(F.col("_m").isNotNull(), F.struct(*messages.decode_reading(F.col("_m"))))
-    return members.select("topic_partition", "topic_offset", "msg_timestamp", "value", reading.alias("reading"))
+    retained = _read(spark, base, "flat_messages")
+    later = topics_ops.topic_tail(retained, timestamp_literal(subscribed_at)).withColumn("msg_key", F.lit(None).cast("binary"))
+    key = ["topic_partition", "topic_offset"]
+    work = new_work_dir(spark, "topic_scan_latest")
+    cfg = IngestConfig.under(work)
+
+    def tail(stream: DataFrame):
+        members = stream.select("topic_partition", "topic_offset", "msg_timestamp", "value", J.as_map(J.parse("value")).alias("_m"))
+        reading = F.when(F.col("_m").isNotNull(), F.struct(*messages.decode_reading(F.col("_m"))))
+        heard = members.select("topic_partition", "topic_offset", "msg_timestamp", "value", reading.alias("reading"))
+        return heard.writeStream.queryName("topic_scan_latest").format("parquet").option("path", f"{work}/heard")
+
+    publish_records(retained.join(later, key, "left_anti"), cfg, cfg.flat_topic)
+    tail_topic(spark, cfg, cfg.flat_topic, f"{work}/checkpoint", tail)
+    publish_records(later, cfg, cfg.flat_topic)
+    await_all(spark, [tail_topic(spark, cfg, cfg.flat_topic, f"{work}/checkpoint", tail).trigger(availableNow=True).start()])
+    return spark.read.parquet(f"{work}/heard")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.timefmt import timestamp_literal
 from gaugeflow.operators import approx, documents, fetch, labels, messages, topics
-from gaugeflow.session import use_utc
+from gaugeflow.session import use_job_settings
 from gaugeflow.sources import tables
 
 # Processing stamp used when a parse job is replayed over retained documents
@@ -15,7 +15,7 @@ DEFAULT_STAMP = "2024-06-02T00:00:00Z"
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
-    use_utc(spark)
+    use_job_settings(spark)
     return tables.read_table(spark, base, name)
 
 

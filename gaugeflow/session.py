@@ -1,4 +1,4 @@
-"""Session helpers: UTC time zone, shared work folders and local sessions."""
+"""Session helpers: settings of all jobs, shared work folders and local sessions."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+def use_job_settings(spark: SparkSession) -> None:
+    """Set what all jobs rely on: UTC, and JSON objects that may repeat a key.
 
     Calendar days, hours and timestamp text in this package are UTC; the
-    session zone decides how Spark renders and truncates timestamps.
+    session zone decides how Spark renders and truncates timestamps.  Of a
+    repeated key the last value counts, as in most JSON parsers.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _configured_root(spark: SparkSession) -> str | None:
@@ -71,5 +73,6 @@ def local_session(app: str = "gaugeflow", cores: str = "*", checkpoint_dir: str
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
+    use_job_settings(spark)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

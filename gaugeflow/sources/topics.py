@@ -7,8 +7,11 @@ the earliest retained message unless told otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.config import IngestConfig
 from gaugeflow.schemas import TOPIC_SCHEMA
@@ -68,9 +71,31 @@ def read_topic_stream(
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return _from_kafka(reader.load())
     if starting != "earliest":
-        raise ValueError("a topic folder is read from its start; filter by publish time to tail it")
-    location = stream_glob(path) if path else cfg.topic_path(topic)
-    return spark.readStream.schema(TOPIC_SCHEMA).parquet(location)
+        raise ValueError("a topic folder is read from its start; tail_topic follows it from now on")
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if cfg.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
+    return reader.parquet(stream_glob(path) if path else cfg.topic_path(topic))
+
+
+def tail_topic(
+    spark: SparkSession, cfg: IngestConfig, topic: str, checkpoint: str, write: Callable[[DataFrame], DataStreamWriter]
+) -> DataStreamWriter:
+    """Subscribe to ``topic`` from now on; returns the writer to start, which gets only what arrives later.
+
+    ``write`` makes a writer (its transformations and sink) from the stream of messages.  The first call for a
+    ``checkpoint`` subscribes: the position the topic has then is kept there, and a restarted query goes on
+    from where it stopped.  Kafka's source keeps it when the query first starts.  For a topic folder, a first run records
+    all present files as read; its filter lets nothing through, so they aren't opened.
+    """
+    if cfg.brokers:
+        return write(read_topic_stream(spark, cfg, topic, starting="latest")).option("checkpointLocation", checkpoint)
+    stream = read_topic_stream(spark, cfg, topic)
+    subscribed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits/0")
+    if not subscribed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(subscribed):
+        present = write(stream.where(F.lit(False))).option("checkpointLocation", checkpoint)
+        present.trigger(availableNow=True).start().awaitTermination()
+    return write(stream).option("checkpointLocation", checkpoint)
 
 
 def as_topic_records(values: DataFrame, batch_id: int = 0) -> DataFrame:
@@ -89,6 +114,11 @@ def as_topic_records(values: DataFrame, batch_id: int = 0) -> DataFrame:
     )
 
 
+def publish_records(records: DataFrame, cfg: IngestConfig, topic: str) -> None:
+    """Add retained topic records, with the positions and times they have, to a topic folder."""
+    records.select(*TOPIC_SCHEMA.fieldNames()).write.mode("append").parquet(cfg.topic_path(topic))
+
+
 def publish(values: DataFrame, cfg: IngestConfig, topic: str, batch_id: int = 0) -> None:
     """Publish a batch of text messages (column ``value``) to ``topic`` as unkeyed UTF-8 records.
 

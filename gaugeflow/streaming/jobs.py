@@ -56,10 +56,11 @@ def parse_job(
     invalid document with its reason.  ``created_at`` stamps each document once
     before flattening; ``current_timestamp()`` has one value per micro-batch.
     ``source_path`` reads retained raw topic records from a folder or file
-    instead of the configured topic.
+    instead of the configured topic.  With ``cfg.strict_documents`` an invalid
+    document fails the publishing query, before anything of its micro-batch is published.
     """
     stream = spread(read_topic_stream(spark, cfg, cfg.raw_topic, path=source_path))
-    flat = flatten_documents(stream, created_at()).select(
+    flat = flatten_documents(stream, created_at(), strict=cfg.strict_documents).select(
         F.col("source_partition").alias("topic_partition"),
         (F.col("source_offset") * F.lit(MEASURES_PER_OFFSET) + F.col("measure_index")).alias("topic_offset"),
         encode_reading().alias("value"),
