@@ -1,16 +1,11 @@
-"""Restart-and-resume run of the table job over the flat topic.
+"""The table job over a topic that grows while the job is stopped, with a crash in between.
 
-Staging for the check: the flat topic table is published into a topic folder
-in two steps (messages sent up to the median send time, then the rest), so
-the table job sees a topic that grows while it is stopped.  The run is:
+The retained flat messages are published in two steps, as they were sent up to
+the median send time and after it:
 
-1. drain the first part, committing it;
-2. publish the rest and crash the job after it writes a batch's data but
-   before the commit;
-3. restart from the same checkpoint and drain.
-
-The library's table job does all of the ingest work; this module only feeds
-it and stops it.
+1. the job lands the first part and commits it;
+2. the rest arrives, and the job stops after writing a batch's data but before its commit;
+3. it starts again from the same checkpoint and works off what is left.
 """
 
 from __future__ import annotations
@@ -23,27 +18,23 @@ from gaugeflow.config import IngestConfig
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.session import new_work_dir, use_job_settings
 from gaugeflow.sources import tables
+from gaugeflow.sources.topics import publish_records
 from gaugeflow.streaming.jobs import await_all, table_job
 from gaugeflow.streaming.tables import CrashInjected, VersionedTable
 
 
-def _publish_records(records: DataFrame, cfg: IngestConfig) -> None:
-    records.select("topic_partition", "topic_offset", "msg_timestamp", "msg_key", "value").write.mode(
-        "append"
-    ).parquet(cfg.topic_path(cfg.flat_topic))
-
-
 def ingest_restart_resume(spark: SparkSession, base: str) -> DataFrame:
+    """Every flat message, landed once over a stop, a crash and two restarts, with its source position."""
     use_job_settings(spark)
     cfg = IngestConfig.under(new_work_dir(spark, "ingest_restart_resume"))
     flat = tables.flat_messages(spark, base)
     middle = flat.select(F.percentile_approx(F.unix_micros("msg_timestamp"), 0.5).alias("m")).first()["m"]
     early = F.unix_micros("msg_timestamp") <= F.lit(middle)
 
-    _publish_records(flat.where(early), cfg)
+    publish_records(flat.where(early), cfg, cfg.flat_topic)
     await_all(spark, [table_job(spark, cfg, keep_position=True)])
 
-    _publish_records(flat.where(~early), cfg)
+    publish_records(flat.where(~early), cfg, cfg.flat_topic)
     crashed = table_job(spark, cfg, keep_position=True, crash_before_commit=lambda batch_id: True)
     try:
         crashed.awaitTermination()

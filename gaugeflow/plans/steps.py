@@ -8,8 +8,6 @@ its own.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,22 +61,19 @@ def http_fetch_json(spark: SparkSession, base: str, timeout: float = 10.0) -> Da
 
 
 def poll_stream(spark: SparkSession, base: str, ticks: int = 2, interval_seconds: int = 1) -> DataFrame:
-    """Run the polling stream for ``ticks`` triggers and return every attempt it logged."""
+    """Run the polling stream for exactly ``ticks`` polls and return every attempt it logged."""
     use_job_settings(spark)
     work = new_work_dir(spark, "poll_stream")
     cfg = IngestConfig.under(work)
     attempts = f"{work}/attempts"
     query = start_poll_stream(
         spark, f"{base}/gauge_stations.parquet", cfg, max(1, spark.sparkContext.defaultParallelism),
-        timeout=10.0, attempts_path=attempts, interval_seconds=interval_seconds,
+        timeout=10.0, attempts_path=attempts, interval_seconds=interval_seconds, polls=ticks,
     )
     try:
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < ticks - 1):
-            time.sleep(0.5)
+        query.processAllAvailable()
     finally:
         query.stop()
-    if query.exception() is not None:
-        raise query.exception()
     schema = T.StructType(FETCH_SCHEMA.fields + [T.StructField("batch", T.IntegerType())])
     return spark.read.schema(schema).parquet(attempts).drop("body")
 

@@ -8,7 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from gaugeflow.config import IngestConfig
-from gaugeflow.sources.http import poll_and_publish
+from gaugeflow.sources.http import KeptConnections, poll_and_publish, poll_once, poll_stream
 from gaugeflow.sources.topics import read_topic
 
 
@@ -50,3 +50,58 @@ def test_slow_stations_are_polled_side_by_side(spark, tmp_path):
     assert time.monotonic() - started < 10
     assert attempts.where("http_status = 200").count() == 32
     assert read_topic(spark, cfg, cfg.raw_topic).count() == 33
+
+
+def test_polls_are_counted_and_go_on_after_a_restart(spark, tmp_path):
+    # A made-up station document served from a file.
+    good = tmp_path / "ST1.json"
+    good.write_text('{"items": {}}')
+    spark.createDataFrame([("ST1", good.as_uri())], "station_reference string, endpoint_url string").write.parquet(f"{tmp_path}/stations")
+    cfg = IngestConfig.under(str(tmp_path / "work"))
+    for polls in (2, 5):
+        query = poll_stream(spark, f"{tmp_path}/stations", cfg, 1, attempts_path=f"{tmp_path}/attempts", interval_seconds=1, polls=polls)
+        query.processAllAvailable()
+        query.stop()
+        made = spark.read.parquet(f"{tmp_path}/attempts").groupBy("batch").count().collect()
+        assert sorted(map(tuple, made)) == [(poll, 1) for poll in range(polls)]
+    assert read_topic(spark, cfg, cfg.raw_topic).count() == 5
+
+
+def test_a_bad_body_does_not_end_the_poll(spark):
+    """Made-up answers: nested beyond any parser's limit, a repeated key, and text after the document."""
+    bodies = {"deep": "[" * 200_000 + "]" * 200_000, "repeated": '{"a": 1, "a": 2}', "after": "{} {}", "good": "{}"}
+    registry = spark.createDataFrame([(k, k) for k in bodies], "station_reference string, endpoint_url string")
+    attempts = poll_once(registry, 2, fetch=lambda url, timeout: (200, None, bodies[url].encode())).collect()
+    assert {r.station_reference: r.body_bytes for r in attempts} == {k: len(v) for k, v in bodies.items()}
+    assert {r.station_reference for r in attempts if r.body} == {"repeated", "good"}
+
+
+class FakeConnection:
+    """Stands in for a network connection; the host closes it after three answers."""
+
+    made = 0
+
+    def __init__(self, host, timeout):
+        FakeConnection.made += 1
+        self.left = 3
+
+    def request(self, method, target, headers):
+        if not self.left:
+            raise ConnectionResetError("closed by host")
+        self.left -= 1
+        self.target = target
+
+    def getresponse(self):
+        body = self.target.encode()
+        return type("Response", (), {"status": 200, "read": lambda self: body})()
+
+    def close(self):
+        self.left = 0
+
+
+def test_connections_are_kept(monkeypatch):
+    monkeypatch.setattr("http.client.HTTPConnection", FakeConnection)
+    monkeypatch.setattr("urllib.request.getproxies", dict)
+    get = KeptConnections()
+    answers = [get(f"http://made-up.example/{i}?q=1", 1.0) for i in range(9)]
+    assert answers == [(200, None, f"/{i}?q=1".encode()) for i in range(9)] and FakeConnection.made == 3
