@@ -73,6 +73,32 @@ def table_growth(readings: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def logged_growth(commits: DataFrame) -> DataFrame:
+    """``table_growth`` from a commit log that keeps each commit's ``rows_added``, without reading the tables."""
+    hist = distinct_commits(commits).withColumn("rows_added", F.coalesce(F.col("rows_added"), F.lit(0)))
+    return running_total(hist, ["table_name"], "version", "rows_added", _block()).select(
+        "table_name",
+        "version",
+        epoch_millis_to_second("commit_ms").alias("commit_time"),
+        "rows_added",
+        F.col("total").cast("long").alias("total_rows"),
+    )
+
+
+def logged_monitor(commits: DataFrame, columns: int = len(READING_COLUMNS)) -> DataFrame:
+    """``table_monitor`` from a commit log that keeps each commit's ``rows_added``, for append-only tables.
+
+    The count is null if any commit's is not known.
+    """
+    known = F.when(F.count("*") == F.count("rows_added"), F.sum("rows_added"))
+    return distinct_commits(commits).groupBy("table_name").agg(
+        F.max("version").alias("version"),
+        epoch_millis_to_second(F.max_by("commit_ms", "version")).alias("last_commit"),
+        known.alias("num_rows"),
+        F.lit(columns).alias("num_columns"),
+    )
+
+
 def commit_interval_stats(commits: DataFrame) -> DataFrame:
     """Per table: commit count and least, greatest and mean seconds between consecutive versions."""
     log = _with_previous(distinct_commits(commits), "commit_ms")

@@ -62,6 +62,9 @@ COMMIT_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Rows a commit added, counted while they were written; logs of other writers may lack it.
+ROWS_ADDED = T.StructField("rows_added", T.LongType())
+
 LANDED_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("version", T.LongType())] + READING_SCHEMA.fields
 )

@@ -28,7 +28,7 @@ from gaugeflow.operators.messages import decode_flat_messages, encode_reading
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources.tables import spread
 from gaugeflow.sources.topics import publish_stream, read_topic_stream
-from gaugeflow.streaming.tables import VersionedTable, checkpoint_stream_id, claim_checkpoint
+from gaugeflow.streaming.tables import VersionedTable, checkpoint_stream_id, claim_checkpoint, landing_table
 
 PARSE_JOB = "parse_job"
 # Flat message offsets in a topic folder are source offset * this + measure position.
@@ -85,7 +85,7 @@ def table_job(
     console_rows: int = 0,
     crash_before_commit: Callable[[int], bool] | None = None,
 ) -> StreamingQuery:
-    """Start the table job: flat topic from its earliest offset to the versioned table.
+    """Start the table job: flat topic from its earliest offset to the landed table, in the format ``cfg`` names.
 
     One micro-batch is one table version.  ``keep_position`` also lands the
     source partition and offset of each row.  ``console_rows`` > 0 prints that
@@ -94,7 +94,7 @@ def table_job(
     before it is committed.
     """
     columns = (["topic_partition", "topic_offset"] if keep_position else []) + list(READING_COLUMNS)
-    table = VersionedTable(spark, cfg.table_path, cfg.table_name, columns)
+    table = landing_table(spark, cfg, columns)
     checkpoint = cfg.checkpoint(TABLE_JOB)
     quarantine = f"{cfg.checkpoint_root.rstrip('/')}/quarantine/{TABLE_JOB}"
     table.create()

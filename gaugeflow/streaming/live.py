@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.config import IngestConfig
-from gaugeflow.operators.history import table_monitor
+from gaugeflow.operators.history import logged_monitor
 from gaugeflow.sources.topics import publish
 from gaugeflow.streaming.jobs import parse_job, table_job
 from gaugeflow.streaming.tables import VersionedTable
@@ -68,7 +68,7 @@ def live_ingest(
             done = poller.lastProgress["batchId"] if poller.lastProgress else -1
             if done > seen:
                 seen = done
-                log.info("after poll %d: %s", seen, table_monitor(table.rows(), table.commits()).first())
+                log.info("after poll %d: %s", seen, logged_monitor(table.commits()).first())
             time.sleep(0.2)
         poller.stop()
         for job in (*jobs[1:-1], jobs[0]):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from gaugeflow.operators.messages import typed_readings
-from gaugeflow.streaming.tables import VersionedTable
+from gaugeflow.streaming.tables import DeltaTable, VersionedTable
 
 
-def upgrade_stored_table(spark: SparkSession, source: str, target: VersionedTable, source_format: str = "delta") -> VersionedTable:
+def upgrade_stored_table(
+    spark: SparkSession, source: str, target: VersionedTable | DeltaTable, source_format: str = "delta"
+) -> VersionedTable | DeltaTable:
     """Land the rows of the table at ``source`` in ``target`` as one commit of typed readings.
 
     ``source`` is only read.  Running it again with the same target adds
