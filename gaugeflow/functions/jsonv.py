@@ -28,7 +28,9 @@ def parse(text: Column | str) -> Column:
     text = _col(text)
     mark = F.xxhash64(text)
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
+    whole = lambda p: F.when(F.try_variant_get(p["both"], "$[1]", "bigint") == p["mark"], F.try_variant_get(p["both"], "$[0]", "variant"))
+    # The lambda's argument is computed once; written out twice, the text would be parsed for each use.
+    return F.transform(F.array(F.struct(both.alias("both"), mark.alias("mark"))), whole)[0]
 
 
 def path(*keys: str) -> str:

@@ -182,6 +182,18 @@ def flatten_documents(messages: DataFrame, created_at: Column, strict: bool = Fa
     reproduce a run).  Invalid documents give no rows; route them with
     ``raw_document_violations``.  With ``strict`` the first one fails the job.
     """
+    return _outcomes(messages, created_at, strict, F.lit(None)).drop("reason")
+
+
+def document_outcomes(messages: DataFrame, created_at: Column, strict: bool = False) -> DataFrame:
+    """``flatten_documents`` and ``raw_document_violations`` from one parse.
+
+    An invalid document gives one row with its ``reason`` and no reading; readings have none.
+    """
+    return _outcomes(messages, created_at, strict, F.array(F.lit(None)))
+
+
+def _outcomes(messages: DataFrame, created_at: Column, strict: bool, of_invalid: Column) -> DataFrame:
     stamped = messages.select("topic_partition", "topic_offset", "value", created_at.alias("created_at"))
     checked = checked_documents(stamped, keep=["created_at"])
     if strict:
@@ -192,7 +204,8 @@ def flatten_documents(messages: DataFrame, created_at: Column, strict: bool = Fa
         "station_reference",
         "river_name",
         "created_at",
-        F.posexplode(F.when(F.col("reason").isNull(), F.col("measures"))).alias("measure_index", "_e"),
+        "reason",
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("measures")).otherwise(of_invalid)).alias("measure_index", "_e"),
     )
     e = F.col("_e")
     return exploded.select(
@@ -209,6 +222,7 @@ def flatten_documents(messages: DataFrame, created_at: Column, strict: bool = Fa
         e["value"].alias("value"),
         e["value_datatime"].alias("value_datatime"),
         e["unitname"].alias("unitname"),
+        "reason",
     )
 
 

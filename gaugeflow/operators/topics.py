@@ -67,7 +67,7 @@ def _no_number(name: str) -> None:
 
 
 #: Integers are only told apart from decimals, so their digits (however many) aren't converted.
-_JSON = json.JSONDecoder(object_pairs_hook=Members, parse_int=lambda digits: 0, parse_constant=_no_number)
+_HOOKS = {"object_pairs_hook": Members, "parse_int": lambda digits: 0, "parse_constant": _no_number}
 
 
 def json_paths(text: str | None) -> list[tuple[str, str, int]]:
@@ -77,7 +77,7 @@ def json_paths(text: str | None) -> list[tuple[str, str, int]]:
     Text that is not JSON, or is nested too deeply to be read, gives one ``unparseable`` entry at ``$``.
     """
     try:
-        doc = _JSON.decode(text) if text is not None else None
+        doc = json.loads(text, **_HOOKS) if text is not None else None
     except (ValueError, RecursionError):
         doc = None
     if text is None or (doc is None and text.strip() != "null"):

@@ -82,10 +82,10 @@ def poll_stream(spark: SparkSession, base: str, ticks: int = 2, interval_seconds
 
 
 def topic_publish_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Publish every retained raw document unchanged to a topic and read the topic back."""
+    """Publish every retained raw document unchanged to a topic and read the messages back."""
     cfg = IngestConfig.under(new_work_dir(spark, "topic_publish_documents"))
     publish(_read(spark, base, "raw_messages").select("value"), cfg, cfg.raw_topic)
-    return read_topic(spark, cfg, cfg.raw_topic)
+    return read_topic(spark, cfg, cfg.raw_topic).select("value")
 
 
 def topic_scan_earliest(spark: SparkSession, base: str) -> DataFrame:
@@ -98,19 +98,16 @@ def topic_scan_earliest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_publish_rows(spark: SparkSession, base: str, created_at: str = DEFAULT_STAMP) -> DataFrame:
-    """Stream flattened readings to the flat topic, one JSON message per row, and read the topic back."""
+    """Stream flattened readings to the flat topic, one JSON message per row, and read them back with the document and measure they come from."""
     use_job_settings(spark)
     work = new_work_dir(spark, "topic_publish_rows")
     cfg = IngestConfig.under(work)
     stream = read_topic_stream(spark, cfg, cfg.raw_topic, path=f"{base}/raw_messages.parquet")
-    flat = documents.flatten_documents(stream, timestamp_literal(created_at)).select(
-        F.col("source_partition").alias("topic_partition"),
-        (F.col("source_offset") * F.lit(1 << 16) + F.col("measure_index")).alias("topic_offset"),
-        messages.encode_reading().alias("value"),
-    )
+    place = ["source_partition", "source_offset", "measure_index"]
+    flat = documents.flatten_documents(stream, timestamp_literal(created_at)).select(*place, messages.encode_reading().alias("value"))
     query = publish_stream(flat, cfg, cfg.flat_topic, "topic_publish_rows", f"{work}/checkpoint")
     await_all(spark, [query.trigger(availableNow=True).start()])
-    return read_topic(spark, cfg, cfg.flat_topic).select("topic_partition", "topic_offset", "value")
+    return spark.read.parquet(cfg.topic_path(cfg.flat_topic)).select(*place, "value")
 
 
 def topic_scan_typed(spark: SparkSession, base: str) -> DataFrame:

@@ -139,7 +139,7 @@ def poll_and_publish(
     cfg: IngestConfig,
     tasks: int,
     timeout: float = 10.0,
-    batch_id: int = 0,
+    batch: str | None = None,
     fetch: Fetch | None = None,
 ) -> DataFrame:
     """Poll every station once, publish each JSON body to the raw topic and return the attempts.
@@ -148,7 +148,7 @@ def poll_and_publish(
     returned log describe the same requests; the caller releases them.
     """
     attempts = poll_once(stations, tasks, timeout, fetch).persist()
-    publish(attempts.where(F.col("body").isNotNull()).select(F.col("body").alias("value")), cfg, cfg.raw_topic, batch_id)
+    publish(attempts.where(F.col("body").isNotNull()).select(F.col("body").alias("value")), cfg, cfg.raw_topic, batch)
     return attempts
 
 
@@ -208,7 +208,7 @@ def poll_stream(
     def each(batch: DataFrame, _: int) -> None:
         for (poll,) in batch.collect():
             registry = spark.read.parquet(stations_path)
-            attempts = poll_and_publish(spark, registry, cfg, tasks, timeout, poll, fetch)
+            attempts = poll_and_publish(spark, registry, cfg, tasks, timeout, f"poll-{poll}", fetch)
             if attempts_path:
                 attempts.drop("body").write.mode("overwrite").parquet(f"{attempts_path}/batch={poll}")
             attempts.unpersist()

@@ -7,6 +7,7 @@ the earliest retained message unless told otherwise.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def read_topic(spark: SparkSession, cfg: IngestConfig, topic: str) -> DataFrame:
             .load()
         )
         return _from_kafka(raw)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(cfg.topic_path(topic))
+    return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(cfg.topic_path(topic))
 
 
 def read_topic_stream(
@@ -75,7 +76,9 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if cfg.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", cfg.max_files_per_trigger)
-    return reader.parquet(stream_glob(path) if path else cfg.topic_path(topic))
+    if path:
+        return reader.parquet(stream_glob(path))
+    return reader.option("recursiveFileLookup", "true").parquet(cfg.topic_path(topic))
 
 
 def tail_topic(
@@ -98,19 +101,19 @@ def tail_topic(
     return write(stream).option("checkpointLocation", checkpoint)
 
 
-def as_topic_records(values: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Text values as unkeyed topic records for a topic folder.
+def as_topic_records(values: DataFrame) -> DataFrame:
+    """Text values (column ``value``) as unkeyed records for a topic folder.
 
-    Offsets are unique and increase with ``batch_id``; within a batch they
-    follow Spark partition order.  They are positions, not dense counters.
+    A folder has no broker, so the records have no partition or offset.  Further columns are kept beside them.
     """
-    batch = F.lit(batch_id)
+    others = [c for c in values.columns if c not in TOPIC_SCHEMA.fieldNames()]
     return values.select(
-        F.spark_partition_id().alias("topic_partition"),
-        (batch.cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("topic_offset"),
+        F.lit(None).cast("int").alias("topic_partition"),
+        F.lit(None).cast("long").alias("topic_offset"),
         F.current_timestamp().alias("msg_timestamp"),
         F.lit(None).cast("binary").alias("msg_key"),
-        F.col("value"),
+        "value",
+        *others,
     )
 
 
@@ -119,10 +122,11 @@ def publish_records(records: DataFrame, cfg: IngestConfig, topic: str) -> None:
     records.select(*TOPIC_SCHEMA.fieldNames()).write.mode("append").parquet(cfg.topic_path(topic))
 
 
-def publish(values: DataFrame, cfg: IngestConfig, topic: str, batch_id: int = 0) -> None:
+def publish(values: DataFrame, cfg: IngestConfig, topic: str, batch: str | None = None) -> None:
     """Publish a batch of text messages (column ``value``) to ``topic`` as unkeyed UTF-8 records.
 
-    Like a producer, this is at-least-once: a retried publish appends again.
+    Like a producer, this is at-least-once: a retried publish appends again.  In a topic folder a named
+    ``batch`` appears at once, through a rename, and is left out if it is there already.
     A topic folder written this way must not also be a streaming sink's
     output folder, whose metadata log would hide these files.
     """
@@ -135,17 +139,25 @@ def publish(values: DataFrame, cfg: IngestConfig, topic: str, batch_id: int = 0)
             .save()
         )
         return
-    as_topic_records(values, batch_id).write.mode("append").parquet(cfg.topic_path(topic))
+    if batch is None:
+        as_topic_records(values).write.mode("append").parquet(cfg.topic_path(topic))
+        return
+    context = values.sparkSession.sparkContext
+    target, staged = (context._jvm.org.apache.hadoop.fs.Path(p) for p in (f"{cfg.topic_path(topic)}/{batch}", f"{cfg.checkpoint_root}/staged/{uuid.uuid4().hex}"))
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    as_topic_records(values).write.parquet(staged.toString())
+    files.mkdirs(target.getParent())
+    if not files.rename(staged, target):
+        raise OSError(f"could not move {staged} to {target}")
 
 
-def publish_stream(values: DataFrame, cfg: IngestConfig, topic: str, name: str, checkpoint: str):
+def publish_stream(values: DataFrame, cfg: IngestConfig, topic: str, name: str, checkpoint: str) -> DataStreamWriter:
     """A streaming writer that publishes text messages (column ``value``) to ``topic``.
 
-    For a topic folder, ``values`` also carries ``topic_partition`` and
-    ``topic_offset`` (positions derived from the source, so a replay writes
-    the same positions).  Kafka's sink is at-least-once and assigns its own
-    offsets; a topic folder is written by the file sink, whose metadata log
-    makes each micro-batch appear exactly once.
+    Kafka's sink is at-least-once; a topic folder is written by the file sink, whose metadata log
+    makes each micro-batch appear exactly once, and also keeps further columns of ``values``.
     """
     if cfg.brokers:
         writer = (
@@ -155,12 +167,5 @@ def publish_stream(values: DataFrame, cfg: IngestConfig, topic: str, name: str,
             .option("topic", topic)
         )
     else:
-        records = values.select(
-            "topic_partition",
-            "topic_offset",
-            F.current_timestamp().alias("msg_timestamp"),
-            F.lit(None).cast("binary").alias("msg_key"),
-            "value",
-        )
-        writer = records.writeStream.format("parquet").option("path", cfg.topic_path(topic))
+        writer = as_topic_records(values).writeStream.format("parquet").option("path", cfg.topic_path(topic))
     return writer.queryName(name).option("checkpointLocation", checkpoint)

@@ -23,16 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.config import IngestConfig
 from gaugeflow.functions import jsonv as J
-from gaugeflow.operators.documents import flatten_documents, raw_document_violations
+from gaugeflow.operators.documents import document_outcomes
 from gaugeflow.operators.messages import decode_flat_messages, encode_reading
 from gaugeflow.schemas import READING_COLUMNS
 from gaugeflow.sources.tables import spread
-from gaugeflow.sources.topics import publish_stream, read_topic_stream
+from gaugeflow.sources.topics import publish, read_topic_stream
 from gaugeflow.streaming.tables import VersionedTable, checkpoint_stream_id, claim_checkpoint, landing_table
 
 PARSE_JOB = "parse_job"
-# Flat message offsets in a topic folder are source offset * this + measure position.
-MEASURES_PER_OFFSET = 1 << 16
 TABLE_JOB = "table_job"
 
 
@@ -51,29 +49,30 @@ def parse_job(
 ) -> list[StreamingQuery]:
     """Start the parse job: raw topic from its earliest offset to the flat topic.
 
-    Two queries share the raw stream: ``parse_job`` publishes one flat message
-    per measure of each valid document, ``parse_job_rejects`` writes every
-    invalid document with its reason.  ``created_at`` stamps each document once
+    Each document is parsed once per micro-batch.  Valid ones give one flat
+    message per measure; invalid ones are set aside with their position and reason.
+    ``created_at`` stamps each document once
     before flattening; ``current_timestamp()`` has one value per micro-batch.
     ``source_path`` reads retained raw topic records from a folder or file
     instead of the configured topic.  With ``cfg.strict_documents`` an invalid
-    document fails the publishing query, before anything of its micro-batch is published.
+    document fails the query, before anything of its micro-batch is published.
     """
-    stream = spread(read_topic_stream(spark, cfg, cfg.raw_topic, path=source_path))
-    flat = flatten_documents(stream, created_at(), strict=cfg.strict_documents).select(
-        F.col("source_partition").alias("topic_partition"),
-        (F.col("source_offset") * F.lit(MEASURES_PER_OFFSET) + F.col("measure_index")).alias("topic_offset"),
-        encode_reading().alias("value"),
-    )
-    publisher = publish_stream(flat, cfg, cfg.flat_topic, PARSE_JOB, cfg.checkpoint(PARSE_JOB))
-    rejects = (
-        raw_document_violations(stream)
-        .writeStream.format("parquet")
-        .option("path", f"{cfg.checkpoint_root.rstrip('/')}/quarantine/{PARSE_JOB}")
-        .queryName(f"{PARSE_JOB}_rejects")
-        .option("checkpointLocation", cfg.checkpoint(f"{PARSE_JOB}_rejects"))
-    )
-    return [_trigger(publisher, interval_seconds).start(), _trigger(rejects, interval_seconds).start()]
+    quarantine = f"{cfg.checkpoint_root.rstrip('/')}/quarantine/{PARSE_JOB}"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        outcomes = document_outcomes(spread(batch), created_at(), strict=cfg.strict_documents)
+        message = F.when(F.col("reason").isNull(), encode_reading())
+        outcomes = outcomes.select("source_partition", "source_offset", "reason", message.alias("value")).persist()
+        try:
+            publish(outcomes.where("reason is null").select("value"), cfg, cfg.flat_topic, f"{PARSE_JOB}-{batch_id:012d}")
+            rejects = outcomes.where("reason is not null").drop("value")
+            rejects.write.mode("overwrite").parquet(f"{quarantine}/batch-{batch_id:012d}")
+        finally:
+            outcomes.unpersist()
+
+    stream = read_topic_stream(spark, cfg, cfg.raw_topic, path=source_path)
+    writer = stream.writeStream.queryName(PARSE_JOB).foreachBatch(each).option("checkpointLocation", cfg.checkpoint(PARSE_JOB))
+    return [_trigger(writer, interval_seconds).start()]
 
 
 def table_job(

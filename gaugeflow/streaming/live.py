@@ -23,7 +23,7 @@ def poll_job(spark: SparkSession, cfg: IngestConfig, poll: Callable[[int], DataF
 
     def each(_: DataFrame, tick: int) -> None:
         if tick < polls:
-            publish(poll(tick), cfg, cfg.raw_topic, tick)
+            publish(poll(tick), cfg, cfg.raw_topic, f"poll-{tick}")
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (

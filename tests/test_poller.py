@@ -46,7 +46,7 @@ def test_slow_stations_are_polled_side_by_side(spark, tmp_path):
     cfg = IngestConfig.under(str(tmp_path / "work"))
     poll_and_publish(spark, registry.limit(1), cfg, tasks=1, fetch=slow).unpersist()
     started = time.monotonic()
-    attempts = poll_and_publish(spark, registry, cfg, tasks=2, batch_id=1, fetch=slow)
+    attempts = poll_and_publish(spark, registry, cfg, tasks=2, fetch=slow)
     assert time.monotonic() - started < 10
     assert attempts.where("http_status = 200").count() == 32
     assert read_topic(spark, cfg, cfg.raw_topic).count() == 33

@@ -22,7 +22,8 @@ def test_topic_round_trips(spark, small_dir):
     flat = steps.topic_publish_rows(spark, small_dir)
     from gaugeflow.operators.messages import decode_flat_messages
 
-    _same(decode_flat_messages(flat).select(*READING_COLUMNS), topics.raw_to_flat(spark, small_dir).select(*READING_COLUMNS))
+    named = flat.withColumnsRenamed({"source_partition": "topic_partition", "source_offset": "topic_offset"})
+    _same(decode_flat_messages(named).select(*READING_COLUMNS), topics.raw_to_flat(spark, small_dir).select(*READING_COLUMNS))
     _same(steps.topic_scan_typed(spark, small_dir), topics.flat_to_table(spark, small_dir))
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import merge
 from gaugeflow.operators import series as series_ops
+from gaugeflow.operators.documents import document_outcomes, flatten_documents, raw_document_violations
 from gaugeflow.plans import history, ingest, readings, streams, topics
-from gaugeflow.schemas import READING_COLUMNS
+from gaugeflow.schemas import READING_COLUMNS, READING_SCHEMA
 from gaugeflow.streaming import summaries as S
-from gaugeflow.streaming.feed import drained_feed
+from gaugeflow.streaming.feed import drained_feed, rows_of_versions
+from gaugeflow.streaming.tables import VersionedTable
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -275,3 +277,23 @@ def test_versioned_table_compaction_and_time_travel(spark, small_dir, tmp_path):
     _same(after.drop("version"), before.drop("version"))
     assert [r[0] for r in after.select("version").distinct().collect()] == [version]
     _same(table.snapshot(as_of=last), before)
+
+
+def test_a_commit_reads_only_its_own_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "levels")
+    reading = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in READING_SCHEMA.fields])
+    for batch in range(4):
+        table.append(reading, "s", batch)
+    new = rows_of_versions(table.rows(), spark.createDataFrame([("levels", 2)], "table_name string, version long"))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "version" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r.version for r in new.collect()] == [2]
+
+
+def test_each_document_is_parsed_once(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/raw_messages.parquet")
+    both = document_outcomes(raw, F.current_timestamp())
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    bad = both.where("reason is not null").selectExpr("source_partition", "source_offset", "reason")
+    assert sorted(bad.collect()) == sorted(raw_document_violations(raw).collect())
+    assert both.where("reason is null").count() == flatten_documents(raw, F.current_timestamp()).count()
