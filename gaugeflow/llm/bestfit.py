@@ -185,7 +185,8 @@ def pack_whole(docs: DataFrame, tokenizer: str | None = None, window: int = WIND
     document's tokens before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and
     ``offset`` there.  A null or empty text is just its end id; null and repeated ``doc_id`` values are packed like others.
     """
-    tokens = stored(_tokenised(docs, tokenizer, window), "tokens")
+    # Half of the ids' bytes are zero, which this codec makes more of.
+    tokens = stored(_tokenised(docs, tokenizer, window), "tokens", compression="zstd")
     placed = place(tokens.where("rest > 0").select("row", "rest"), window, group)
     size, rest = F.length("ids") / 4, F.col("rest")
     whole = F.transform(

@@ -17,14 +17,14 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder, with Parquet ``options``, and read it back.
 
     Cuts lineage: later jobs, and retries after a lost executor, reread the
     written table instead of computing it again.
     """
     path = f"{new_work_dir(df.sparkSession, 'corpus')}/{name}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
