@@ -18,7 +18,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.frames import drawn, row_slices
+from gaugeflow.llm.frames import drawn, fresh, row_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -183,5 +183,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose language is recognised, by a model fitted to the rows that name theirs."""
-    return identify_languages(docs, train_language_model(docs)).where("trusted").select(*docs.columns)
+    """Rows of ``docs`` whose language is recognised, by a model fitted to the rows that name theirs.
+
+    All rows stay if none names its language.  Columns keep their values, also those named like a prediction.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs
+    own = {c: fresh(docs, f"own_{c.lower()}") for c in docs.columns if c.lower() in ("lang_pred", "score", "trusted")}
+    found = identify_languages(docs.withColumnsRenamed(own), model).where("trusted").drop("lang_pred", "score", "trusted")
+    return found.withColumnsRenamed({held: c for c, held in own.items()}).select(*docs.columns)

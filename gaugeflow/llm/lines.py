@@ -14,6 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.frames import fresh
+
 SCHEMA = "pos long, doc_id long, row long, start long, end long, words int, ahead int, behind int, digest binary"
 
 
@@ -89,10 +91,11 @@ def cut_spans(docs: DataFrame, spans: DataFrame, row: str) -> DataFrame:
 
     A document that loses all it had but white space is dropped; one that had nothing stays.
     """
-    cuts = spans.groupBy(F.col("row").alias(row)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts_"))
+    name = fresh(docs, "cuts")
+    cuts = spans.groupBy(F.col("row").alias(row)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     text = F.col("text")
-    ends = F.concat(F.transform("cuts_", lambda c: c["start"]), F.array(F.length(text).cast("long")))
-    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("cuts_", lambda c: c["end"]))
+    ends = F.concat(F.transform(name, lambda c: c["start"]), F.array(F.length(text).cast("long")))
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(name, lambda c: c["end"]))
     rest = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int"))), "")
-    joined = docs.join(cuts, row, "left").withColumn("text", F.when(F.col("cuts_").isNull(), text).otherwise(rest))
-    return joined.where("cuts_ is null or text rlike '\\\\S'").drop("cuts_")
+    joined = docs.join(cuts, row, "left").withColumn("text", F.when(F.col(name).isNull(), text).otherwise(rest))
+    return joined.where(F.col(name).isNull() | text.rlike(r"\S")).drop(name)
