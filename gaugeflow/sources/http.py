@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import http.client
+import ssl
 import threading
 import time
 import urllib.error
@@ -68,17 +69,21 @@ class KeptConnections(threading.local):
     """GET requests over one open connection per thread and host.
 
     Other schemes, proxies and redirects are left to ``fetch_url``.  A
-    connection that the host has closed meanwhile is opened once more.
+    connection that the host has closed meanwhile is opened once more.  Threads
+    share ``tls``, as loading the trusted certificates takes far longer than a failed request.
     """
 
-    def __init__(self):
+    def __init__(self, tls: ssl.SSLContext | None = None):
+        self.tls = tls or ssl.create_default_context()
         self.open: dict[tuple[str, str], http.client.HTTPConnection] = {}
 
     def _get(self, parts: SplitResult, timeout: float) -> http.client.HTTPResponse:
         host = parts.scheme, parts.netloc
         if host not in self.open:
-            kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
-            self.open[host] = kind(parts.netloc, timeout=timeout)
+            if parts.scheme == "https":
+                self.open[host] = http.client.HTTPSConnection(parts.netloc, timeout=timeout, context=self.tls)
+            else:
+                self.open[host] = http.client.HTTPConnection(parts.netloc, timeout=timeout)
         target = urlunsplit(("", "", parts.path or "/", parts.query, ""))
         self.open[host].request("GET", target, headers={"Accept": "application/json"})
         return self.open[host].getresponse()
@@ -111,7 +116,7 @@ def fetcher(timeout: float, fetch: Fetch | None = None, threads: int = 16) -> Ca
         return station, url, started, status, error, elapsed, len(body), body.decode("utf-8", errors="replace") if body else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        get = fetch or KeptConnections()
+        get = fetch or KeptConnections(ssl.create_default_context())
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 rows = list(pool.map(partial(attempt, get), batch["station_reference"], batch["endpoint_url"]))

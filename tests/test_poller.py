@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import ssl
 import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from gaugeflow.config import IngestConfig
-from gaugeflow.sources.http import KeptConnections, poll_and_publish, poll_once, poll_stream
+from gaugeflow.sources.http import KeptConnections, fetcher, poll_and_publish, poll_once, poll_stream
 from gaugeflow.sources.topics import read_topic
 
 
@@ -105,3 +107,19 @@ def test_connections_are_kept(monkeypatch):
     get = KeptConnections()
     answers = [get(f"http://made-up.example/{i}?q=1", 1.0) for i in range(9)]
     assert answers == [(200, None, f"/{i}?q=1".encode()) for i in range(9)] and FakeConnection.made == 3
+
+
+def test_certificates_are_loaded_once(monkeypatch):
+    """Stations whose made-up host cannot be reached do not load the trusted certificates again and again."""
+    made, make = [], ssl.create_default_context
+
+    def counted(*args, **options):
+        made.append(1)
+        return make(*args, **options)
+
+    monkeypatch.setattr("ssl.create_default_context", counted)
+    monkeypatch.setattr("ssl._create_default_https_context", counted)
+    monkeypatch.setattr("urllib.request.getproxies", dict)
+    stations = pd.DataFrame({"station_reference": [str(i) for i in range(40)], "endpoint_url": "https://made-up.invalid/1"})
+    attempts = next(fetcher(1.0)(iter([stations])))
+    assert len(attempts) == 40 and attempts["error"].notna().all() and len(made) == 1
