@@ -6,10 +6,9 @@ looked for in every cell that can hold a partner: one whose border with the
 vector's own cell is near enough.  As each vector is held by one cell only, the
 counts of all cells add up to its distinct partners.
 
-Where a cell has many pivots, borders are first taken to be reached by fewer
-vectors than the worst case allows, since a partner seldom lies straight across
-one.  The links of drawn vectors are then counted over the whole table, and if
-too many are missing everything is dealt again by the worst case.
+No link is ever missed, however many vectors there are.  Where pivots do not
+keep vectors apart, as among vectors without any structure, a cell stays whole
+and is compared block by block, which takes the square of its size.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from gaugeflow.llm.vectors import vector_rows
 LEAST_COSINE = 0.93
 #: Vectors a cell should have, pivots for one cell and for one pass over all cells, and passes at most.
 CELL, WIDEST, MOST_PIVOTS, PASSES = 4000, 256, 1 << 16, 8
-#: Cells of up to so many pivots are dealt by the worst case at once; others try this share of it first.
-FEW, REACH, LEAST_RECALL = 32, 0.4, 0.99
+#: A cell is dealt if its vectors have to be looked for in at most this share of the new cells.
+WORTH = 0.5
 BLOCK = 256
 
 
@@ -37,12 +36,12 @@ def unit_rows(column: pd.Series) -> np.ndarray:
     return matrix / np.sqrt((matrix**2).sum(axis=1, keepdims=True))
 
 
-def reached(units: np.ndarray, pivots: np.ndarray, least: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def reached(units: np.ndarray, pivots: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """For each vector its nearest pivot, and which pivots' cells can hold a vector with a cosine of ``least`` to it."""
     cosines = units @ pivots.T
     nearest = cosines.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))
-    slack = reach * np.sqrt(max(0.0, 1 - least**2)) if least > 0 else 2.0
+    slack = np.sqrt(max(0.0, 1 - least**2)) if least > 0 else 2.0
     near = cosines.max(axis=1, keepdims=True) - cosines <= slack * apart[nearest] + 1e-9
     return nearest, near
 
@@ -76,8 +75,8 @@ def compare(frame: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "root": ids[roots], "found": found})
 
 
-def _pivots(rows: DataFrame, seed: int) -> dict[str, np.ndarray]:
-    """Seeded pivots for the cells that hold too many vectors, the largest first."""
+def _pivots(rows: DataFrame, least: float, seed: int) -> dict[str, np.ndarray]:
+    """Seeded pivots for the cells that hold too many vectors, the largest first, where other drawn vectors show that they keep enough apart."""
     large = rows.where("home").groupBy("cell").count().where(F.col("count") > 2 * CELL)
     large = large.orderBy(F.desc("count"), "cell").limit(MOST_PIVOTS // 2).collect()
     wanted, total = {}, 0
@@ -91,22 +90,22 @@ def _pivots(rows: DataFrame, seed: int) -> dict[str, np.ndarray]:
     shares = rows.sparkSession.createDataFrame([(cell, share) for cell, (_, share) in wanted.items()], "cell string, share double")
     draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(1 << 30)) / float(1 << 30)
     drawn = rows.where("home").withColumn("draw", draw).join(F.broadcast(shares), "cell").where("draw < share").toPandas()
-    return {
-        cell: unit_rows(own.sort_values(["draw", "vec_id"])["embedding"].head(wanted[cell][0]))
-        for cell, own in drawn.groupby("cell")
-    }
+    found = {}
+    for cell, own in drawn.groupby("cell"):
+        units, n = unit_rows(own.sort_values(["draw", "vec_id"])["embedding"]), wanted[cell][0]
+        if len(units) > n and reached(units[n:], units[:n], least)[1].mean() <= WORTH:
+            found[cell] = units[:n]
+    return found
 
 
-def _dealt(rows: DataFrame, least: float, reach: float, seed: int) -> tuple[DataFrame, bool]:
-    """``rows`` in every cell they must be looked for in, ``home`` where they are held, and whether no link can be missing."""
+def _dealt(rows: DataFrame, least: float, seed: int) -> DataFrame:
+    """``rows`` in every cell that can hold a partner of theirs, ``home`` where they are held."""
     rows = rows.withColumn("cell", F.concat_ws(":", "size", F.col("label").cast("string"))).withColumn("home", F.lit(True))
     rows = stored(rows.select("vec_id", "embedding", "copies", "cell", "home"), "cells")
-    whole = True
     for step in range(PASSES):
-        pivots = _pivots(rows, seed + step)
+        pivots = _pivots(rows, least, seed + step)
         if not pivots:
             break
-        whole &= reach >= 1 or all(len(own) <= FEW for own in pivots.values())
         shared = rows.sparkSession.sparkContext.broadcast(pivots)
 
         def deal(frames, shared=shared):
@@ -115,14 +114,13 @@ def _dealt(rows: DataFrame, least: float, reach: float, seed: int) -> tuple[Data
                     if cell not in shared.value:
                         yield own
                         continue
-                    around = shared.value[cell]
-                    nearest, near = reached(unit_rows(own["embedding"]), around, least, 1.0 if len(around) <= FEW else reach)
+                    nearest, near = reached(unit_rows(own["embedding"]), shared.value[cell], least)
                     row, pivot = np.nonzero(near)
                     out = own.iloc[row]
                     yield out.assign(cell=[f"{p}/{cell}" for p in pivot], home=out["home"].to_numpy() & (nearest[row] == pivot))
 
         rows = stored(rows.mapInPandas(deal, rows.schema), "cells")
-    return rows, whole
+    return rows
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
@@ -141,21 +139,21 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return placed.withColumn("held", F.col("home") & (F.col("block.x") == F.col("column"))).withColumn("asks", F.col("block.y") == F.col("line"))
 
 
-def _groups(vectors: DataFrame, least: float, reach: float, seed: int) -> tuple[DataFrame, bool]:
-    """``n_links`` and ``root`` per ``vec_id`` of distinct usable ``vectors``, and whether no link can be missing."""
+def _groups(vectors: DataFrame, least: float, seed: int) -> DataFrame:
+    """``n_links`` and ``root`` per ``vec_id`` of distinct usable ``vectors``."""
     # Identical vectors are compared once, by the one with the smallest id.
     alike = F.struct(*(F.xxhash64(F.lit(i), "label", "embedding").alias(f"h{i}") for i in (1, 2)))
     marked = vectors.withColumn("alike", alike)
     twins = stored(marked.groupBy("alike").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "twins")
     single = vectors.join(twins.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
-    rows, whole = _dealt(single, least, reach, seed)
+    rows = _dealt(single, least, seed)
     found = _blocks(rows).groupBy("cell", "block").applyInPandas(lambda frame: compare(frame, least), "vec_id long, root long, found long")
     found = stored(found, "found")
     roots = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
     links = found.groupBy("vec_id").agg((F.sum("found") - 1).alias("n_links"))
     groups = links.join(roots, "vec_id", "left").select("vec_id", "n_links", F.coalesce("root", "vec_id").alias("root"))
     groups = stored(twins.join(groups.withColumnRenamed("vec_id", "first"), "first").select("alike", "n_links", "root"), "groups")
-    return stored(marked.select("vec_id", "alike").join(groups, "alike").select("vec_id", "n_links", "root"), "groups"), whole
+    return stored(marked.select("vec_id", "alike").join(groups, "alike").select("vec_id", "n_links", "root"), "groups")
 
 
 def vector_groups(vectors: DataFrame, least: float = LEAST_COSINE, seed: int = 17) -> DataFrame:
@@ -171,11 +169,7 @@ def vector_groups(vectors: DataFrame, least: float = LEAST_COSINE, seed: int = 1
         vector_rows(vectors, F.col("label")).where("label is not null").dropDuplicates(["vec_id"])
         .where(F.exists("embedding", lambda x: x != 0)).withColumn("size", F.size("embedding"))
     )
-    usable = stored(usable, "vectors")
-    for reach in (REACH, 1.0):
-        groups, whole = _groups(usable, least, reach, seed)
-        if whole or audit_recall(usable, groups, least) >= LEAST_RECALL:
-            break
+    groups = _groups(stored(usable, "vectors"), least, seed)
     root = F.coalesce("root", "vec_id")
     return vectors.select(F.col("vec_id").cast("long")).join(groups, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), root.alias("component_id"), (root == F.col("vec_id")).alias("kept")

@@ -158,11 +158,11 @@ def test_vector_groups_match_brute_force(spark):
     assert embeddings.audit_recall(table, found) >= 0.9
 
 
-@pytest.mark.parametrize("few", [0, 1000])
-def test_links_across_cells_are_counted(spark, monkeypatch, few):
-    """One group of near copies and many lone pairs, dealt to small cells."""
+@pytest.mark.parametrize("worth", [0, 1000])
+def test_links_across_cells_are_counted(spark, monkeypatch, worth):
+    """One group of near copies and many lone pairs, compared whole or dealt to small cells: no link is missed."""
     monkeypatch.setattr(embeddings, "CELL", 100)
-    monkeypatch.setattr(embeddings, "FEW", few)
+    monkeypatch.setattr(embeddings, "WORTH", worth)
     rng = np.random.default_rng(8)
     lone = rng.normal(0, 1, (1000, 64))
     vectors = np.concatenate([lone, lone + rng.normal(0, 0.2, lone.shape), lone[0] + rng.normal(0, 0.2, (2000, 64))])
@@ -170,7 +170,7 @@ def test_links_across_cells_are_counted(spark, monkeypatch, few):
     got = [r["n_links"] for r in embeddings.vector_groups(table).orderBy("vec_id").collect()]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     expected = ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
-    assert got == expected if few else sum(got) >= 0.99 * sum(expected)
+    assert got == expected
 
 
 def test_identical_vectors_all_link(spark):
