@@ -49,8 +49,9 @@ def water_fill(sizes: dict[str | None, int], weights: dict[str | None, float], t
 
 def word_count(text: str) -> F.Column:
     """Words of a text column, that is runs of other characters than ASCII white space; null counts 0."""
-    plain = F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     "))
-    return F.when(F.length(plain) > 0, F.size(F.split(plain, " +"))).otherwise(0).cast("long")
+    # One character stands for each word; splitting would make an object of each.
+    marks = F.regexp_replace(F.rtrim(F.col(text), F.lit(" \t\n\x0b\x0c\r")), r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++", "x")
+    return F.coalesce(F.length(marks), F.lit(0)).cast("long")
 
 
 def _sized(docs: DataFrame, seed: int) -> tuple[DataFrame, str]:

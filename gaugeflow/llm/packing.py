@@ -144,7 +144,8 @@ class Packer:
             self.counts[level] -= 1
         else:
             level, pieces = 0, []
-        pieces.append((doc, at, ids[at:]))
+        # A copy, or the end of a long document would keep all of its ids in memory.
+        pieces.append((doc, at, ids[at:].copy() if at else ids))
         level += rest
         if level == size:
             yield from self._emit(pieces)

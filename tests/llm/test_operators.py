@@ -263,3 +263,16 @@ def test_mix_reaches_its_targets(docs, rows, empty):
     assert own["n"].sum() == got["taken"].sum() and abs(targets.sum() - got["taken"].sum()) <= len(targets) + 2
     assert sorted(mixing.mix_takes(docs).collect(), key=str) == sorted(takes.collect(), key=str)
     assert mixing.mix_takes(empty).count() == mixing.mixed(empty).count() == 0
+
+
+def test_open_windows_keep_no_more_than_their_pieces():
+    packer = packing.Packer(0, 8)
+    closed = list(packer.add((1, 20), np.arange(20, dtype=np.uint32)))
+    held = [ids for level in packer.open for pieces in level for _, _, ids in pieces]
+    assert len(closed) == 2 and [ids.tolist() for ids in held] == [[16, 17, 18, 19]] and held[0].base is None
+
+
+def test_words_are_counted_without_splitting(spark):
+    texts = {None: 0, "": 0, " \t\n": 0, "a": 1, " a": 1, "a\r\n": 1, "\x0b a\x0cb  c ": 3, "a b   c": 3, "x\x1cy \x00": 2}
+    rows = spark.createDataFrame([(t, n) for t, n in texts.items()], "text string, n long").select("n", mixing.word_count("text").alias("got"))
+    assert all(r["n"] == r["got"] for r in rows.collect()) and "split(" not in rows._jdf.queryExecution().toString()
