@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 
 from gaugeflow.operators import fetch, rainfall, readings, registry, series, topics
@@ -74,3 +76,19 @@ def test_river_name_variants_match_python(spark, odd_dir):
         if n is not None:
             assert normal_river_name("  " + n.upper() + chr(9)) == normal_river_name(n)
             assert normal_river_name(unicodedata.normalize("NFD", n)) == normal_river_name(n)
+
+
+def test_dense_gauges_are_compared_without_shuffling_pairs(spark):
+    """Made-up gauges within a few kilometres: each is sent to few cubes, however many neighbours it has."""
+    n, days = 150, 3
+    stations = spark.createDataFrame([(f"s{i}", 52.0 + i / 5000, 0.0) for i in range(n)], "station_reference string, lat double, lon double")
+    rain = {(i, d): float((i * 7 + d) % 11) for i in range(n) for d in range(days) if (i + d) % 4}
+    rows = spark.createDataFrame([(f"s{i}", "r", "Rainfall", f"2024-01-0{d + 1} 10:00:00", v) for (i, d), v in rain.items()],
+                                 "station_reference string, notation string, parameter_name string, t string, value double")
+    rows = rows.selectExpr("*", "cast(t as timestamp) as value_datatime")
+    got = {(int(r["station_reference"][1:]), r["day"].day - 1): r for r in rainfall.rainfall_neighbour_check(rows, stations).collect()}
+    assert got.keys() == rain.keys()
+    for (i, d), r in got.items():
+        around = [v for (j, e), v in rain.items() if e == d and j != i]
+        assert (r["rain"], r["neighbours"], r["neighbour_rain"]) == (rain[i, d], len(around), statistics.median(around))
+    assert rainfall._cells(stations, 50.0).count() <= 8 * n
