@@ -32,7 +32,7 @@ GROUP = 1 << 16
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def _letter_bytes() -> dict[str, int]:
+def letter_bytes() -> dict[str, int]:
     """The byte behind each letter of a byte-level vocabulary: printable bytes stand for themselves, the others follow from 256 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     moved = sorted(set(range(256)) - set(plain))
@@ -57,7 +57,7 @@ class ByteEncoder:
         if plain and made == list(range(256, 256 + len(merges))) and all(t["special"] for t in spec["added_tokens"]):
             import tiktoken
 
-            letters = _letter_bytes()
+            letters = letter_bytes()
             ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
             fast = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
             self.encode = lambda text: fast.encode_to_numpy(text, allowed_special="all")

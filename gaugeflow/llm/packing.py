@@ -11,103 +11,115 @@ remainder is cut into sequences whose lengths are powers of two, which need no p
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
-from itertools import chain, repeat
-from unicodedata import is_normalized
+from itertools import chain
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.bestfit import letter_bytes
 from gaugeflow.llm.frames import row_slices
 
 WINDOW = 4096
 END_ID = 2
 #: Open windows that a task holds before it closes them by cutting.
 MOST_OPEN = 1024
-#: Words whose ids a task remembers.
-MOST_WORDS = 800_000
-
-
-class ByteLetters(dict):
-    """How byte-level tokenizers write each character, filled as characters occur."""
-
-    def __missing__(self, code: int) -> str:
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
-        return self[code]
+#: Bytes of text that are tokenised together. The more there are, the more often a word repeats.
+TOGETHER = 1 << 23
+#: How tokenizers of the known kind prepare texts and split them into pieces.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": PIECES}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space and ignores letter case.
 
-    Such a tokenizer treats each white-space separated word by itself, so
-    every distinct word is encoded once and its ids are looked up afterwards.
+    Such a tokenizer treats each white-space separated word by itself, so only
+    the distinct words of a call are encoded, and their ids are laid out text by
+    text.  The vocabulary is handed to tiktoken if the file is of the known kind
+    and its ids follow the order of its merges; other files are read by ``tokenizers``.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Each access to these makes a new object, which costs as much as a short word.
-        self.tokens = self.tokenizer.model.tokenize
-        self.normal, self.parts = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.letters = ByteLetters()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.ends = np.empty(1 << 20, np.uint32), np.zeros(1, np.int64)
-
-    def _word(self, raw: bytes) -> list[int]:
-        tokens = self.tokens
-        if raw[-1] in b".," and (at := self.known.get(raw[:-1])) is not None and raw[:-1].isalpha():
-            return [*self.ids[self.ends[at] : self.ends[at + 1]].tolist(), *(t.id for t in tokens(chr(raw[-1])))]
-        word = raw.decode("utf-8", "replace")
-        if word.isascii():
-            if word.isalpha():
-                return [t.id for t in tokens(word.lower())]
-            if word[-1] in ".," and word[:-1].isalpha():
-                return [t.id for part in (word[:-1].lower(), word[-1]) for t in tokens(part)]
-        elif word.isalpha() and word.islower() and is_normalized("NFC", word):
-            return [t.id for t in tokens(word.translate(self.letters))]
-        if "<|" in word:  # may hold special tokens
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        return [t.id for part, _ in self.parts(self.normal(word)) for t in tokens(part)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        found = [self._word(w) for w in words]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        used, more = int(self.ends[-1]), int(lengths.sum())
-        if used + more > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.empty(max(more, len(self.ids)), np.uint32)))
-        self.ids[used : used + more] = np.fromiter(chain.from_iterable(found), np.uint32, more)
-        self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
-        self.ends = np.concatenate((self.ends, used + np.cumsum(lengths)))
+        self.fast = None
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        model = spec["model"]
+        made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        kind = spec["normalizer"], spec["pre_tokenizer"], model.get("end_of_word_suffix"), all("<|" in t["content"] for t in spec["added_tokens"])
+        if kind == (NORMALIZER, PRE_TOKENIZER, "</w>", True) and made == list(range(512, 512 + len(made))):
+            import regex
+            import tiktoken
+
+            # No word holds a space, so that byte can stand for the end of a piece.
+            letters = {letter: bytes([b]) for letter, b in letter_bytes().items() if b != 32}
+            ranks = {}
+            for token, i in model["vocab"].items():
+                own = token.removesuffix("</w>")
+                if letters.keys() >= set(own):
+                    ranks[b"".join(map(letters.__getitem__, own)) + b" " * (own != token)] = i
+            self.fast = tiktoken.Encoding("file", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+            self.pieces, self.stop = regex.compile(PIECES + r"|\n").findall, ranks[b"\n "]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array that holds the ids of all ``words``, and where those of each start and how many they are."""
+        if self.fast:
+            # The tokenizer may know letters that Python doesn't know yet.
+            unknown = {c for c in set("".join(words)) if category(c) == "Cn"}
+            slow = [i for i, w in enumerate(words) if "<|" in w or unknown and not unknown.isdisjoint(w)]
+            rest = words.copy()
+            for i in slow:
+                rest[i] = ""
+            # Lower-casing would give a capital sigma at the end of a word its final form.
+            text = normalize("NFC", "\n".join(rest)).replace("\u03a3", "\u03c3").lower()
+            ids = self.fast.encode_to_numpy(" ".join(self.pieces(text + "\n")) + " ")
+            stops = np.flatnonzero(ids == self.stop)
+            starts = np.append(0, stops[:-1] + 1)
+            lengths = stops - starts
+        else:
+            slow, ids = list(range(len(words))), np.empty(0, np.uint32)
+            starts, lengths = np.zeros((2, len(words)), np.int64)
+        if slow:
+            found = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in slow]
+            lengths[slow] = [len(f) for f in found]
+            starts[slow] = len(ids) + np.cumsum(lengths[slow]) - lengths[slow]
+            ids = np.append(ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        return ids, starts, lengths
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """One array of ids per text."""
+        raw = pa.array(texts, pa.binary()).cast(pa.string(), safe=False)
         # Special tokens are written in lower case, so only texts without them may be folded.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        words = list(chain.from_iterable(split))
-        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        if (missing := np.flatnonzero(at < 0)).size:
-            if len(self.known) > MOST_WORDS:
-                self._forget()
-                missing = np.arange(len(words))
-            new = [words[i] for i in missing.tolist()]
-            self._learn(set(new) - self.known.keys())
-            at[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
-        starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
-        out_ends = np.cumsum(lengths)
-        total = int(out_ends[-1]) if len(words) else 0
-        ids = self.ids[np.repeat(starts - (out_ends - lengths), lengths) + np.arange(total)]
-        cuts = np.concatenate(([0], out_ends))[np.cumsum([len(ws) for ws in split])]
-        return np.split(ids, cuts[:-1])
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(raw, "<|"), raw, pc.ascii_lower(raw)))
+        words = split.flatten().dictionary_encode()
+        distinct = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary.cast(pa.binary()))
+        joined = pc.binary_join(distinct, b"\n")[0].as_py().decode("utf-8", "replace")
+        ids, starts, lengths = self._encode_words(joined.split("\n"))
+        at = words.indices.to_numpy()
+        starts, lengths = starts[at], lengths[at]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1]])
 
 
 class Packer:
@@ -212,7 +224,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
             return pa.RecordBatch.from_arrays(columns, names)
 
         for batch in batches:
-            for first, last in row_slices(batch.column(1)):
+            for first, last in row_slices(batch.column(1), TOGETHER):
                 texts = batch.column(1).slice(first, last - first).fill_null(b"").to_pylist()
                 for doc_id, ids in zip(batch.column(0).slice(first, last - first).to_pylist(), encoder.encode(texts)):
                     ids = np.append(ids, np.uint32(END_ID))

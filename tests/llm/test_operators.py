@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -245,6 +247,37 @@ def test_word_encoder_equals_the_tokenizer():
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_knows_every_token_and_other_files(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    spec["normalizer"] = {"type": "Lowercase"}
+    (tmp_path / "other.json").write_text(json.dumps(spec), encoding="utf-8")
+    known, other = packing.WordEncoder(path), packing.WordEncoder(str(tmp_path / "other.json"))
+    assert known.fast and not other.fast
+    tokens = [known.tokenizer.decode([i]) for i in range(49406)]
+    # Made up: a letter that Unicode 16 brought, a decomposed accent, a no-break space and broken UTF-8.
+    texts = [" ".join(tokens), "".join(tokens[:5000]), "a\ua7cbb E\u0301t\u00c9 x\u00a0y <|endoftext|>\ua7cb", "", " \n "]
+    for encoder in (known, other):
+        for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
+            assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert known.encode([b"a\xff b"])[0].tolist() == known.tokenizer.encode("a\ufffd b", add_special_tokens=False).ids
+
+
+def test_distinct_words_are_encoded_together():
+    """Calls for every single word took most of the time where texts hold many different ones."""
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = " ".join(f"{a}{b}{c}\u00e9***" for a in "abcdefghijklm" for b in "nopqrstuvwxyz" for c in "aeiouy")
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        ids = encoder.encode([text.encode()])[0]
+    finally:
+        sys.setprofile(None)
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(calls) < len(text.split())
+
+
 def test_water_filling_meets_caps():
     sizes, weights = {"a": 100, "b": 10, "c": 50}, {"a": 1.0, "b": 5.0, "c": 1.0}
     assert mixing.water_fill(sizes, weights, 150, 2) == {"b": 20, "a": 65, "c": 65}
